@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.sources.paths import work_dir
@@ -50,10 +50,12 @@ def assign_keys(df: DataFrame, key: str, order_by: Sequence[str], key_type: str
     """Add ``key`` = 1..N following ``order_by`` ascending (NULL first).
 
     No global window: rows are range-partitioned and sorted within each range,
-    the result is checkpointed so the sampled range bounds are fixed, each
-    partition is counted, and a key is the partition's offset plus the row's
-    position inside it.  Only one count per partition ever leaves the executors.
-    The keys depend only on the data, not on partitioning or run count.
+    and the result is checkpointed so the sampled range bounds are fixed.  One
+    small job counts the rows of each partition; the running offsets (one
+    number per partition, a bound set by the partition count and not by the
+    data) become a literal array, and a row's key is its partition's offset
+    plus its position inside the partition.  The keys depend only on the data,
+    not on partitioning or run count.
     """
     spark = df.sparkSession
     work_dir(spark)  # make sure a shared checkpoint folder is set
@@ -61,17 +63,17 @@ def assign_keys(df: DataFrame, key: str, order_by: Sequence[str], key_type: str
     order = [F.col(c).asc_nulls_first() for c in order_by]
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     pos = ranged.select("*", F.spark_partition_id().alias("_part"),
-                        (F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS))).alias("_pos"))
-    counts = pos.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, subset=["_offset"])
-    # One row per partition: a bound that does not grow with the data.
-    keyed = pos.join(F.broadcast(offsets), "_part")
-    return keyed.select(
-        (F.col("_offset") + F.col("_pos") + F.lit(1)).cast(key_type).alias(key),
+                        F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)).alias("_pos"))
+    sizes = dict(pos.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    parts = ranged.rdd.getNumPartitions()
+    offsets, total = [], 0
+    for p in range(parts):
+        offsets.append(total)
+        total += int(sizes.get(p, 0))
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part") + 1) \
+        if offsets else F.lit(0).cast("bigint")
+    return pos.select(
+        (offset + F.col("_pos") + F.lit(1)).cast(key_type).alias(key),
         *[F.col(c) for c in df.columns],
     )
 

@@ -27,8 +27,7 @@ def _files(spark: SparkSession, locations: list[str]) -> list[str]:
 
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """Column names from a file's first line; a byte-order mark is dropped."""
-    text = paths.read_text(spark, path)
-    first = text.splitlines()[0] if text else ""
+    first = paths.read_first_line(spark, path)
     names = next(csv.reader(io.StringIO(first)), [])
     if names and names[0].startswith(BOM):
         names[0] = names[0][len(BOM):]

@@ -44,21 +44,16 @@ def touch(spark: SparkSession, path: str, content: str = "") -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str, max_bytes: int = 1 << 16) -> str:
-    """The first ``max_bytes`` of a file as UTF-8 text."""
+def read_first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file (UTF-8), without its line end."""
     fs, p = _fs_path(spark, path)
-    stream = fs.open(p)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
     try:
-        buf = bytearray()
-        chunk = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, 4096)
-        while len(buf) < max_bytes:
-            n = stream.read(chunk)
-            if n <= 0:
-                break
-            buf.extend(bytes(chunk)[:n])
-        return bytes(buf[:max_bytes]).decode("utf-8", errors="replace")
+        line = reader.readLine()
+        return "" if line is None else str(line)
     finally:
-        stream.close()
+        reader.close()
 
 
 def join(*parts: str) -> str:
