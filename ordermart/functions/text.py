@@ -13,13 +13,16 @@ NULL_TOKENS: tuple[str, ...] = (
     "nan", "null",
 )
 
-# Every character with the Unicode White_Space property, as a regex class body.
-# Python turns the escapes into the characters themselves, so the same class
-# works in Java regular expressions and in RE2.
+# Every character with the Unicode White_Space property, written as a regex
+# class body (the one range is U+2000 to U+200A).  Python turns the escapes
+# into the characters themselves, so the class works in Java and RE2 alike.
 WHITESPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 )
-_STRIP = f"^[{WHITESPACE}]+|[{WHITESPACE}]+$"
+# The same characters listed one by one, for trim().
+WHITESPACE_CHARS = "".join(
+    ["\t\n\x0b\x0c\r \x85\xa0\u1680"] + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028\u2029\u202f\u205f\u3000"])
 
 
 def null_if_token(c: Column) -> Column:
@@ -28,8 +31,10 @@ def null_if_token(c: Column) -> Column:
 
 
 def strip_whitespace(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; inner text is kept."""
-    return F.regexp_replace(c, _STRIP, "")
+    """Remove leading and trailing Unicode white space; inner text is kept.
+
+    A character-set trim, not a regular expression, so it stays cheap."""
+    return F.trim(c, F.lit(WHITESPACE_CHARS))
 
 
 def normalize_city(c: Column) -> Column:

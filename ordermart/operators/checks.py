@@ -5,7 +5,8 @@ fused into a single aggregate so the table is scanned once for all of them;
 every other check runs as its own small job.  Only counts and at most five
 sample rows per check reach the driver.  An exception in one check marks that
 check ERROR and the run continues; if a fused aggregate fails, its checks are
-rerun one by one so only the broken one reports ERROR.
+rerun one by one so only the broken one reports ERROR.  Independent checks
+run as concurrent jobs.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.operators.concurrent import MAX_CONCURRENT_JOBS, run_all
+
 COMPARE_COUNT = "compare_count"
 COMPARE_AGGREGATES = "compare_aggregates"
 EXPECT_ZERO = "expect_zero"
@@ -226,33 +229,42 @@ def _compare_result(check: Check, ctx) -> CheckResult:
     return CheckResult(check.name, check.kind, "FAIL", None, msg, 0.0, rows)
 
 
-def run_checks(checks: Sequence[Check], ctx) -> list[CheckResult]:
+def _run_fused(table: str, group: list[Check], ctx) -> list[CheckResult]:
+    start = time.perf_counter()
+    try:
+        exprs = [F.count_if(c.predicate(ctx)).alias(f"c{i}") for i, c in enumerate(group)]
+        row = ctx.table(table).agg(*exprs).collect()[0]
+        found = [int(row[f"c{i}"]) for i in range(len(group))]
+    except Exception:
+        return [_evaluate_one(c, ctx) for c in group]
+    share = (time.perf_counter() - start) / len(group)
+    out = []
+    for c, n in zip(group, found):
+        t = time.perf_counter()
+        try:
+            r = _count_result(c, n, ctx)
+        except Exception as e:  # only the sample query failed
+            r = CheckResult(c.name, c.kind, "ERROR", n, f"Error executing check: {type(e).__name__}", 0.0)
+        r.duration_seconds = share + (time.perf_counter() - t)
+        out.append(r)
+    return out
+
+
+def run_checks(checks: Sequence[Check], ctx, max_concurrent: int = MAX_CONCURRENT_JOBS) -> list[CheckResult]:
     """Evaluate every check; results come back in the order given.
 
-    Predicate checks on the same table share one aggregate (one scan).  Their
-    common duration is split evenly between them.
+    Predicate checks on the same table share one aggregate (one scan), and
+    their common duration is split evenly between them.  The other checks
+    are independent small jobs and run concurrently; each is timed on its own.
     """
-    results: dict[str, CheckResult] = {}
     fusable: dict[str, list[Check]] = {}
     for c in checks:
         if c.kind in COUNTABLE and c.predicate is not None:
             fusable.setdefault(c.table, []).append(c)
-    for table, group in fusable.items():
-        start = time.perf_counter()
-        try:
-            exprs = [F.count_if(c.predicate(ctx)).alias(f"c{i}") for i, c in enumerate(group)]
-            row = ctx.table(table).agg(*exprs).collect()[0]
-            batch = [_count_result(c, int(row[f"c{i}"]), ctx) for i, c in enumerate(group)]
-            share = (time.perf_counter() - start) / len(group)
-            for r in batch:
-                r.duration_seconds = share
-                results[r.name] = r
-        except Exception:
-            for c in group:
-                results[c.name] = _evaluate_one(c, ctx)
-    for c in checks:
-        if c.name not in results:
-            results[c.name] = _evaluate_one(c, ctx)
+    fused_names = {c.name for g in fusable.values() for c in g}
+    tasks = [(lambda t=t, g=g: _run_fused(t, g, ctx)) for t, g in fusable.items()]
+    tasks += [(lambda c=c: [_evaluate_one(c, ctx)]) for c in checks if c.name not in fused_names]
+    results = {r.name: r for batch in run_all(tasks, max_concurrent) for r in batch}
     return [results[c.name] for c in checks]
 
 

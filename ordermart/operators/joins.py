@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table sent whole to every task.  Above it, the join shuffles
-# both sides on the key and adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest lookup table sent whole to every task (narrow key-to-key tables, so
+# well under 100 MB).  Above it, the join shuffles both sides on the key and
+# adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Column,

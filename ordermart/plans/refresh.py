@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.operators.checks import CheckResult, overall_status, results_frame
+from ordermart.operators.concurrent import run_all
 from ordermart.operators.constraints import check_fits, violating_rows
 from ordermart.plans.calendar import CALENDAR_END, CALENDAR_START
 from ordermart.plans.quality import CheckContext, run_quality_checks
@@ -33,6 +34,7 @@ from ordermart.plans.warehouse import TABLES, Warehouse, build_warehouse
 from ordermart.schemas import FEEDS
 from ordermart.sources import paths, store
 from ordermart.sources.feeds import DEFAULT_LOAD_TS
+from ordermart.sources.paths import work_dir
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -86,33 +88,41 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
     staging_root = paths.join(target_root, "staging")
     dwh_root = paths.join(target_root, "dwh")
 
-    staging_status = []
-    for feed, table in FEEDS.items():
+    def stage(feed: str, table: str) -> tuple:
         done = store.published_version(spark, staging_root, table)
         if done is not None and done.startswith(run_id):
-            n = store.read_version(spark, staging_root, table, done).count()
-            staging_status.append((table, "loaded", n, "reused"))
-        else:
-            staging_status.append(stage_feed(spark, source_dir, feed, staging_root, load_ts, run_id))
+            return table, "loaded", store.read_version(spark, staging_root, table, done).count(), "reused"
+        return stage_feed(spark, source_dir, feed, staging_root, load_ts, run_id)
+
+    work_dir(spark)
+    staging_status = run_all([lambda f=f, t=t: stage(f, t) for f, t in FEEDS.items()])
+    for table in FEEDS.values():
         on_step(f"staged:{table}")
     staged = PublishedStaging(spark, staging_root)
 
     built = build_warehouse(staged, load_ts, start, end)
-    versions: dict[str, str] = {}
-    for table, df in built.items():
+
+    def write(table: str, df: DataFrame) -> str:
         done = store.completed_versions(spark, dwh_root, table, run_id)
-        versions[table] = done[0] if done else store.write_version(
-            df, dwh_root, table, f"{run_id}-{uuid.uuid4().hex[:8]}")
+        return done[0] if done else store.write_version(df, dwh_root, table, f"{run_id}-{uuid.uuid4().hex[:8]}")
+
+    versions: dict[str, str] = {}
+    for table, v in zip(TABLES, run_all([lambda t=t, df=df: write(t, df) for t, df in built.items()])):
+        versions[table] = v
         on_step(f"written:{table}")
     new = Warehouse(*(store.read_version(spark, dwh_root, t, versions[t]) for t in TABLES))
     tables = dict(new.items())
 
-    counts = {t: df.count() for t, df in new.items()}
-    violations = {t: violating_rows(t, tables, allow_unknown).count() for t in TABLES}
     staged_tables = {t: staged.table(t) for t in FEEDS.values()
                      if store.published_version(spark, staging_root, t) is not None}
     fits = check_fits(staged_tables, {})
-    staging_bad = int(fits.agg(F.coalesce(F.sum("too_long"), F.lit(0))).collect()[0][0])
+    measured = run_all(
+        [lambda df=df: df.count() for _, df in new.items()]
+        + [lambda t=t: violating_rows(t, tables, allow_unknown).count() for t in TABLES]
+        + [lambda: int(fits.agg(F.coalesce(F.sum("too_long"), F.lit(0))).collect()[0][0])])
+    counts = dict(zip(TABLES, measured[:4]))
+    violations = dict(zip(TABLES, measured[4:8]))
+    staging_bad = measured[8]
     on_step("constrained")
 
     publish = staging_bad == 0 and all(v == 0 for v in violations.values())

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ordermart.operators.concurrent import run_all
 from ordermart.schemas import FEEDS
 from ordermart.sources import store
 from ordermart.sources.feeds import DEFAULT_LOAD_TS, enforce_lengths, read_feed, stage_rows
@@ -42,8 +43,10 @@ def stage_feed(spark: SparkSession, source_dir: str, feed: str, staging_root: st
 
 def stage_raw_files(spark: SparkSession, source_dir: str, staging_root: str,
                     load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """Load every feed; one status row per staging table."""
-    rows = [stage_feed(spark, source_dir, f, staging_root, load_ts)[:3] for f in FEEDS]
+    """Load every feed, the five loads running as concurrent jobs; one status
+    row per staging table."""
+    results = run_all([lambda f=f: stage_feed(spark, source_dir, f, staging_root, load_ts) for f in FEEDS])
+    rows = [r[:3] for r in results]
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 

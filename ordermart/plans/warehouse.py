@@ -7,11 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ordermart.operators.concurrent import run_all
 from ordermart.operators.rows import materialize
 from ordermart.plans.calendar import CALENDAR_END, CALENDAR_START, build_dim_date
 from ordermart.plans.dimensions import build_dim_customer, build_dim_seller, build_geo_map
 from ordermart.plans.fact import build_fact_order_delivery
 from ordermart.sources.feeds import DEFAULT_LOAD_TS, Staged
+from ordermart.sources.paths import work_dir
 
 TABLES = ("dim_date", "dim_customer", "dim_seller", "fact_order_delivery")
 
@@ -41,13 +43,15 @@ def build_warehouse(staged: Staged, load_ts: dt.datetime = DEFAULT_LOAD_TS,
 
     The geo map is materialized once and shared by both dimensions; each
     dimension and the fact are materialized by their key assignment, so the
-    returned frames are cheap to scan again.
+    returned frames are cheap to scan again.  Independent parts (calendar and
+    geo map, then the two dimensions) run as concurrent jobs.
     """
     spark = staged.spark
-    dim_date = materialize(build_dim_date(spark, start, end))
-    geo = materialize(build_geo_map(staged.geolocation))
-    dim_customer = build_dim_customer(staged.customers, geo, load_ts)
-    dim_seller = build_dim_seller(staged.sellers, geo, load_ts)
+    work_dir(spark)
+    dim_date, geo = run_all([lambda: materialize(build_dim_date(spark, start, end)),
+                             lambda: materialize(build_geo_map(staged.geolocation))])
+    dim_customer, dim_seller = run_all([lambda: build_dim_customer(staged.customers, geo, load_ts),
+                                        lambda: build_dim_seller(staged.sellers, geo, load_ts)])
     fact = build_fact_order_delivery(staged.orders, staged.items, dim_date, dim_customer,
                                      dim_seller, load_ts)
     return Warehouse(dim_date, dim_customer, dim_seller, fact)
