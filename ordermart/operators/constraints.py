@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.operators.joins import join_small
+from ordermart.operators.joins import join_small, lookup
 from ordermart.schemas import (
     CALENDAR_RANGES,
     FACT_DECIMALS,
@@ -85,7 +85,9 @@ def fk_violations(fact: DataFrame, tables: dict[str, DataFrame], column: str, re
     keys = _ref_keys(tables, ref, key, column)
     if ref == "dim_date":
         return rows.join(F.broadcast(keys), column, "left_anti")  # one row per calendar day
-    return rows.join(keys, column, "left_anti")
+    # A hot key (the unknown −1, a big seller) stays in one task of a shuffled
+    # anti join; broadcasting the key list after a count avoids that.
+    return join_small(rows, keys, column, "left_anti")
 
 
 def check_foreign_key(tables: dict[str, DataFrame], allow_unknown: bool = False) -> DataFrame:
@@ -159,8 +161,8 @@ def violating_rows(name: str, tables: dict[str, DataFrame], allow_unknown: bool
         for i, (column, ref, key) in enumerate(FOREIGN_KEYS):
             marker = f"_fk{i}"
             keys = _ref_keys(tables, ref, key, column).withColumn(marker, F.lit(True))
-            keys = F.broadcast(keys) if ref == "dim_date" else keys
-            out = out.join(keys, column, "left") if ref != "dim_seller" else join_small(out, keys, column, "left")
+            out = out.join(F.broadcast(keys), column, "left") if ref == "dim_date" \
+                else lookup(out, keys, column, "order_id")
             bad = F.col(column).isNotNull() & F.col(marker).isNull()
             if allow_unknown:
                 bad = bad & (F.col(column) != -1)

@@ -25,6 +25,36 @@ def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Colum
     return big.join(small, on, how)
 
 
+SALT_BUCKETS = 32
+
+
+def lookup(big: DataFrame, dim: DataFrame, key: str, salt_by: str, how: str = "left",
+           max_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Look ``key`` up in ``dim`` (one row per key), safe for a hot key.
+
+    Small dimensions are broadcast after a row count.  Otherwise each big-side
+    row gets a salt from a hash of ``salt_by`` (deterministic, so a retried
+    task sees the same salt) and every dimension row is repeated once per
+    salt, so one key's rows spread over ``salt_buckets`` tasks instead of one.
+    """
+    if dim.count() <= max_rows:
+        return big.join(F.broadcast(dim), key, how)
+    salted = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salt_buckets)))
+    spread = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                          F.lit(salt_buckets - 1).cast("bigint"))))
+    return salted.join(spread, [key, "_salt"], how).drop("_salt")
+
+
+def lookup_known(big: DataFrame, dim: DataFrame, key: str, salt_by: str, unknown: int = -1) -> DataFrame:
+    """Left lookup that routes rows holding the ``unknown`` key (or NULL) around
+    the join: they can be a large share of the rows and never match anyway."""
+    cols = [c for c in dim.columns if c != key]
+    known = lookup(big.where(F.col(key).isNotNull() & (F.col(key) != unknown)), dim, key, salt_by, "left")
+    rest = big.where(F.col(key).isNull() | (F.col(key) == unknown))
+    rest = rest.select("*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in cols])
+    return known.unionByName(rest)
+
+
 def lookup_date_keys(df: DataFrame, dim_date: DataFrame, roles: dict[str, Column]) -> DataFrame:
     """For each role (output key column -> timestamp), the ``date_key`` of the
     calendar row whose ``full_date`` is that timestamp's date, or NULL.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import days_between, hours_between, round_hours
 from ordermart.functions.parse import to_number, to_timestamp
-from ordermart.operators.joins import join_small, lookup_date_keys
+from ordermart.operators.joins import lookup, lookup_date_keys
 from ordermart.operators.rows import assign_keys, first_non_null
 from ordermart.schemas import FACT, MONEY, ORD
 from ordermart.sources.feeds import load_ts_literal
@@ -150,7 +150,9 @@ def entity_keys(base: DataFrame, dim_customer: DataFrame, dim_seller: DataFrame)
     """Add customer_key and seller_key from the current dimension rows, −1 when
     the lookup fails (a NULL id never matches)."""
     with_c = base.join(current_keys(dim_customer, "customer_id", "customer_key"), "customer_id", "left")
-    with_s = join_small(with_c, current_keys(dim_seller, "seller_id", "seller_key"), "seller_id", "left")
+    # One seller can hold a large share of all orders: a salted lookup when
+    # the seller table is too big to broadcast.
+    with_s = lookup(with_c, current_keys(dim_seller, "seller_id", "seller_key"), "seller_id", "order_id")
     return with_s.withColumns({
         "customer_key": F.coalesce(F.col("customer_key"), F.lit(-1)).cast("int"),
         "seller_key": F.coalesce(F.col("seller_key"), F.lit(-1)).cast("int"),

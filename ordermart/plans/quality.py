@@ -29,6 +29,7 @@ from ordermart.operators.checks import (
     results_frame,
     run_checks,
 )
+from ordermart.operators.joins import join_small
 from ordermart.plans.warehouse import Warehouse
 
 MONEY_TOLERANCE = Decimal("0.01")
@@ -88,8 +89,8 @@ def _orphans(fk: str, dim: str, pk: str):
         fact = ctx.fact.where(F.col(fk).isNotNull() & (F.col(fk) != -1))
         keys = ctx.table(dim).select(F.col(pk).alias(fk))
         if dim == "dim_date":
-            keys = F.broadcast(keys)  # one row per calendar day: a fixed bound
-        return fact.join(keys, fk, "left_anti").select("order_id", fk)
+            return fact.join(F.broadcast(keys), fk, "left_anti").select("order_id", fk)  # one row per day
+        return join_small(fact, keys, fk, "left_anti").select("order_id", fk)
     return rows
 
 
