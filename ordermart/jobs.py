@@ -254,3 +254,5 @@ repeat_buyers = _report(reports.repeat_buyers)
 late_rate_by_route = _report(reports.late_rate_by_route)
 approx_delivery_time_quantiles = _report(reports.approx_delivery_time_quantiles)
 approx_distinct_buyers_by_month = _report(reports.approx_distinct_buyers_by_month)
+delivery_estimate_accuracy = _report(reports.delivery_estimate_accuracy)
+freight_ratio_by_customer_state = _report(reports.freight_ratio_by_customer_state)

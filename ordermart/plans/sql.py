@@ -392,6 +392,27 @@ LEFT JOIN dim_seller s ON s.seller_key = f.seller_key AND s.is_current
 LEFT JOIN dim_customer c ON c.customer_key = f.customer_key AND c.is_current
 GROUP BY s.seller_state, c.customer_state"""
 
+DELIVERY_ESTIMATE_ACCURACY = WAREHOUSE + """, j AS (
+  SELECT p.year, p.month_number, date_diff('day', e.full_date, d.full_date) AS err
+  FROM fact_order_delivery f
+  JOIN dim_date p ON p.date_key = f.purchase_date_key
+  JOIN dim_date d ON d.date_key = f.delivered_customer_date_key
+  JOIN dim_date e ON e.date_key = f.estimated_delivery_date_key)
+SELECT year, month_number, count(*) AS delivered_orders,
+  count(*) FILTER (WHERE err < 0) AS early_orders, count(*) FILTER (WHERE err = 0) AS on_day_orders,
+  count(*) FILTER (WHERE err > 0) AS late_orders, avg(CAST(err AS DOUBLE)) AS avg_days_vs_estimate
+FROM j GROUP BY year, month_number"""
+
+FREIGHT_RATIO_BY_CUSTOMER_STATE = WAREHOUSE + """, a AS (
+  SELECT c.customer_state, count(*) AS orders, CAST(sum(f.total_price) AS DECIMAL(20,2)) AS total_price,
+         CAST(sum(f.total_freight_value) AS DECIMAL(20,2)) AS total_freight_value
+  FROM fact_order_delivery f LEFT JOIN dim_customer c ON c.customer_key = f.customer_key AND c.is_current
+  GROUP BY c.customer_state)
+SELECT customer_state, orders, total_price, total_freight_value,
+  CASE WHEN total_price + total_freight_value <> 0
+       THEN CAST(total_freight_value AS DOUBLE) / CAST(total_price + total_freight_value AS DOUBLE) END AS freight_ratio
+FROM a"""
+
 ORACLES: dict[str, str] = {
     "parse_item_money": PARSE_ITEM_MONEY,
     "parse_order_timestamps": PARSE_ORDER_TIMESTAMPS,
@@ -447,4 +468,6 @@ ORACLES: dict[str, str] = {
     "weekday_purchase_profile": WEEKDAY_PURCHASE_PROFILE,
     "repeat_buyers": REPEAT_BUYERS,
     "late_rate_by_route": LATE_RATE_BY_ROUTE,
+    "delivery_estimate_accuracy": DELIVERY_ESTIMATE_ACCURACY,
+    "freight_ratio_by_customer_state": FREIGHT_RATIO_BY_CUSTOMER_STATE,
 }

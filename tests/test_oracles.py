@@ -43,7 +43,8 @@ def _jobs(spark, staged, w):
     for c in quality.CHECKS:
         out[c.name] = (lambda n: lambda: quality.check_frame(n, ctx))(c.name)
     for name in ("monthly_delivery_performance", "late_rate_by_customer_state", "seller_delivery_scorecard",
-                 "top_late_sellers", "weekday_purchase_profile", "repeat_buyers", "late_rate_by_route"):
+                 "top_late_sellers", "weekday_purchase_profile", "repeat_buyers", "late_rate_by_route",
+                 "delivery_estimate_accuracy", "freight_ratio_by_customer_state"):
         out[name] = (lambda f: lambda: f(w))(getattr(reports, name))
     return out
 
