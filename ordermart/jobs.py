@@ -12,6 +12,8 @@ the published tables instead (``plans.refresh.published_warehouse``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,6 @@ def _calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     lo, hi = calendar.CALENDAR_START, calendar.CALENDAR_END
     outside = purchased.where((F.col("d") < F.lit(lo)) | (F.col("d") > F.lit(hi))).count()
     if outside:
-        import logging
         logging.getLogger(__name__).warning("%d purchase dates fall outside the calendar %s..%s",
                                             outside, lo, hi)
     return cal

@@ -19,7 +19,6 @@ from ordermart.plans.dimensions import build_dim_customer
 from ordermart.plans.fact import build_fact_order_delivery
 from ordermart.schemas import DIM_CUSTOMER, FACT, ORD
 from ordermart.sources import paths, store
-from ordermart.sources.feeds import load_ts_literal
 
 
 def _append(spark: SparkSession, root: str, table: str, batch: DataFrame) -> DataFrame:
