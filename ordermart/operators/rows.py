@@ -78,6 +78,19 @@ def assign_keys(df: DataFrame, key: str, order_by: Sequence[str], key_type: str
     )
 
 
+class MissingColumns(ValueError):
+    """A frame lacks columns its target table requires."""
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """The columns of ``schema``, in its order and types; raises
+    ``MissingColumns`` naming every required column that ``df`` lacks."""
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise MissingColumns(f"missing columns: {', '.join(missing)}")
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage,
     for intermediates that several later steps read."""

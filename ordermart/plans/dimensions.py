@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.text import normalize_city, normalize_state, zip_key
 from ordermart.operators.joins import join_small
-from ordermart.operators.rows import assign_keys, keep_first, keep_last
+from ordermart.operators.rows import assign_keys, conform, keep_first, keep_last
 from ordermart.schemas import DIM_CUSTOMER, DIM_SELLER, ORD
 from ordermart.sources.feeds import load_ts_literal
 
@@ -67,7 +67,7 @@ def _build_entity(staged: DataFrame, geo_map: DataFrame, entity: str, extra: lis
         load_ts_literal(load_ts).alias("effective_start_date"),
         F.lit(None).cast("timestamp_ntz").alias("effective_end_date"),
         F.lit(True).alias("is_current"),
-    ).select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+    ).transform(lambda df: conform(df, schema))
 
 
 def build_dim_customer(customers: DataFrame, geo_map: DataFrame, load_ts: dt.datetime) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.dates import days_between, hours_between, round_hours
 from ordermart.functions.parse import to_number, to_timestamp
 from ordermart.operators.joins import lookup, lookup_date_keys
-from ordermart.operators.rows import assign_keys, first_non_null
+from ordermart.operators.rows import assign_keys, conform, first_non_null
 from ordermart.schemas import FACT, MONEY, ORD
 from ordermart.sources.feeds import load_ts_literal
 
@@ -189,4 +189,4 @@ def build_fact_order_delivery(orders: DataFrame, items: DataFrame, dim_date: Dat
         "order_count": F.lit(1).cast("short"),
         "dw_load_timestamp": load_ts_literal(load_ts),
     })
-    return out.select([F.col(f.name).cast(f.dataType) for f in FACT.fields])
+    return conform(out, FACT)

@@ -45,3 +45,17 @@ def export_warehouse_database(spark: SparkSession, warehouse: Warehouse, url: st
         except Exception:  # report and go on with the next table
             rows.append((table, None, None, "failed"))
     return spark.createDataFrame(rows, EXPORT_SCHEMA)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+                    lower: int | None = None, upper: int | None = None, num_partitions: int = 1,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a database table.  With ``partition_column`` (a numeric key such as
+    a surrogate key) and its bounds, the read is split into ``num_partitions``
+    range queries that executors run in parallel; filters and projections
+    applied to the result are pushed into those queries."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {}))
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower))
+                  .option("upperBound", str(upper)).option("numPartitions", str(num_partitions)))
+    return reader.load()

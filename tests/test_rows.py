@@ -68,3 +68,16 @@ def test_salted_lookup_equals_plain_join_with_a_hot_key(spark):
     plain = big.join(custs, "customer_key", "left")
     routed = lookup_known(big, custs, "customer_key", "order_id")
     assert sorted(routed.select(*plain.columns).collect()) == sorted(plain.collect())
+
+
+def test_conform_orders_casts_and_names_missing(spark):
+    import pytest
+    from pyspark.sql import types as T
+
+    from ordermart.operators.rows import MissingColumns, conform
+    schema = T.StructType([T.StructField("b", T.LongType()), T.StructField("a", T.StringType())])
+    df = spark.createDataFrame([("x", 1, 2.0)], "a string, b int, extra double")
+    out = conform(df, schema)
+    assert out.columns == ["b", "a"] and out.schema["b"].dataType == T.LongType()
+    with pytest.raises(MissingColumns, match="b, a"):
+        conform(spark.createDataFrame([(1,)], "c int"), schema)
