@@ -1,10 +1,11 @@
 """Batch-by-batch upserts of the fact and the customer dimension.
 
-Each merge reads the previously published table, replaces the rows of the
-keys the batch touches and adds new ones, writes the result as a new version
-and publishes it, so readers never see a half-merged table and a replayed
-batch gives the same table.  Surrogate keys of existing rows never change;
-new rows get keys above the current maximum, dense among themselves.
+The fact is partitioned by purchase month and each merge rewrites only the
+months that hold orders the batch touches.  The customer dimension, much
+smaller, is rewritten whole as a new version and then published, so readers
+never see it half-merged.  A replayed batch gives the same tables.  Surrogate
+keys of existing rows never change; new rows get keys above the current
+maximum, dense among themselves.
 """
 
 from __future__ import annotations
@@ -14,22 +15,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.rows import assign_keys, keep_last
+from ordermart.operators.rows import assign_keys, keep_last, materialize
 from ordermart.plans.dimensions import build_dim_customer
 from ordermart.plans.fact import build_fact_order_delivery
 from ordermart.schemas import DIM_CUSTOMER, FACT, ORD
 from ordermart.sources import paths, store
 
 
-def _append(spark: SparkSession, root: str, table: str, batch: DataFrame) -> DataFrame:
-    """Accumulated rows of a feed: the published rows plus ``batch``, published
-    as a new version (so a replayed batch is not added twice)."""
-    prev = store.read_table(spark, root, table)
-    if prev is not None:
-        batch = batch.join(prev.select(ORD), ORD, "left_anti")  # drop rows already seen
-        batch = prev.unionByName(batch)
-    store.replace_table(batch, root, table)
-    return store.read_table(spark, root, table)
+def _append_seen(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
+    """Append ``batch`` to a log of seen feed rows and return the whole log.
+
+    Rows whose ``_ord`` is already logged are skipped, so a replayed batch adds
+    nothing; only the log's row groups within the batch's ``_ord`` range are
+    read for that test.  Writing is a plain append of the batch.
+    """
+    if paths.exists(spark, paths.join(path, "_SUCCESS")):
+        lo, hi = batch.agg(F.min(ORD), F.max(ORD)).first()
+        if lo is None:
+            return spark.read.parquet(path)
+        logged = spark.read.parquet(path).select(ORD).where(F.col(ORD).between(lo, hi))
+        batch = batch.join(logged, ORD, "left_anti")
+    batch.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _offset_keys(rows: DataFrame, key: str, order_by: list[str], start: int, key_type: str) -> DataFrame:
@@ -37,44 +44,56 @@ def _offset_keys(rows: DataFrame, key: str, order_by: list[str], start: int, key
     return keyed.withColumn(key, (F.col(key) + F.lit(start)).cast(key_type))
 
 
+MONTH = "purchase_month"
+
+
+def _month(df: DataFrame) -> DataFrame:
+    return df.withColumn(MONTH, (F.col("purchase_date_key") / 100).cast("int"))
+
+
 def merge_fact_batch(spark: SparkSession, root: str, orders_batch: DataFrame, items_batch: DataFrame,
                      dim_date: DataFrame, dim_customer: DataFrame, dim_seller: DataFrame,
                      load_ts: dt.datetime) -> DataFrame:
     """Merge one batch of staged order rows and order lines into the fact.
 
     Orders touched by the batch (a new or changed order row, or new lines) are
-    rebuilt from all rows seen so far; the rest of the fact is kept as it is.
-    Returns the published fact.
+    rebuilt from all rows seen so far.  The fact is partitioned by purchase
+    month and written with dynamic partition overwrite, so only the months
+    holding touched orders (before or after the change) are rewritten; the
+    rest of the table is not read or written.  Returns the merged fact.
     """
-    orders = _append(spark, root, "seen_orders", orders_batch)
-    items = _append(spark, root, "seen_items", items_batch)
-    touched = (orders_batch.select("order_id").unionByName(items_batch.select("order_id"))
-               .where(F.col("order_id").isNotNull()).distinct())
-    rebuilt = build_fact_order_delivery(
+    orders = _append_seen(spark, paths.join(root, "seen_orders"), orders_batch)
+    items = _append_seen(spark, paths.join(root, "seen_items"), items_batch)
+    touched = materialize(orders_batch.select("order_id").unionByName(items_batch.select("order_id"))
+                          .where(F.col("order_id").isNotNull()).distinct())
+    rebuilt = _month(build_fact_order_delivery(
         orders.join(touched, "order_id", "left_semi"), items.join(touched, "order_id", "left_semi"),
-        dim_date, dim_customer, dim_seller, load_ts).drop("order_delivery_key")
-    prev = store.read_table(spark, root, "fact_order_delivery")
-    if prev is None:
-        kept = None
-        old_keys = None
-        start = 0
-    else:
-        kept = prev.join(touched, "order_id", "left_anti")
-        old_keys = prev.join(touched, "order_id", "left_semi").select("order_id", "order_delivery_key")
-        start = int(prev.agg(F.coalesce(F.max("order_delivery_key"), F.lit(0))).collect()[0][0])
-    if old_keys is not None:
-        rebuilt = rebuilt.join(old_keys, "order_id", "left")
-        fresh = rebuilt.where(F.col("order_delivery_key").isNull()).drop("order_delivery_key")
-        again = rebuilt.where(F.col("order_delivery_key").isNotNull())
+        dim_date, dim_customer, dim_seller, load_ts).drop("order_delivery_key"))
+    fact_path = paths.join(root, "fact_order_delivery")
+    # Partition folders appear only when a write commits.
+    exists = any(n.startswith(f"{MONTH}=") for n in paths.list_names(spark, fact_path))
+    prev = spark.read.parquet(fact_path) if exists else None
+    if prev is not None:
+        old = prev.join(touched, "order_id", "left_semi").select(
+            "order_id", "order_delivery_key", F.col(MONTH).alias("_old_month"))
+        rebuilt = rebuilt.join(old.drop("_old_month"), "order_id", "left")
+        start = int(prev.agg(F.coalesce(F.max("order_delivery_key"), F.lit(0))).first()[0])
+        months = old.select(F.col("_old_month").alias(MONTH)).unionByName(rebuilt.select(MONTH)).distinct()
+        kept = prev.join(F.broadcast(months), MONTH, "left_semi").join(touched, "order_id", "left_anti")
     else:
-        fresh, again = rebuilt, None
-    fresh = _offset_keys(fresh, "order_delivery_key", ["order_id", "dw_load_timestamp"], start, "bigint")
-    parts = [p for p in (kept, again, fresh) if p is not None]
-    out = parts[0].select(*FACT.fieldNames())
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*FACT.fieldNames()))
-    store.replace_table(out, root, "fact_order_delivery")
-    return store.read_table(spark, root, "fact_order_delivery")
+        rebuilt = rebuilt.withColumn("order_delivery_key", F.lit(None).cast("bigint"))
+        start, kept = 0, None
+    fresh = _offset_keys(rebuilt.where(F.col("order_delivery_key").isNull()).drop("order_delivery_key"),
+                         "order_delivery_key", ["order_id", "dw_load_timestamp"], start, "bigint")
+    cols = FACT.fieldNames() + [MONTH]
+    out = fresh.select(*cols).unionByName(rebuilt.where(F.col("order_delivery_key").isNotNull()).select(*cols))
+    if kept is not None:
+        out = out.unionByName(kept.select(*cols))
+    # Cut the lineage from the folder about to be overwritten, then replace
+    # just the months present in ``out``.
+    (materialize(out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH).parquet(fact_path))
+    return spark.read.parquet(fact_path).select(*FACT.fieldNames())
 
 
 def merge_dim_customer_batch(spark: SparkSession, root: str, customers_batch: DataFrame,
