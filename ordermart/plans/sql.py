@@ -11,6 +11,14 @@ the jobs' defaults: load time 2024-01-01 00:00:00, calendar 2016-01-01 to
 from __future__ import annotations
 
 from ordermart.functions.text import NULL_TOKENS, WHITESPACE
+from ordermart.schemas import (
+    FACT_DECIMALS,
+    FOREIGN_KEYS,
+    STAGING_COLUMNS,
+    UNIQUE_KEYS,
+    WAREHOUSE_TEXT_LIMITS,
+    required_columns,
+)
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 _DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
@@ -413,6 +421,54 @@ SELECT customer_state, orders, total_price, total_freight_value,
        THEN CAST(total_freight_value AS DOUBLE) / CAST(total_price + total_freight_value AS DOUBLE) END AS freight_ratio
 FROM a"""
 
+def _not_null_sql() -> str:
+    parts = []
+    for table in ("dim_date", "dim_customer", "dim_seller", "fact_order_delivery"):
+        for c in required_columns(table):
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                         f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM {table}")
+    return WAREHOUSE + "\nUNION ALL\n".join(parts)
+
+
+def _unique_sql() -> str:
+    parts = []
+    for table, keys in UNIQUE_KEYS:
+        cols = ", ".join(keys)
+        cond = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+        parts.append(f"SELECT '{table}' AS table_name, '{','.join(keys)}' AS key_columns, "
+                     f"CAST(COALESCE((SELECT sum(n) FROM (SELECT count(*) AS n FROM {table} WHERE {cond} "
+                     f"GROUP BY {cols} HAVING count(*) > 1)), 0) AS BIGINT) AS duplicate_rows")
+    return WAREHOUSE + "\nUNION ALL\n".join(parts)
+
+
+def _foreign_key_sql() -> str:
+    parts = [f"SELECT '{c}' AS column_name, '{ref}' AS ref_table, CAST(count(*) AS BIGINT) AS violations "
+             f"FROM fact_order_delivery WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {key} FROM {ref})"
+             for c, ref, key in FOREIGN_KEYS]
+    return WAREHOUSE + "\nUNION ALL\n".join(parts)
+
+
+def _fits_sql() -> str:
+    staged_names = {"stg_orders": "stg_orders", "stg_order_items": "stg_items", "stg_customers": "stg_customers",
+                    "stg_sellers": "stg_sellers", "stg_geolocation": "stg_geo"}
+    parts = []
+    for table, limits in list(STAGING_COLUMNS.items()) + list(WAREHOUSE_TEXT_LIMITS.items()):
+        source = staged_names.get(table, table)
+        for c, n in limits.items():
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, {n} AS max_length, "
+                         f"CAST(count(*) FILTER (WHERE length(rtrim({c}, ' ')) > {n}) AS BIGINT) AS too_long "
+                         f"FROM {source}")
+    for c in FACT_DECIMALS:
+        parts.append(f"SELECT 'fact_order_delivery', '{c}', CAST(NULL AS INTEGER), "
+                     f"CAST(count(*) FILTER (WHERE abs({c}) >= 100000000) AS BIGINT) FROM fact_order_delivery")
+    return WAREHOUSE + "\nUNION ALL\n".join(parts)
+
+
+CONSTRAINT_NOT_NULL = _not_null_sql()
+CONSTRAINT_UNIQUE = _unique_sql()
+CONSTRAINT_FOREIGN_KEY = _foreign_key_sql()
+CONSTRAINT_FITS = _fits_sql()
+
 ORACLES: dict[str, str] = {
     "parse_item_money": PARSE_ITEM_MONEY,
     "parse_order_timestamps": PARSE_ORDER_TIMESTAMPS,
@@ -433,6 +489,10 @@ ORACLES: dict[str, str] = {
     "unmatched_orders_and_items": UNMATCHED_ORDERS_AND_ITEMS,
     "unknown_location_entities": UNKNOWN_LOCATION_ENTITIES,
     "constraint_range": CONSTRAINT_RANGE,
+    "constraint_not_null": CONSTRAINT_NOT_NULL,
+    "constraint_unique": CONSTRAINT_UNIQUE,
+    "constraint_foreign_key": CONSTRAINT_FOREIGN_KEY,
+    "constraint_fits": CONSTRAINT_FITS,
     "count_fact_vs_staging_orders": COUNT_FACT_VS_STAGING_ORDERS,
     "count_dim_customer_vs_staging": COUNT_DIM_CUSTOMER_VS_STAGING,
     "count_dim_seller_vs_staging": COUNT_DIM_SELLER_VS_STAGING,

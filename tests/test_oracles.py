@@ -6,7 +6,8 @@ from ordermart.operators.rows import materialize
 from ordermart.plans import calendar, dimensions, fact, quality, reports
 from ordermart.plans import sql as reference_sql
 from ordermart.plans.warehouse import build_warehouse
-from ordermart.operators.constraints import check_range
+from ordermart.operators.constraints import check_fits, check_foreign_key, check_not_null, check_range, check_unique
+from ordermart.schemas import STAGING_COLUMNS
 from ordermart.sources.feeds import DEFAULT_LOAD_TS, Staged
 from tests.compare import duckdb_rows, same_rows
 
@@ -38,6 +39,10 @@ def _jobs(spark, staged, w):
         "unmatched_orders_and_items": lambda: reports.unmatched_orders_and_items(staged.orders, staged.items),
         "unknown_location_entities": lambda: reports.unknown_location_entities(w.dim_customer, w.dim_seller, geo),
         "constraint_range": lambda: check_range(cal),
+        "constraint_not_null": lambda: check_not_null(dict(w.items())),
+        "constraint_unique": lambda: check_unique(dict(w.items())),
+        "constraint_foreign_key": lambda: check_foreign_key(dict(w.items())),
+        "constraint_fits": lambda: check_fits({t: staged.table(t) for t in STAGING_COLUMNS}, dict(w.items())),
     }
     ctx = quality.CheckContext(w, staged)
     for c in quality.CHECKS:

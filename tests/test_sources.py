@@ -83,3 +83,22 @@ def test_missing_path_lists_nothing(spark, tmp_path):
     assert not os.path.exists(tmp_path / "none")
     with pytest.raises(Exception):
         read_raw_csv(spark, [str(tmp_path / "none")], "stg_orders").collect()
+
+
+def test_create_tables_twice_gives_empty_typed_tables(spark, tmp_path):
+    from ordermart.schemas import WAREHOUSE_SCHEMAS
+    from ordermart.sources.catalog import create_warehouse_tables
+    src = str(tmp_path / "src")
+    write_feeds(spark, src, **standard_feeds())
+    listing = create_warehouse_tables(spark, src, str(tmp_path / "cat"))
+    rows = {(r.table_name, r.position): (r.column_name, r.data_type) for r in listing.collect()}
+    assert rows[("stg_orders", 1)] == ("order_id", "string")
+    assert rows[("stg_orders", 9)] == ("_ord", "bigint") and rows[("stg_orders", 10)] == ("_load_timestamp", "timestamp_ntz")
+    assert rows[("fact_order_delivery", 15)] == ("time_to_approve_hours", "decimal(10,2)")
+    assert rows[("dim_date", 3)] == ("day_of_week", "smallint")
+    assert len(rows) == 39 + sum(len(s.fields) for s in WAREHOUSE_SCHEMAS.values())
+    spark.sql("INSERT INTO staging.stg_sellers VALUES ('s', '1', 'c', 'st', 1, TIMESTAMP_NTZ'2024-01-01 00:00:00')")
+    assert spark.table("staging.stg_sellers").count() == 1
+    create_warehouse_tables(spark, src, str(tmp_path / "cat"))
+    assert spark.table("staging.stg_sellers").count() == 0
+    assert spark.table("dwh.fact_order_delivery").count() == 0
