@@ -123,10 +123,14 @@ def _fmt_rows(rows: list[dict]) -> str:
 
 
 def compare_count_frame(name: str, dwh: DataFrame, staging: DataFrame) -> DataFrame:
-    """Two one-row counts side by side with PASS when they are equal."""
-    both = dwh.select(F.col(dwh.columns[0]).cast("bigint").alias("dwh_count")).crossJoin(
-        staging.select(F.col(staging.columns[0]).cast("bigint").alias("staging_count")))
-    return both.select(
+    """Two one-row counts side by side with PASS when they are equal (a union
+    and one global aggregate, no join)."""
+    both = dwh.select(F.col(dwh.columns[0]).cast("bigint").alias("dwh_count"),
+                      F.lit(None).cast("bigint").alias("staging_count")).unionByName(
+        staging.select(F.lit(None).cast("bigint").alias("dwh_count"),
+                       F.col(staging.columns[0]).cast("bigint").alias("staging_count")))
+    counts = both.agg(F.max("dwh_count").alias("dwh_count"), F.max("staging_count").alias("staging_count"))
+    return counts.select(
         F.lit(name).alias("name"),
         F.when(F.col("dwh_count").eqNullSafe(F.col("staging_count")), F.lit("PASS"))
         .otherwise(F.lit("FAIL")).alias("status"),
