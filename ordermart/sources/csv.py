@@ -35,14 +35,16 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 
 def read_raw_csv(spark: SparkSession, locations: list[str], table: str,
-                 load_ts=None) -> DataFrame:
+                 load_ts=None, multi_line: bool = False) -> DataFrame:
     """Read headered CSV files into staging rows of ``table``.
 
     Files may order their columns differently: they are grouped by header and
     each group is read by Spark's CSV reader, then bound by name, so a missing
     column is NULL and an unknown one raises ``FeedError``.  Nothing is typed
     or trimmed; the missing-value tokens become NULL as in staging.  Only the
-    header lines are read on the driver.
+    header lines are read on the driver.  ``multi_line`` allows line breaks
+    inside quoted fields; it is off by default because it stops Spark from
+    splitting a file between tasks.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
     for f in _files(spark, locations):
@@ -50,7 +52,8 @@ def read_raw_csv(spark: SparkSession, locations: list[str], table: str,
     frames = []
     for header, files in groups.items():
         df = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("inferSchema", False).option("mode", "FAILFAST").csv(files))
+              .option("inferSchema", False).option("mode", "FAILFAST").option("multiLine", multi_line)
+              .csv(files))
         # Spark names columns after the first file's header; rename them to the
         # header as parsed here, which also drops a byte-order mark.
         if len(df.columns) != len(header):

@@ -102,3 +102,9 @@ def test_create_tables_twice_gives_empty_typed_tables(spark, tmp_path):
     create_warehouse_tables(spark, src, str(tmp_path / "cat"))
     assert spark.table("staging.stg_sellers").count() == 0
     assert spark.table("dwh.fact_order_delivery").count() == 0
+
+
+def test_csv_multi_line_fields_when_asked(spark, tmp_path):
+    _write(tmp_path / "m.csv", 'order_id,order_status,_ord\no1,"two\nlines",1\n')
+    rows = read_raw_csv(spark, [str(tmp_path / "m.csv")], "stg_orders", multi_line=True).collect()
+    assert [(r.order_id, r.order_status) for r in rows] == [("o1", "two\nlines")]
