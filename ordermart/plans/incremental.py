@@ -1,7 +1,8 @@
 """Batch-by-batch upserts of the fact and the customer dimension.
 
-The fact is partitioned by purchase month and each merge rewrites only the
-months that hold orders the batch touches.  The customer dimension, much
+The fact is kept per purchase month and each merge writes new files only for
+the months that hold orders the batch touches, then publishes a new month
+manifest; nothing is deleted.  The customer dimension, much
 smaller, is rewritten whole as a new version and then published, so readers
 never see it half-merged.  A replayed batch gives the same tables.  Surrogate
 keys of existing rows never change; new rows get keys above the current
@@ -11,6 +12,7 @@ maximum, dense among themselves.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,22 +47,42 @@ def _offset_keys(rows: DataFrame, key: str, order_by: list[str], start: int, key
 
 
 MONTH = "purchase_month"
+_NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a NULL partition value
 
 
 def _month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, (F.col("purchase_date_key") / 100).cast("int"))
 
 
+def _month_path(root: str, batch: str, month) -> str:
+    return paths.join(root, "fact_batches", batch, f"{MONTH}={_NULL_MONTH if month is None else month}")
+
+
+def read_merged_fact(spark: SparkSession, root: str) -> DataFrame | None:
+    """The merged fact: for each purchase month, the files of the batch that
+    last rewrote it, as listed by the published manifest (one row per month,
+    a bound set by the calendar, not by the data)."""
+    manifest = store.read_table(spark, root, "fact_manifest")
+    if manifest is None:
+        return None
+    locations = [_month_path(root, r["batch"], r[MONTH]) for r in manifest.collect()]
+    if not locations:
+        return spark.createDataFrame([], FACT)
+    return spark.read.schema(FACT).option("recursiveFileLookup", "true").parquet(*locations)
+
+
 def merge_fact_batch(spark: SparkSession, root: str, orders_batch: DataFrame, items_batch: DataFrame,
                      dim_date: DataFrame, dim_customer: DataFrame, dim_seller: DataFrame,
                      load_ts: dt.datetime) -> DataFrame:
     """Merge one batch of staged order rows and order lines into the fact.
 
     Orders touched by the batch (a new or changed order row, or new lines) are
-    rebuilt from all rows seen so far.  The fact is partitioned by purchase
-    month and written with dynamic partition overwrite, so only the months
-    holding touched orders (before or after the change) are rewritten; the
-    rest of the table is not read or written.  Returns the merged fact.
+    rebuilt from all rows seen so far.  The fact is kept per purchase month:
+    a merge writes new files only for the months that hold touched orders
+    (before or after the change) and then publishes a new month manifest in
+    one step, so readers see the previous fact or the merged one, never a mix.
+    Nothing is deleted; months the batch does not touch are not read or
+    written.  Returns the merged fact.
     """
     orders = _append_seen(spark, paths.join(root, "seen_orders"), orders_batch)
     items = _append_seen(spark, paths.join(root, "seen_items"), items_batch)
@@ -69,31 +91,39 @@ def merge_fact_batch(spark: SparkSession, root: str, orders_batch: DataFrame, it
     rebuilt = _month(build_fact_order_delivery(
         orders.join(touched, "order_id", "left_semi"), items.join(touched, "order_id", "left_semi"),
         dim_date, dim_customer, dim_seller, load_ts).drop("order_delivery_key"))
-    fact_path = paths.join(root, "fact_order_delivery")
-    # Partition folders appear only when a write commits.
-    exists = any(n.startswith(f"{MONTH}=") for n in paths.list_names(spark, fact_path))
-    prev = spark.read.parquet(fact_path) if exists else None
+    prev = read_merged_fact(spark, root)
     if prev is not None:
+        prev = _month(prev)
         old = prev.join(touched, "order_id", "left_semi").select(
             "order_id", "order_delivery_key", F.col(MONTH).alias("_old_month"))
         rebuilt = rebuilt.join(old.drop("_old_month"), "order_id", "left")
         start = int(prev.agg(F.coalesce(F.max("order_delivery_key"), F.lit(0))).first()[0])
         months = old.select(F.col("_old_month").alias(MONTH)).unionByName(rebuilt.select(MONTH)).distinct()
-        kept = prev.join(F.broadcast(months), MONTH, "left_semi").join(touched, "order_id", "left_anti")
+        kept = prev.join(F.broadcast(months), prev[MONTH].eqNullSafe(months[MONTH]), "left_semi") \
+            .join(touched, "order_id", "left_anti")
     else:
         rebuilt = rebuilt.withColumn("order_delivery_key", F.lit(None).cast("bigint"))
-        start, kept = 0, None
+        start, kept, months = 0, None, rebuilt.select(MONTH).distinct()
     fresh = _offset_keys(rebuilt.where(F.col("order_delivery_key").isNull()).drop("order_delivery_key"),
                          "order_delivery_key", ["order_id", "dw_load_timestamp"], start, "bigint")
     cols = FACT.fieldNames() + [MONTH]
     out = fresh.select(*cols).unionByName(rebuilt.where(F.col("order_delivery_key").isNotNull()).select(*cols))
     if kept is not None:
         out = out.unionByName(kept.select(*cols))
-    # Cut the lineage from the folder about to be overwritten, then replace
-    # just the months present in ``out``.
-    (materialize(out).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(fact_path))
-    return spark.read.parquet(fact_path).select(*FACT.fieldNames())
+    batch = f"b-{uuid.uuid4().hex[:16]}"
+    batch_dir = paths.join(root, "fact_batches", batch)
+    out.write.partitionBy(MONTH).parquet(batch_dir)
+    # The months written are the batch folder's partition folders.
+    written = {None if v == _NULL_MONTH else int(v)
+               for v in (n.split("=", 1)[1] for n in paths.list_names(spark, batch_dir)
+                         if n.startswith(f"{MONTH}="))}
+    touched_months = {r[MONTH] for r in months.collect()}
+    manifest = store.read_table(spark, root, "fact_manifest")
+    entries = [] if manifest is None else [(r[MONTH], r["batch"]) for r in manifest.collect()
+                                           if r[MONTH] not in touched_months]
+    entries += [(m, batch) for m in written]
+    store.replace_table(spark.createDataFrame(entries, f"{MONTH} int, batch string"), root, "fact_manifest")
+    return read_merged_fact(spark, root)
 
 
 def merge_dim_customer_batch(spark: SparkSession, root: str, customers_batch: DataFrame,
