@@ -1,10 +1,10 @@
 """Batch-by-batch upserts of the fact and the customer dimension.
 
-The fact is kept per purchase month and each merge writes new files only for
-the months that hold orders the batch touches, then publishes a new month
-manifest; nothing is deleted.  The customer dimension, much
-smaller, is rewritten whole as a new version and then published, so readers
-never see it half-merged.  A replayed batch gives the same tables.  Surrogate
+Both tables are kept in parts (``sources.store.replace_parts``): the fact per
+purchase month, the customer dimension per hash bucket of customer_id.  A
+merge writes new files only for the parts its batch touches, then publishes a
+new part manifest in one step; nothing is deleted, and readers see the table
+before or after the merge.  A replayed batch gives the same tables.  Surrogate
 keys of existing rows never change; new rows get keys above the current
 maximum, dense among themselves.
 """
@@ -12,10 +12,10 @@ maximum, dense among themselves.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.operators.rows import assign_keys, keep_last, materialize
 from ordermart.plans.dimensions import build_dim_customer
@@ -47,28 +47,15 @@ def _offset_keys(rows: DataFrame, key: str, order_by: list[str], start: int, key
 
 
 MONTH = "purchase_month"
-_NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a NULL partition value
 
 
 def _month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, (F.col("purchase_date_key") / 100).cast("int"))
 
 
-def _month_path(root: str, batch: str, month) -> str:
-    return paths.join(root, "fact_batches", batch, f"{MONTH}={_NULL_MONTH if month is None else month}")
-
-
 def read_merged_fact(spark: SparkSession, root: str) -> DataFrame | None:
-    """The merged fact: for each purchase month, the files of the batch that
-    last rewrote it, as listed by the published manifest (one row per month,
-    a bound set by the calendar, not by the data)."""
-    manifest = store.read_table(spark, root, "fact_manifest")
-    if manifest is None:
-        return None
-    locations = [_month_path(root, r["batch"], r[MONTH]) for r in manifest.collect()]
-    if not locations:
-        return spark.createDataFrame([], FACT)
-    return spark.read.schema(FACT).option("recursiveFileLookup", "true").parquet(*locations)
+    """The merged fact (kept per purchase month), or None before the first merge."""
+    return store.read_parts(spark, root, "fact_order_delivery", MONTH, FACT)
 
 
 def merge_fact_batch(spark: SparkSession, root: str, orders_batch: DataFrame, items_batch: DataFrame,
@@ -110,57 +97,67 @@ def merge_fact_batch(spark: SparkSession, root: str, orders_batch: DataFrame, it
     out = fresh.select(*cols).unionByName(rebuilt.where(F.col("order_delivery_key").isNotNull()).select(*cols))
     if kept is not None:
         out = out.unionByName(kept.select(*cols))
-    batch = f"b-{uuid.uuid4().hex[:16]}"
-    batch_dir = paths.join(root, "fact_batches", batch)
-    out.write.partitionBy(MONTH).parquet(batch_dir)
-    # The months written are the batch folder's partition folders.
-    written = {None if v == _NULL_MONTH else int(v)
-               for v in (n.split("=", 1)[1] for n in paths.list_names(spark, batch_dir)
-                         if n.startswith(f"{MONTH}="))}
-    touched_months = {r[MONTH] for r in months.collect()}
-    manifest = store.read_table(spark, root, "fact_manifest")
-    entries = [] if manifest is None else [(r[MONTH], r["batch"]) for r in manifest.collect()
-                                           if r[MONTH] not in touched_months]
-    entries += [(m, batch) for m in written]
-    store.replace_table(spark.createDataFrame(entries, f"{MONTH} int, batch string"), root, "fact_manifest")
+    store.replace_parts(out, root, "fact_order_delivery", MONTH, {r[MONTH] for r in months.collect()})
     return read_merged_fact(spark, root)
 
 
+BUCKET = "id_bucket"
+CUSTOMER_BUCKETS = 64
+_STATE = T.StructType(DIM_CUSTOMER.fields + [T.StructField(ORD, T.LongType())])
+
+
+def _bucket(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))
+
+
+def read_merged_customers(spark: SparkSession, root: str) -> DataFrame | None:
+    """The merged customer dimension, or None before the first merge."""
+    state = store.read_parts(spark, root, "dim_customer", BUCKET, _STATE)
+    return None if state is None else state.select(*DIM_CUSTOMER.fieldNames())
+
+
 def merge_dim_customer_batch(spark: SparkSession, root: str, customers_batch: DataFrame,
-                             geo_map: DataFrame, load_ts: dt.datetime) -> DataFrame:
+                             geo_map: DataFrame, load_ts: dt.datetime,
+                             buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
     """Merge one batch of staged customer records into the customer dimension.
 
     An id takes the values of its latest record by feed position seen so far;
-    it keeps its key and its first load time.  Returns the published table.
+    it keeps its key and its first load time.  The dimension is kept in hash
+    buckets of customer_id, and only the buckets holding the batch's ids are
+    rewritten.  Returns the merged dimension.
     """
     latest = keep_last(customers_batch.drop("_load_timestamp"), ["customer_id"], ORD)
     located = build_dim_customer(latest, geo_map, load_ts).drop("customer_key") \
         .join(latest.select("customer_id", ORD), "customer_id")
-    prev = store.read_table(spark, root, "dim_customer_state")
+    prev = store.read_parts(spark, root, "dim_customer", BUCKET, _STATE)
     if prev is None:
-        keep = None
-        start = 0
+        start, keep = 0, None
         merged = located.withColumn("customer_key", F.lit(None).cast("int"))
     else:
-        start = int(prev.agg(F.coalesce(F.max("customer_key"), F.lit(0))).collect()[0][0])
-        old = prev.select(F.col("customer_id"), F.col("customer_key"), F.col(ORD).alias("_old_ord"),
-                          F.col("effective_start_date").alias("_old_start"))
+        start = int(prev.agg(F.coalesce(F.max("customer_key"), F.lit(0))).first()[0])
+        ids = located.select("customer_id")
+        old = prev.join(ids, "customer_id", "left_semi").select(
+            "customer_id", "customer_key", F.col(ORD).alias("_old_ord"),
+            F.col("effective_start_date").alias("_old_start"))
         merged = located.join(old, "customer_id", "left")
         # A batch row older than the stored version loses.
         merged = merged.where(F.col("_old_ord").isNull() | (F.col(ORD) > F.col("_old_ord")))
         merged = merged.withColumn("effective_start_date",
                                    F.coalesce(F.col("_old_start"), F.col("effective_start_date")))
         merged = merged.drop("_old_ord", "_old_start")
-        keep = prev.join(merged.select("customer_id"), "customer_id", "left_anti")
+        touched = _bucket(ids, buckets).select(BUCKET).distinct()
+        keep = _bucket(prev, buckets).join(F.broadcast(touched), BUCKET, "left_semi") \
+            .join(merged.select("customer_id"), "customer_id", "left_anti")
     fresh = _offset_keys(merged.where(F.col("customer_key").isNull()).drop("customer_key"),
                          "customer_key", ["customer_id"], start, "int")
-    again = merged.where(F.col("customer_key").isNotNull())
-    cols = DIM_CUSTOMER.fieldNames() + [ORD]
-    out = fresh.select(*cols).unionByName(again.select(*cols))
+    cols = _STATE.fieldNames()
+    out = fresh.select(*cols).unionByName(merged.where(F.col("customer_key").isNotNull()).select(*cols))
     if keep is not None:
         out = out.unionByName(keep.select(*cols))
-    store.replace_table(out, root, "dim_customer_state")
-    return store.read_table(spark, root, "dim_customer_state").select(*DIM_CUSTOMER.fieldNames())
+    replaced = {r[BUCKET] for r in _bucket(located.select("customer_id"), buckets).select(BUCKET)
+                .distinct().collect()}
+    store.replace_parts(_bucket(materialize(out), buckets), root, "dim_customer", BUCKET, replaced)
+    return read_merged_customers(spark, root)
 
 
 def new_merge_root(spark: SparkSession, name: str) -> str:

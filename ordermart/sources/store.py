@@ -76,3 +76,47 @@ def replace_table(df: DataFrame, root: str, table: str) -> str:
     v = write_version(df, root, table)
     publish(df.sparkSession, root, table, v)
     return v
+
+
+# Tables kept in parts (by month, by hash bucket), rewritten part by part.
+
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a NULL partition value
+
+
+def _part_path(root: str, table: str, batch: str, column: str, value) -> str:
+    return paths.join(root, table, "_parts", batch, f"{column}={NULL_PART if value is None else value}")
+
+
+def read_parts(spark: SparkSession, root: str, table: str, column: str, schema) -> DataFrame | None:
+    """A table kept in parts: for each part, the files of the write that last
+    replaced it, as listed by the published manifest (one row per part).
+    The part column itself is not returned; derive it from the data."""
+    manifest = read_table(spark, root, f"{table}_manifest")
+    if manifest is None:
+        return None
+    locations = [_part_path(root, table, r["batch"], column, r["part"]) for r in manifest.collect()]
+    if not locations:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*locations)
+
+
+def replace_parts(df: DataFrame, root: str, table: str, column: str, replaced: set) -> None:
+    """Write ``df`` (which holds the whole new content of every part in
+    ``replaced``) as new files, then publish a manifest in which those parts
+    point to the new files and all other parts stay as they were.  Parts in
+    ``replaced`` that ``df`` leaves empty drop out.  Nothing is deleted, and
+    readers see the old table or the new one."""
+    spark = df.sparkSession
+    batch = new_version_id("b")
+    batch_dir = paths.join(root, table, "_parts", batch)
+    df.write.partitionBy(column).parquet(batch_dir)
+    written = set()
+    for name in paths.list_names(spark, batch_dir):
+        if name.startswith(f"{column}="):
+            v = name.split("=", 1)[1]
+            written.add(None if v == NULL_PART else int(v))
+    manifest = read_table(spark, root, f"{table}_manifest")
+    entries = [] if manifest is None else [(r["part"], r["batch"]) for r in manifest.collect()
+                                           if r["part"] not in replaced and r["part"] not in written]
+    entries += [(p, batch) for p in written]
+    replace_table(spark.createDataFrame(entries, "part int, batch string"), root, f"{table}_manifest")
