@@ -100,15 +100,17 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
         on_step(f"staged:{table}")
     staged = PublishedStaging(spark, staging_root)
 
-    built = build_warehouse(staged, load_ts, start, end)
-
-    def write(table: str, df: DataFrame) -> str:
-        done = store.completed_versions(spark, dwh_root, table, run_id)
-        return done[0] if done else store.write_version(df, dwh_root, table, f"{run_id}-{uuid.uuid4().hex[:8]}")
-
-    versions: dict[str, str] = {}
-    for table, v in zip(TABLES, run_all([lambda t=t, df=df: write(t, df) for t, df in built.items()])):
-        versions[table] = v
+    # A resumed run reuses every table version it had completely written and
+    # builds only when something is missing.
+    done = {t: store.completed_versions(spark, dwh_root, t, run_id) for t in TABLES}
+    versions: dict[str, str] = {t: v[0] for t, v in done.items() if v}
+    if len(versions) < len(TABLES):
+        built = build_warehouse(staged, load_ts, start, end)
+        todo = [t for t in TABLES if t not in versions]
+        written = run_all([lambda t=t: store.write_version(built.table(t), dwh_root, t,
+                                                           f"{run_id}-{uuid.uuid4().hex[:8]}") for t in todo])
+        versions.update(zip(todo, written))
+    for table in TABLES:
         on_step(f"written:{table}")
     new = Warehouse(*(store.read_version(spark, dwh_root, t, versions[t]) for t in TABLES))
     tables = dict(new.items())

@@ -70,3 +70,36 @@ def test_stopped_run_resumes_with_same_result(spark, tmp_path):
     a = {t: _sorted_rows(df) for t, df in published_warehouse(spark, target).items()}
     b = {t: _sorted_rows(df) for t, df in published_warehouse(spark, str(tmp_path / "other")).items()}
     assert a == b
+
+
+def test_stop_between_publishes(spark, tmp_path):
+    old_src, new_src = str(tmp_path / "old"), str(tmp_path / "new")
+    write_feeds(spark, old_src, **standard_feeds())
+    feeds = standard_feeds()
+    feeds["orders"] = feeds["orders"] + [order("o9", "c2", ord_=9)]
+    feeds["order_items"] = feeds["order_items"] + [("o9", "1", "p", "s2", "x", "3.00", "1.00", 9)]
+    write_feeds(spark, new_src, **feeds)
+    target = str(tmp_path / "target")
+    assert refresh_warehouse(spark, old_src, target).published
+    before = {t: _sorted_rows(df) for t, df in published_warehouse(spark, target).items()}
+
+    class Stop(Exception):
+        pass
+
+    def stop(step):
+        if step == "published:dim_customer":
+            raise Stop()
+
+    try:
+        refresh_warehouse(spark, new_src, target, run_id="r2", on_step=stop)
+    except Stop:
+        pass
+    middle = {t: _sorted_rows(df) for t, df in published_warehouse(spark, target).items()}
+    assert middle["fact_order_delivery"] == before["fact_order_delivery"]  # not yet republished
+    resumed = refresh_warehouse(spark, new_src, target, run_id="r2")
+    assert resumed.published
+    after = {t: _sorted_rows(df) for t, df in published_warehouse(spark, target).items()}
+    fresh = refresh_warehouse(spark, new_src, str(tmp_path / "fresh"))
+    assert after == {t: _sorted_rows(df) for t, df in published_warehouse(spark, str(tmp_path / "fresh")).items()}
+    assert len(after["fact_order_delivery"]) == len(before["fact_order_delivery"]) + 1
+    assert fresh.tables == resumed.tables
