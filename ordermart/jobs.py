@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import constraints as C
 from ordermart.operators.checks import summarize
+from ordermart.operators.concurrent import run_all
 from ordermart.operators.rows import materialize, sample_rows
 from ordermart.plans import calendar, dimensions, fact, quality, refresh, reports, staging
 from ordermart.plans.warehouse import Warehouse, build_warehouse
@@ -237,23 +238,37 @@ null_total_freight = _check_job("null_total_freight")
 
 # Reports
 
-def _report(fn):
+def _report(fn, customers: bool = True, sellers: bool = True):
+    """A report over a warehouse built for it: calendar, the dimensions it
+    reads, and the fact's rows with the keys of those dimensions.  The fact's
+    own surrogate key is not needed by any report, so the fact stays a lazy
+    plan and Catalyst prunes whatever the report does not read."""
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        w, _ = _warehouse(spark, source_dir)
-        return fn(w)
+        s = _staged(spark, source_dir)
+        cal = materialize(calendar.build_dim_date(spark))
+        cust = sell = None
+        if customers or sellers:
+            geo = materialize(dimensions.build_geo_map(s.geolocation))
+            built = run_all([lambda: dimensions.build_dim_customer(s.customers, geo, DEFAULT_LOAD_TS)
+                             if customers else None,
+                             lambda: dimensions.build_dim_seller(s.sellers, geo, DEFAULT_LOAD_TS)
+                             if sellers else None])
+            cust, sell = built
+        rows = fact.fact_rows(s.orders, s.items, cal, DEFAULT_LOAD_TS, cust, sell)
+        return fn(Warehouse(cal, cust, sell, rows))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-monthly_delivery_performance = _report(reports.monthly_delivery_performance)
-late_rate_by_customer_state = _report(reports.late_rate_by_customer_state)
-seller_delivery_scorecard = _report(reports.seller_delivery_scorecard)
-top_late_sellers = _report(reports.top_late_sellers)
-weekday_purchase_profile = _report(reports.weekday_purchase_profile)
-repeat_buyers = _report(reports.repeat_buyers)
-late_rate_by_route = _report(reports.late_rate_by_route)
-approx_delivery_time_quantiles = _report(reports.approx_delivery_time_quantiles)
-approx_distinct_buyers_by_month = _report(reports.approx_distinct_buyers_by_month)
-delivery_estimate_accuracy = _report(reports.delivery_estimate_accuracy)
-freight_ratio_by_customer_state = _report(reports.freight_ratio_by_customer_state)
+monthly_delivery_performance = _report(reports.monthly_delivery_performance, False, False)
+late_rate_by_customer_state = _report(reports.late_rate_by_customer_state, True, False)
+seller_delivery_scorecard = _report(reports.seller_delivery_scorecard, False, True)
+top_late_sellers = _report(reports.top_late_sellers, False, True)
+weekday_purchase_profile = _report(reports.weekday_purchase_profile, False, False)
+repeat_buyers = _report(reports.repeat_buyers, True, False)
+late_rate_by_route = _report(reports.late_rate_by_route, True, True)
+approx_delivery_time_quantiles = _report(reports.approx_delivery_time_quantiles, False, False)
+approx_distinct_buyers_by_month = _report(reports.approx_distinct_buyers_by_month, True, False)
+delivery_estimate_accuracy = _report(reports.delivery_estimate_accuracy, False, False)
+freight_ratio_by_customer_state = _report(reports.freight_ratio_by_customer_state, True, False)

@@ -146,17 +146,20 @@ def current_keys(dim: DataFrame, id_col: str, key_col: str) -> DataFrame:
     return dim.where(F.col("is_current")).select(id_col, key_col)
 
 
-def entity_keys(base: DataFrame, dim_customer: DataFrame, dim_seller: DataFrame) -> DataFrame:
-    """Add customer_key and seller_key from the current dimension rows, −1 when
-    the lookup fails (a NULL id never matches)."""
-    with_c = base.join(current_keys(dim_customer, "customer_id", "customer_key"), "customer_id", "left")
-    # One seller can hold a large share of all orders: a salted lookup when
-    # the seller table is too big to broadcast.
-    with_s = lookup(with_c, current_keys(dim_seller, "seller_id", "seller_key"), "seller_id", "order_id")
-    return with_s.withColumns({
-        "customer_key": F.coalesce(F.col("customer_key"), F.lit(-1)).cast("int"),
-        "seller_key": F.coalesce(F.col("seller_key"), F.lit(-1)).cast("int"),
-    })
+def entity_keys(base: DataFrame, dim_customer: DataFrame | None, dim_seller: DataFrame | None) -> DataFrame:
+    """Add customer_key and seller_key (for the dimensions given) from the
+    current dimension rows, −1 when the lookup fails (a NULL id never
+    matches)."""
+    out = base
+    if dim_customer is not None:
+        out = out.join(current_keys(dim_customer, "customer_id", "customer_key"), "customer_id", "left") \
+            .withColumn("customer_key", F.coalesce(F.col("customer_key"), F.lit(-1)).cast("int"))
+    if dim_seller is not None:
+        # One seller can hold a large share of all orders: a salted lookup
+        # when the seller table is too big to broadcast.
+        out = lookup(out, current_keys(dim_seller, "seller_id", "seller_key"), "seller_id", "order_id") \
+            .withColumn("seller_key", F.coalesce(F.col("seller_key"), F.lit(-1)).cast("int"))
+    return out
 
 
 def entity_key_lookup(orders: DataFrame, items: DataFrame, dim_customer: DataFrame,
@@ -166,13 +169,12 @@ def entity_key_lookup(orders: DataFrame, items: DataFrame, dim_customer: DataFra
     return entity_keys(base, dim_customer, dim_seller).select("order_id", "customer_key", "seller_key")
 
 
-def build_fact_order_delivery(orders: DataFrame, items: DataFrame, dim_date: DataFrame,
-                              dim_customer: DataFrame, dim_seller: DataFrame,
-                              load_ts: dt.datetime) -> DataFrame:
-    """One row per order row with lines: cost, counts, milestone date keys,
-    durations, lateness and dimension keys; ``order_delivery_key`` is 1..N by
-    order id.  Rows that break a load constraint are kept for the loader to
-    refuse."""
+def fact_rows(orders: DataFrame, items: DataFrame, dim_date: DataFrame, load_ts: dt.datetime,
+              dim_customer: DataFrame | None = None, dim_seller: DataFrame | None = None) -> DataFrame:
+    """The fact's rows before the surrogate key: cost, counts, milestone date
+    keys, durations and lateness, plus customer_key and seller_key for the
+    dimensions given (omitted otherwise).  Lazy: nothing runs until used, so
+    a caller that reads a few columns lets Catalyst drop the rest."""
     parsed = orders.select(
         ORD, "order_id", "customer_id", "order_status",
         *[to_timestamp(F.col(src)).alias(dst) for dst, src in MILESTONES.items()])
@@ -181,12 +183,20 @@ def build_fact_order_delivery(orders: DataFrame, items: DataFrame, dim_date: Dat
     base = base.withColumns(m)
     base = lookup_date_keys(base, dim_date, {k: F.col(v) for k, v in DATE_ROLES.items()})
     base = entity_keys(base, dim_customer, dim_seller)
-    base = base.select(
-        ORD, "order_id", *DATE_ROLES, "customer_key", "seller_key", "order_status",
-        *m.keys(), "item_count", "total_freight_value", "total_price")
-    keyed = assign_keys(base, "order_delivery_key", ["order_id", ORD], key_type="bigint")
-    out = keyed.withColumns({
-        "order_count": F.lit(1).cast("short"),
-        "dw_load_timestamp": load_ts_literal(load_ts),
-    })
-    return conform(out, FACT)
+    keys = [k for k, d in (("customer_key", dim_customer), ("seller_key", dim_seller)) if d is not None]
+    return base.select(
+        ORD, "order_id", *DATE_ROLES, *keys, "order_status", *m.keys(), "item_count",
+        "total_freight_value", "total_price",
+        F.lit(1).cast("short").alias("order_count"), load_ts_literal(load_ts).alias("dw_load_timestamp"))
+
+
+def build_fact_order_delivery(orders: DataFrame, items: DataFrame, dim_date: DataFrame,
+                              dim_customer: DataFrame, dim_seller: DataFrame,
+                              load_ts: dt.datetime) -> DataFrame:
+    """One row per order row with lines: cost, counts, milestone date keys,
+    durations, lateness and dimension keys; ``order_delivery_key`` is 1..N by
+    order id.  Rows that break a load constraint are kept for the loader to
+    refuse."""
+    rows = fact_rows(orders, items, dim_date, load_ts, dim_customer, dim_seller)
+    keyed = assign_keys(rows, "order_delivery_key", ["order_id", ORD], key_type="bigint")
+    return conform(keyed, FACT)

@@ -75,3 +75,18 @@ def test_matches_reference_sql(built, name):
     cols, expected = duckdb_rows(folder, reference_sql.ORACLES[name])
     assert df.columns == cols
     assert same_rows(got, expected, ordered=name in ORDERED) == []
+
+
+REPORT_JOBS = ("monthly_delivery_performance", "late_rate_by_customer_state", "seller_delivery_scorecard",
+               "top_late_sellers", "weekday_purchase_profile", "repeat_buyers", "late_rate_by_route",
+               "delivery_estimate_accuracy", "freight_ratio_by_customer_state")
+
+
+@pytest.mark.parametrize("name", REPORT_JOBS)
+def test_report_jobs_build_only_what_they_read(spark, data_dir, name):
+    from ordermart import jobs
+    folder = f"{data_dir}/sf0.01"
+    df = getattr(jobs, name)(spark, folder)
+    cols, expected = duckdb_rows(folder, reference_sql.ORACLES[name])
+    assert df.columns == cols
+    assert same_rows([tuple(r) for r in df.collect()], expected, ordered=name in ORDERED) == []
