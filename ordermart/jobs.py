@@ -197,9 +197,22 @@ def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize(run_quality_checks(spark, source_dir))
 
 
+def _single_check_context(spark: SparkSession, source_dir: str) -> quality.CheckContext:
+    """Tables for one check: calendar and dimensions materialized, the fact a
+    lazy plan (no check reads its surrogate key), so a single check reads
+    only what it needs."""
+    s = _staged(spark, source_dir)
+    cal = materialize(calendar.build_dim_date(spark))
+    geo = materialize(dimensions.build_geo_map(s.geolocation))
+    cust, sell = run_all([lambda: dimensions.build_dim_customer(s.customers, geo, DEFAULT_LOAD_TS),
+                          lambda: dimensions.build_dim_seller(s.sellers, geo, DEFAULT_LOAD_TS)])
+    rows = fact.fact_rows(s.orders, s.items, cal, DEFAULT_LOAD_TS, cust, sell)
+    return quality.CheckContext(Warehouse(cal, cust, sell, rows), s)
+
+
 def _check_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return quality.check_frame(name, _context(spark, source_dir))
+        return quality.check_frame(name, _single_check_context(spark, source_dir))
     job.__name__ = name
     job.__doc__ = f"The '{name}' check over a warehouse built from ``source_dir``: " \
                   f"{quality.CHECKS_BY_NAME[name].description}."

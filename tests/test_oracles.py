@@ -90,3 +90,13 @@ def test_report_jobs_build_only_what_they_read(spark, data_dir, name):
     cols, expected = duckdb_rows(folder, reference_sql.ORACLES[name])
     assert df.columns == cols
     assert same_rows([tuple(r) for r in df.collect()], expected, ordered=name in ORDERED) == []
+
+
+@pytest.mark.parametrize("name", [c.name for c in quality.CHECKS])
+def test_single_check_jobs(spark, data_dir, name):
+    from ordermart import jobs
+    folder = f"{data_dir}/sf0.01"
+    df = getattr(jobs, name)(spark, folder)
+    cols, expected = duckdb_rows(folder, reference_sql.ORACLES[name])
+    assert df.columns == cols
+    assert same_rows([tuple(r) for r in df.collect()], expected, ordered=name in ORDERED) == []
