@@ -79,7 +79,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
                       on_step: Callable[[str], None] = _noop) -> RefreshResult:
     """Stage the feeds, rebuild calendar, dimensions and fact, enforce the
     load-time constraints, publish all four tables only if every constraint
-    holds, then run the 28 checks on the new tables.
+    holds, and run the 28 checks on the new tables (alongside the constraint
+    evaluation, since both only read them).
 
     ``on_step`` is called after each completed step with its name, for
     progress reporting.
@@ -118,10 +119,16 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
     staged_tables = {t: staged.table(t) for t in FEEDS.values()
                      if store.published_version(spark, staging_root, t) is not None}
     fits = check_fits(staged_tables, {})
-    measured = run_all(
-        [lambda df=df: df.count() for _, df in new.items()]
-        + [lambda t=t: violating_rows(t, tables, allow_unknown).count() for t in TABLES]
-        + [lambda: int(fits.agg(F.coalesce(F.sum("too_long"), F.lit(0))).collect()[0][0])])
+
+    def constrain() -> list:
+        return run_all(
+            [lambda df=df: df.count() for _, df in new.items()]
+            + [lambda t=t: violating_rows(t, tables, allow_unknown).count() for t in TABLES]
+            + [lambda: int(fits.agg(F.coalesce(F.sum("too_long"), F.lit(0))).collect()[0][0])])
+
+    # The checks read the same new tables and do not depend on publishing, so
+    # they run while the constraints are evaluated.
+    measured, results = run_all([constrain, lambda: run_quality_checks(CheckContext(new, staged))])
     counts = dict(zip(TABLES, measured[:4]))
     violations = dict(zip(TABLES, measured[4:8]))
     staging_bad = measured[8]
@@ -133,8 +140,6 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
             if store.published_version(spark, dwh_root, t) != versions[t]:
                 store.publish(spark, dwh_root, t, versions[t])
             on_step(f"published:{t}")
-
-    results = run_quality_checks(CheckContext(new, staged))
     on_step("checked")
     rows = [(t, counts[t], violations[t], publish) for t in TABLES]
     return RefreshResult(run_id, staging_status, rows, staging_bad, results, new)
