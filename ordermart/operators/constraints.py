@@ -161,7 +161,7 @@ def violating_rows(name: str, tables: dict[str, DataFrame], allow_unknown: bool
             marker = f"_fk{i}"
             keys = _ref_keys(tables, ref, key, column).withColumn(marker, F.lit(True))
             out = out.join(F.broadcast(keys), column, "left") if ref == "dim_date" \
-                else lookup(out, keys, column, "order_id")
+                else lookup(out, keys, column)
             bad = F.col(column).isNotNull() & F.col(marker).isNull()
             if allow_unknown:
                 bad = bad & (F.col(column) != -1)

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.rows import materialize
+
 # Largest lookup table sent whole to every task (narrow key-to-key tables, so
-# well under 100 MB).  Above it, the join shuffles both sides on the key and
-# adaptive execution splits skewed keys.
+# well under 100 MB).  Above it, lookups shuffle both sides on the key and
+# split off hot keys (see ``lookup``).
 BROADCAST_MAX_ROWS = 1_000_000
 
 
@@ -25,31 +27,41 @@ def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Colum
     return big.join(small, on, how)
 
 
-SALT_BUCKETS = 32
+HOT_KEYS = 64
 
 
-def lookup(big: DataFrame, dim: DataFrame, key: str, salt_by: str, how: str = "left",
-           max_rows: int = BROADCAST_MAX_ROWS, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+def lookup(big: DataFrame, dim: DataFrame, key: str, how: str = "left",
+           max_rows: int = BROADCAST_MAX_ROWS, hot_keys: int = HOT_KEYS) -> DataFrame:
     """Look ``key`` up in ``dim`` (one row per key), safe for a hot key.
 
-    Small dimensions are broadcast after a row count.  Otherwise each big-side
-    row gets a salt from a hash of ``salt_by`` (deterministic, so a retried
-    task sees the same salt) and every dimension row is repeated once per
-    salt, so one key's rows spread over ``salt_buckets`` tasks instead of one.
+    Small dimensions are broadcast after a row count.  Otherwise the big side
+    is counted per key (a partial aggregate) and the keys holding more than
+    one shuffle partition's share of its rows (at most ``hot_keys`` of them,
+    so a bounded list) are split off: their rows join a broadcast of just
+    those dimension rows, and every other row takes a shuffle join.  A key
+    holding a third of all rows never lands in a single task.
     """
     if dim.count() <= max_rows:
         return big.join(F.broadcast(dim), key, how)
-    salted = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salt_buckets)))
-    spread = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                          F.lit(salt_buckets - 1).cast("bigint"))))
-    return salted.join(spread, [key, "_salt"], how).drop("_salt")
-
-
-def lookup_known(big: DataFrame, dim: DataFrame, key: str, salt_by: str, unknown: int = -1) -> DataFrame:
+    spark = big.sparkSession
+    counts = materialize(big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    top = counts.orderBy(F.col("_n").desc()).limit(hot_keys).where(F.col("_n") * parts > total)
+    hot = [r[key] for r in top.collect()]
+    if not hot:
+        return big.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_rows = big.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    other_rows = big.where(F.col(key).isNull() | ~is_hot).join(dim, key, how)
+    return hot_rows.unionByName(other_rows)
+
+
+def lookup_known(big: DataFrame, dim: DataFrame, key: str, unknown: int = -1) -> DataFrame:
     """Left lookup that routes rows holding the ``unknown`` key (or NULL) around
     the join: they can be a large share of the rows and never match anyway."""
     cols = [c for c in dim.columns if c != key]
-    known = lookup(big.where(F.col(key).isNotNull() & (F.col(key) != unknown)), dim, key, salt_by, "left")
+    known = lookup(big.where(F.col(key).isNotNull() & (F.col(key) != unknown)), dim, key, "left")
     rest = big.where(F.col(key).isNull() | (F.col(key) == unknown))
     rest = rest.select("*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in cols])
     return known.unionByName(rest)

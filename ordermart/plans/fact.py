@@ -155,9 +155,9 @@ def entity_keys(base: DataFrame, dim_customer: DataFrame | None, dim_seller: Dat
         out = out.join(current_keys(dim_customer, "customer_id", "customer_key"), "customer_id", "left") \
             .withColumn("customer_key", F.coalesce(F.col("customer_key"), F.lit(-1)).cast("int"))
     if dim_seller is not None:
-        # One seller can hold a large share of all orders: a salted lookup
-        # when the seller table is too big to broadcast.
-        out = lookup(out, current_keys(dim_seller, "seller_id", "seller_key"), "seller_id", "order_id") \
+        # One seller can hold a large share of all orders: the lookup splits
+        # off hot keys when the seller table is too big to broadcast.
+        out = lookup(out, current_keys(dim_seller, "seller_id", "seller_key"), "seller_id") \
             .withColumn("seller_key", F.coalesce(F.col("seller_key"), F.lit(-1)).cast("int"))
     return out
 

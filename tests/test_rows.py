@@ -55,18 +55,18 @@ def test_keys_keep_all_columns(spark):
     assert out.where(F.col("id") == "y").collect()[0]["k"] == 2
 
 
-def test_salted_lookup_equals_plain_join_with_a_hot_key(spark):
+def test_hot_key_lookup_equals_plain_join(spark):
     from ordermart.operators.joins import lookup, lookup_known
     facts = [(f"o{i}", "hot" if i % 3 else f"s{i % 7}", -1 if i % 11 == 0 else i % 5) for i in range(600)]
     big = spark.createDataFrame(facts, "order_id string, seller_id string, customer_key int")
     sellers = spark.createDataFrame([("hot", 1), ("s1", 2), ("s2", 3)], "seller_id string, seller_key int")
     plain = big.join(sellers, "seller_id", "left")
     for max_rows in (0, 10):
-        salted = lookup(big, sellers, "seller_id", "order_id", max_rows=max_rows, salt_buckets=8)
-        assert sorted(salted.select(*plain.columns).collect()) == sorted(plain.collect())
+        split = lookup(big, sellers, "seller_id", max_rows=max_rows)
+        assert sorted(split.select(*plain.columns).collect()) == sorted(plain.collect())
     custs = spark.createDataFrame([(k, f"st{k}") for k in range(5)], "customer_key int, state string")
     plain = big.join(custs, "customer_key", "left")
-    routed = lookup_known(big, custs, "customer_key", "order_id")
+    routed = lookup_known(big, custs, "customer_key")
     assert sorted(routed.select(*plain.columns).collect()) == sorted(plain.collect())
 
 
