@@ -285,3 +285,4 @@ approx_delivery_time_quantiles = _report(reports.approx_delivery_time_quantiles,
 approx_distinct_buyers_by_month = _report(reports.approx_distinct_buyers_by_month, True, False)
 delivery_estimate_accuracy = _report(reports.delivery_estimate_accuracy, False, False)
 freight_ratio_by_customer_state = _report(reports.freight_ratio_by_customer_state, True, False)
+order_status_by_month = _report(reports.order_status_by_month, False, False)

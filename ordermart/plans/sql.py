@@ -469,6 +469,14 @@ CONSTRAINT_UNIQUE = _unique_sql()
 CONSTRAINT_FOREIGN_KEY = _foreign_key_sql()
 CONSTRAINT_FITS = _fits_sql()
 
+ORDER_STATUS_BY_MONTH = WAREHOUSE + """, per AS (
+  SELECT d.year, d.month_number, f.order_status, count(*) AS orders
+  FROM fact_order_delivery f JOIN dim_date d ON d.date_key = f.purchase_date_key
+  GROUP BY d.year, d.month_number, f.order_status)
+SELECT year, month_number, order_status, orders,
+  orders / sum(orders) OVER (PARTITION BY year, month_number) AS share
+FROM per"""
+
 ORACLES: dict[str, str] = {
     "parse_item_money": PARSE_ITEM_MONEY,
     "parse_order_timestamps": PARSE_ORDER_TIMESTAMPS,
@@ -530,4 +538,5 @@ ORACLES: dict[str, str] = {
     "late_rate_by_route": LATE_RATE_BY_ROUTE,
     "delivery_estimate_accuracy": DELIVERY_ESTIMATE_ACCURACY,
     "freight_ratio_by_customer_state": FREIGHT_RATIO_BY_CUSTOMER_STATE,
+    "order_status_by_month": ORDER_STATUS_BY_MONTH,
 }

@@ -49,7 +49,7 @@ def _jobs(spark, staged, w):
         out[c.name] = (lambda n: lambda: quality.check_frame(n, ctx))(c.name)
     for name in ("monthly_delivery_performance", "late_rate_by_customer_state", "seller_delivery_scorecard",
                  "top_late_sellers", "weekday_purchase_profile", "repeat_buyers", "late_rate_by_route",
-                 "delivery_estimate_accuracy", "freight_ratio_by_customer_state"):
+                 "delivery_estimate_accuracy", "freight_ratio_by_customer_state", "order_status_by_month"):
         out[name] = (lambda f: lambda: f(w))(getattr(reports, name))
     return out
 
@@ -79,7 +79,7 @@ def test_matches_reference_sql(built, name):
 
 REPORT_JOBS = ("monthly_delivery_performance", "late_rate_by_customer_state", "seller_delivery_scorecard",
                "top_late_sellers", "weekday_purchase_profile", "repeat_buyers", "late_rate_by_route",
-               "delivery_estimate_accuracy", "freight_ratio_by_customer_state")
+               "delivery_estimate_accuracy", "freight_ratio_by_customer_state", "order_status_by_month")
 
 
 @pytest.mark.parametrize("name", REPORT_JOBS)
