@@ -46,28 +46,38 @@ def latest_rows(staged: DataFrame, id_col: str) -> DataFrame:
     return keep_last(staged.select(*cols), [id_col], ORD)
 
 
-def _build_entity(staged: DataFrame, geo_map: DataFrame, entity: str, extra: list[str],
-                  load_ts: dt.datetime, schema) -> DataFrame:
+def _located(staged: DataFrame, geo_map: DataFrame, entity: str, extra: list[str],
+             load_ts: dt.datetime) -> DataFrame:
+    """Latest row per id, located through the geo map, with the current-row
+    markers; everything of the dimension but the surrogate key."""
     id_col = f"{entity}_id"
     zip_col = f"{entity}_zip_code_prefix"
     latest = latest_rows(staged, id_col).select(
         id_col, *extra, zip_key(F.col(zip_col)).alias(zip_col))
     geo = geo_map.select(F.col("zip_code_prefix").alias(zip_col), "city", "state")
     located = join_small(latest, geo, zip_col, "left")
-    rows = located.select(
+    return located.select(
         id_col, *extra, zip_col,
         F.coalesce(F.col("city"), F.lit("Unknown")).alias(f"{entity}_city"),
         F.coalesce(F.col("state"), F.lit("NA")).alias(f"{entity}_state"),
-    )
-    keyed = assign_keys(rows, f"{entity}_key", [id_col])
-    return keyed.select(
-        F.col(f"{entity}_key"), id_col, *extra, zip_col, f"{entity}_city", f"{entity}_state",
         F.lit(None).cast("string").alias(f"{entity}_state_name"),
         F.lit(None).cast("string").alias(f"{entity}_region"),
         load_ts_literal(load_ts).alias("effective_start_date"),
         F.lit(None).cast("timestamp_ntz").alias("effective_end_date"),
         F.lit(True).alias("is_current"),
-    ).transform(lambda df: conform(df, schema))
+    )
+
+
+def _build_entity(staged: DataFrame, geo_map: DataFrame, entity: str, extra: list[str],
+                  load_ts: dt.datetime, schema) -> DataFrame:
+    rows = _located(staged, geo_map, entity, extra, load_ts)
+    return conform(assign_keys(rows, f"{entity}_key", [f"{entity}_id"]), schema)
+
+
+def located_customers(customers: DataFrame, geo_map: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """Customer dimension rows without their surrogate key (for merges that
+    keep keys of their own)."""
+    return _located(customers, geo_map, "customer", ["customer_unique_id"], load_ts)
 
 
 def build_dim_customer(customers: DataFrame, geo_map: DataFrame, load_ts: dt.datetime) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.operators.rows import assign_keys, keep_last, materialize
-from ordermart.plans.dimensions import build_dim_customer
+from ordermart.plans.dimensions import located_customers
 from ordermart.plans.fact import build_fact_order_delivery
 from ordermart.schemas import DIM_CUSTOMER, FACT, ORD
 from ordermart.sources import paths, store
@@ -127,8 +127,7 @@ def merge_dim_customer_batch(spark: SparkSession, root: str, customers_batch: Da
     rewritten.  Returns the merged dimension.
     """
     latest = keep_last(customers_batch.drop("_load_timestamp"), ["customer_id"], ORD)
-    located = build_dim_customer(latest, geo_map, load_ts).drop("customer_key") \
-        .join(latest.select("customer_id", ORD), "customer_id")
+    located = located_customers(latest, geo_map, load_ts).join(latest.select("customer_id", ORD), "customer_id")
     prev = store.read_parts(spark, root, "dim_customer", BUCKET, _STATE)
     if prev is None:
         start, keep = 0, None
