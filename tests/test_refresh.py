@@ -103,3 +103,17 @@ def test_stop_between_publishes(spark, tmp_path):
     assert after == {t: _sorted_rows(df) for t, df in published_warehouse(spark, str(tmp_path / "fresh")).items()}
     assert len(after["fact_order_delivery"]) == len(before["fact_order_delivery"]) + 1
     assert fresh.tables == resumed.tables
+
+
+def test_command_line_exit_status(spark, tmp_path):
+    from ordermart.__main__ import main
+    src = str(tmp_path / "src")
+    write_feeds(spark, src, **standard_feeds())
+    target = str(tmp_path / "target")
+    assert main(["refresh", "--source", src, "--target", target]) == 0
+    assert main(["checks", "--target", target]) == 0
+    bad = str(tmp_path / "bad")
+    feeds = standard_feeds()
+    feeds["order_items"] = feeds["order_items"] + [("o2", "2", "p", "s2", "x", "-50.00", "1.00", 9)]
+    write_feeds(spark, bad, **feeds)
+    assert main(["refresh", "--source", bad, "--target", str(tmp_path / "t2")]) == 1  # negative total price

@@ -95,3 +95,12 @@ def test_unknown_customer_and_out_of_calendar_dates(spark, tmp_path):
     r = rows[0]
     assert (r.customer_key, r.seller_key) == (-1, -1)
     assert r.delivered_customer_date_key is None and r.delivery_time_days == 1036
+
+
+def test_null_id_is_one_dimension_row_keyed_first(spark):
+    g = materialize(build_geo_map(feed_frame(spark, "raw_geolocation", [geo("01001", "x", "sp", 0)])))
+    c = feed_frame(spark, "raw_customers", [customer(None, "u1", "01001", ord_=0), customer(None, "u2", None, ord_=1),
+                                            customer("a", "u3", "01001", ord_=2)])
+    rows = {r.customer_id: (r.customer_key, r.customer_unique_id, r.customer_zip_code_prefix)
+            for r in build_dim_customer(c, g, DEFAULT_LOAD_TS).collect()}
+    assert rows == {None: (1, "u2", "None"), "a": (2, "u3", "01001")}
