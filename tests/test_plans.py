@@ -56,3 +56,18 @@ def test_rollup_aggregates_before_the_shuffle(built):
     staged, _ = built
     plan = _plan(item_rollup(staged.items))
     assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + plan.count("SortAggregate") >= 2
+
+
+def test_no_cartesian_or_nested_loop_joins(built):
+    from ordermart.operators.constraints import check_foreign_key, check_unique, violating_rows
+    from ordermart.plans.quality import CHECKS, CheckContext
+    staged, w = built
+    ctx = CheckContext(w, staged)
+    tables = dict(w.items())
+    frames = [c.frame(ctx) for c in CHECKS]
+    frames += [check_unique(tables), check_foreign_key(tables), violating_rows("fact_order_delivery", tables),
+               reports.top_late_sellers(w), reports.late_rate_by_customer_state(w),
+               reports.approx_delivery_time_quantiles(w), reports.order_status_by_month(w)]
+    for df in frames:
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
