@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.labelled import training_texts
 
-#: Bound of the labelled sample whose hashed features are fitted at the driver.
+#: Bound of the labelled sample, which is fitted in one task.
 TRAINING_ROWS = 12_000
 BITS = 20
 PASSES = 4
@@ -82,11 +83,20 @@ def _distinct_features(text: Column) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = TRAINING_ROWS) -> Weights:
     """Fit on at most ``max_rows`` of the ``labels`` (doc_id and ``label``, 0 or
-    1) of ``docs``.  Only the sample's hashed features reach the driver."""
-    rows = training_texts(docs, labels, label, max_rows).select(
-        F.xxhash64("text").alias("order"), _distinct_features(F.col("text")).alias("x"), "label").toPandas()
-    rows = rows.sort_values(["order", "label"])
-    return fit(rows.x.tolist(), rows.label.to_numpy(dtype=float))
+    1) of ``docs``.  Features are hashed in parallel, one task then fits them,
+    and only the weights reach the driver."""
+    def fit_sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"order": [], "x": [], "label": []}), *batches])
+        rows = rows.sort_values(["order", "label"])
+        w = fit(rows.x.tolist(), rows.label.to_numpy(dtype=float))
+        yield pd.DataFrame({"index": np.append(w.index, -1), "weight": np.append(w.weight, w.intercept)})
+
+    sample = training_texts(docs, labels, label, max_rows).select(
+        F.xxhash64("text").alias("order"), _distinct_features(F.col("text")).alias("x"), "label")
+    fitted = sample.repartition(1).mapInPandas(fit_sample, "index int, weight double").toPandas()
+    own = fitted[fitted["index"] >= 0]
+    return Weights(own["index"].to_numpy(np.int32), own.weight.to_numpy(np.float32),
+                   float(fitted.weight[fitted["index"] < 0].sum()))
 
 
 def toxicity_score(text: Column, weights: Weights) -> Column:
