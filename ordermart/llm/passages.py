@@ -100,10 +100,12 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
                   .select(F.col("doc_id").cast("bigint"), version.alias("version"), "text")
                   .mapInArrow(_runs, "doc_id bigint, version bigint, first int, last int, again boolean, "
                                      "h1 bigint, h2 bigint"), "runs")
-    # Rows of one document are the same place, however often they occur.
-    repeated = (found.groupBy("h1", "h2")
-                .agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("final"), F.max("again").alias("twice"))
-                .where("origin < final or twice").select("h1", "h2", "origin"))
+    # Rows of one document are the same place, however often they occur.  Both
+    # sides of the join below are tables, so that Spark can split a frequent run.
+    repeated = saved(
+        found.groupBy("h1", "h2")
+        .agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("final"), F.max("again").alias("twice"))
+        .where("origin < final or twice").select("h1", "h2", "origin"), "repeated")
     cuts = (found.join(repeated, ["h1", "h2"]).where("doc_id <> origin or again")
             .groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "last")).alias("_cuts"))
             .select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), "_cuts"))
