@@ -27,7 +27,7 @@ def _parts(found: Column) -> Column:
     """What is replaced on its own in a match, as kind:text.  A person's given
     name and surname are apart, so that a later mention by surname agrees."""
     words = F.split(found, " ")
-    given = F.when(F.get(words, F.lit(0)).rlike(f"^(?:{MALE})"), F.lit("him:")).otherwise(F.lit("her:"))
+    given = F.when(F.get(words, F.lit(0)).rlike(rf"^(?:{MALE})\b"), F.lit("him:")).otherwise(F.lit("her:"))
     person = F.when(F.size(words) == 3, F.array(F.concat(F.lit("title:"), words[0]), F.concat(given, words[1]),
                                                 F.concat(F.lit("surname:"), words[2]))) \
         .otherwise(F.array(F.concat(F.lit("title:"), words[0]), F.concat(F.lit("surname:"), F.get(words, F.lit(1)))))

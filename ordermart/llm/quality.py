@@ -14,6 +14,7 @@ from ordermart.llm.labelled import training_texts
 
 #: Bound of the labelled sample whose statistics are fitted at the driver.
 TRAINING_ROWS = 20_000
+STATISTICS = 20
 BINS, TREES, DEPTH, RATE, SMOOTHING = 64, 80, 4, 0.15, 1.0
 
 
@@ -23,7 +24,7 @@ def statistics(text: str | None) -> list[float]:
     text = text or ""
     words = text.split()
     if not words:
-        return [0.0] * 20
+        return [0.0] * STATISTICS
     lines = [line for line in text.split("\n") if line.strip()]
     counts, pairs = Counter(words), Counter(zip(words, words[1:]))
     raw = np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=256)
@@ -116,12 +117,12 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows:
     1) of ``docs``.  Only the sample's statistics reach the driver."""
     rows = training_texts(docs, labels, label, max_rows).select(_statistics(F.col("text")).alias("x"), "label").toPandas()
     rows = rows.sort_values("x", key=lambda s: s.map(tuple))  # sums don't depend on the order of tasks
-    return fit(np.array(rows.x.tolist(), dtype=float).reshape(len(rows), -1), rows.label.to_numpy(dtype=float))
+    return fit(np.array(rows.x.tolist(), dtype=float).reshape(-1, STATISTICS), rows.label.to_numpy(dtype=float))
 
 
 def quality_score(text: Column, trees: Trees) -> Column:
     """Probability (0 to 1) that a text is good; NULL scores as an empty text."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(trees.predict(np.array([statistics(t) for t in texts], dtype=float).reshape(len(texts), -1)))
+        return pd.Series(trees.predict(np.array([statistics(t) for t in texts]).reshape(-1, STATISTICS)))
     return score(text)

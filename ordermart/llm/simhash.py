@@ -93,7 +93,7 @@ def near_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     met_low = F.bit_count(differ.bitwiseAND(F.lit(HALF))) <= low_bits
     return (homes.join(visits, "anchor")
             .where((F.col("fa") < F.col("fb")) & (F.bit_count(differ) <= max_distance)
-                   & ((F.col("anchor") >= 0) | ~met_low))
+                   & ((F.col("anchor") >= 0) == met_low))
             .select("a", "b"))
 
 
