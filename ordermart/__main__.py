@@ -19,7 +19,7 @@ from ordermart.plans.quality import CheckContext, run_quality_checks
 from ordermart.plans.refresh import published_warehouse, refresh_warehouse
 from ordermart.plans.staging import PublishedStaging
 from ordermart.sources import paths
-from ordermart.sources.feeds import DEFAULT_LOAD_TS
+from ordermart.plans.calendar import CALENDAR_END, CALENDAR_START
 
 
 def _report(spark: SparkSession, results) -> int:
@@ -35,8 +35,10 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("refresh", help="stage, build, constrain, publish and check")
     r.add_argument("--source", required=True, help="folder with the raw_*.parquet feeds")
     r.add_argument("--target", required=True, help="warehouse root (staging/ and dwh/ below it)")
-    r.add_argument("--load-ts", default=DEFAULT_LOAD_TS.isoformat(sep=" "),
-                   help="load time stamped on every row, yyyy-mm-dd HH:MM:SS")
+    r.add_argument("--load-ts", default=None,
+                   help="load time stamped on every row, yyyy-mm-dd HH:MM:SS; now, if not given")
+    r.add_argument("--calendar-start", type=dt.date.fromisoformat, default=CALENDAR_START, help="yyyy-mm-dd")
+    r.add_argument("--calendar-end", type=dt.date.fromisoformat, default=CALENDAR_END, help="yyyy-mm-dd")
     r.add_argument("--allow-unknown", action="store_true", help="let the -1 unknown key pass the foreign keys")
     r.add_argument("--run-id", default=None, help="rerun a stopped refresh under the same id to resume it")
     c = sub.add_parser("checks", help="run the checks on the published warehouse")
@@ -45,9 +47,14 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"ordermart-{args.command}").getOrCreate()
     if args.command == "refresh":
-        result = refresh_warehouse(spark, args.source, args.target, dt.datetime.fromisoformat(args.load_ts),
-                                   allow_unknown=args.allow_unknown, run_id=args.run_id)
+        load_ts = dt.datetime.fromisoformat(args.load_ts) if args.load_ts else dt.datetime.now()
+        result = refresh_warehouse(spark, args.source, args.target, load_ts, allow_unknown=args.allow_unknown,
+                                   run_id=args.run_id, start=args.calendar_start, end=args.calendar_end)
         result.tables_frame(spark).show(truncate=False)
+        if result.warehouse is None:
+            for table, status, _, message in result.staging:
+                print(f"{table}: {status} {message}")
+            return 1
         return _report(spark, result.checks)
     warehouse = published_warehouse(spark, args.target)
     staged = PublishedStaging(spark, paths.join(args.target, "staging"))

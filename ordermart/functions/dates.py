@@ -39,8 +39,10 @@ def days_between(end: Column, start: Column) -> Column:
 
 
 def hours_between(end: Column, start: Column) -> Column:
-    """Elapsed hours as a double, from whole seconds."""
-    return F.timestamp_diff("SECOND", start, end) / F.lit(3600.0)
+    """Elapsed wall-clock hours as a double, from whole seconds; a time zone's
+    clock changes don't count."""
+    elapsed = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    return elapsed.cast("interval second").cast("bigint") / F.lit(3600.0)
 
 
 def round_hours(h: Column) -> Column:

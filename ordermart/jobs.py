@@ -197,22 +197,25 @@ def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize(run_quality_checks(spark, source_dir))
 
 
-def _single_check_context(spark: SparkSession, source_dir: str) -> quality.CheckContext:
-    """Tables for one check: calendar and dimensions materialized, the fact a
-    lazy plan (no check reads its surrogate key), so a single check reads
-    only what it needs."""
-    s = _staged(spark, source_dir)
-    cal = materialize(calendar.build_dim_date(spark))
-    geo = materialize(dimensions.build_geo_map(s.geolocation))
-    cust, sell = run_all([lambda: dimensions.build_dim_customer(s.customers, geo, DEFAULT_LOAD_TS),
-                          lambda: dimensions.build_dim_seller(s.sellers, geo, DEFAULT_LOAD_TS)])
-    rows = fact.fact_rows(s.orders, s.items, cal, DEFAULT_LOAD_TS, cust, sell)
-    return quality.CheckContext(Warehouse(cal, cust, sell, rows), s)
-
-
-def _check_job(name: str):
+def _partial_warehouse(s: Staged, customers: bool, sellers: bool) -> Warehouse:
+    """Calendar, the dimensions asked for, and the fact's rows with the keys of
+    those dimensions.  The fact has no surrogate key of its own and stays a
+    lazy plan, so Catalyst prunes whatever the caller does not read."""
+    cal = materialize(calendar.build_dim_date(s.spark))
+    cust = sell = None
+    if customers or sellers:
+        geo = materialize(dimensions.build_geo_map(s.geolocation))
+        cust, sell = run_all([
+            lambda: dimensions.build_dim_customer(s.customers, geo, DEFAULT_LOAD_TS) if customers else None,
+            lambda: dimensions.build_dim_seller(s.sellers, geo, DEFAULT_LOAD_TS) if sellers else None])
+    return Warehouse(cal, cust, sell, fact.fact_rows(s.orders, s.items, cal, DEFAULT_LOAD_TS, cust, sell))
+
+
+def _check_job(name: str, customers: bool = False, sellers: bool = False):
+    """A single check over the tables that it reads."""
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return quality.check_frame(name, _single_check_context(spark, source_dir))
+        s = _staged(spark, source_dir)
+        return quality.check_frame(name, quality.CheckContext(_partial_warehouse(s, customers, sellers), s))
     job.__name__ = name
     job.__doc__ = f"The '{name}' check over a warehouse built from ``source_dir``: " \
                   f"{quality.CHECKS_BY_NAME[name].description}."
@@ -220,20 +223,20 @@ def _check_job(name: str):
 
 
 count_fact_vs_staging_orders = _check_job("count_fact_vs_staging_orders")
-count_dim_customer_vs_staging = _check_job("count_dim_customer_vs_staging")
-count_dim_seller_vs_staging = _check_job("count_dim_seller_vs_staging")
+count_dim_customer_vs_staging = _check_job("count_dim_customer_vs_staging", customers=True)
+count_dim_seller_vs_staging = _check_job("count_dim_seller_vs_staging", sellers=True)
 agg_fact_vs_staging_items = _check_job("agg_fact_vs_staging_items")
 key_null_purchase_date = _check_job("key_null_purchase_date")
 key_null_estimated_date = _check_job("key_null_estimated_date")
-key_null_customer = _check_job("key_null_customer")
-key_unknown_customer = _check_job("key_unknown_customer")
-key_null_seller = _check_job("key_null_seller")
-key_unknown_seller = _check_job("key_unknown_seller")
-key_orphan_customer = _check_job("key_orphan_customer")
-key_orphan_seller = _check_job("key_orphan_seller")
+key_null_customer = _check_job("key_null_customer", customers=True)
+key_unknown_customer = _check_job("key_unknown_customer", customers=True)
+key_null_seller = _check_job("key_null_seller", sellers=True)
+key_unknown_seller = _check_job("key_unknown_seller", sellers=True)
+key_orphan_customer = _check_job("key_orphan_customer", customers=True)
+key_orphan_seller = _check_job("key_orphan_seller", sellers=True)
 key_orphan_approved_date = _check_job("key_orphan_approved_date")
-duplicate_current_customers = _check_job("duplicate_current_customers")
-duplicate_current_sellers = _check_job("duplicate_current_sellers")
+duplicate_current_customers = _check_job("duplicate_current_customers", customers=True)
+duplicate_current_sellers = _check_job("duplicate_current_sellers", sellers=True)
 duplicate_fact_orders = _check_job("duplicate_fact_orders")
 rule_negative_delivery_time = _check_job("rule_negative_delivery_time")
 rule_negative_processing_hours = _check_job("rule_negative_processing_hours")
@@ -252,23 +255,9 @@ null_total_freight = _check_job("null_total_freight")
 # Reports
 
 def _report(fn, customers: bool = True, sellers: bool = True):
-    """A report over a warehouse built for it: calendar, the dimensions it
-    reads, and the fact's rows with the keys of those dimensions.  The fact's
-    own surrogate key is not needed by any report, so the fact stays a lazy
-    plan and Catalyst prunes whatever the report does not read."""
+    """A report over a warehouse with the dimensions that it reads."""
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        s = _staged(spark, source_dir)
-        cal = materialize(calendar.build_dim_date(spark))
-        cust = sell = None
-        if customers or sellers:
-            geo = materialize(dimensions.build_geo_map(s.geolocation))
-            built = run_all([lambda: dimensions.build_dim_customer(s.customers, geo, DEFAULT_LOAD_TS)
-                             if customers else None,
-                             lambda: dimensions.build_dim_seller(s.sellers, geo, DEFAULT_LOAD_TS)
-                             if sellers else None])
-            cust, sell = built
-        rows = fact.fact_rows(s.orders, s.items, cal, DEFAULT_LOAD_TS, cust, sell)
-        return fn(Warehouse(cal, cust, sell, rows))
+        return fn(_partial_warehouse(_staged(spark, source_dir), customers, sellers))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job

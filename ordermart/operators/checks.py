@@ -177,10 +177,10 @@ def _evaluate_one(check: Check, ctx) -> CheckResult:
             res = _compare_result(check, ctx)
         else:
             res = CheckResult(check.name, check.kind, "ERROR", None,
-                              f"Unknown check type: {check.kind}", 0.0)
+                              f"no such kind of check: {check.kind}", 0.0)
     except Exception as e:  # a broken check must not stop the others
         res = CheckResult(check.name, check.kind, "ERROR", None,
-                          f"Error executing check: {type(e).__name__}: {str(e)[:500]}", 0.0)
+                          f"{type(e).__name__}: {str(e)[:500]}", 0.0)
     res.duration_seconds = time.perf_counter() - start
     return res
 
@@ -188,17 +188,17 @@ def _evaluate_one(check: Check, ctx) -> CheckResult:
 def _count_result(check: Check, found: int, ctx) -> CheckResult:
     status = count_status(check.kind, found)
     if status == "PASS" and check.kind == EXPECT_EMPTY_DATAFRAME:
-        msg = "No records found, as expected."
+        msg = "no rows"
         sample = []
     elif status == "PASS":
-        msg = "Count is zero as expected."
+        msg = "none"
         sample: list[dict] = []
     elif status == "INFO":
-        msg = f"Reported count: {found}"
+        msg = f"{found} rows"
         sample = []
     else:
         sample = _sample(check, ctx)
-        msg = f"Found {found} records, expected zero. First rows: {_fmt_rows(sample)}"
+        msg = f"{found} rows break the rule, among them {_fmt_rows(sample)}"
     return CheckResult(check.name, check.kind, status, found, msg, 0.0, sample)
 
 
@@ -208,12 +208,12 @@ def _rows_result(check: Check, ctx) -> CheckResult:
     if check.kind == REPORT_DATAFRAME:
         sample = [r.asDict() for r in rows.limit(SAMPLE_ROWS).collect()]
         return CheckResult(check.name, check.kind, "INFO", found,
-                           f"Reporting {found} records found. First rows: {_fmt_rows(sample)}", 0.0, sample)
+                           f"{found} rows, among them {_fmt_rows(sample)}", 0.0, sample)
     if found == 0:
-        return CheckResult(check.name, check.kind, "PASS", 0, "No records found, as expected.", 0.0)
+        return CheckResult(check.name, check.kind, "PASS", 0, "no rows", 0.0)
     sample = [r.asDict() for r in rows.orderBy(*rows.columns).limit(SAMPLE_ROWS).collect()]
     return CheckResult(check.name, check.kind, "FAIL", found,
-                       f"Found {found} unexpected records. First rows: {_fmt_rows(sample)}", 0.0, sample)
+                       f"{found} rows should not exist, among them {_fmt_rows(sample)}", 0.0, sample)
 
 
 def _compare_result(check: Check, ctx) -> CheckResult:
@@ -221,15 +221,15 @@ def _compare_result(check: Check, ctx) -> CheckResult:
     if check.kind == COMPARE_COUNT:
         r = rows[0]
         if r["status"] == "PASS":
-            msg = f"Counts match: {r['dwh_count']}"
+            msg = f"{r['dwh_count']} on both sides"
         else:
-            msg = f"Count mismatch: DWH={r['dwh_count']}, Staging={r['staging_count']}"
+            msg = f"{r['dwh_count']} in the warehouse but {r['staging_count']} staged"
         return CheckResult(check.name, check.kind, r["status"], None, msg, 0.0, rows)
     bad = [r for r in rows if r["status"] != "PASS"]
     if not bad:
-        return CheckResult(check.name, check.kind, "PASS", None, "Aggregates match within tolerance.", 0.0, rows)
-    msg = "Aggregate mismatch: " + "; ".join(
-        f"{r['metric']} (DWH: {r['dwh_value']}, Staging: {r['staging_value']})" for r in bad)
+        return CheckResult(check.name, check.kind, "PASS", None, "all totals agree", 0.0, rows)
+    msg = "; ".join(
+        f"{r['metric']} is {r['dwh_value']} in the warehouse but {r['staging_value']} staged" for r in bad)
     return CheckResult(check.name, check.kind, "FAIL", None, msg, 0.0, rows)
 
 

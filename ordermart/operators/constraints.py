@@ -94,8 +94,10 @@ def check_foreign_key(tables: dict[str, DataFrame], allow_unknown: bool = False)
     fact = tables["fact_order_delivery"]
     frames = []
     for column, ref, key in FOREIGN_KEYS:
-        v = fk_violations(fact.select(column), tables, column, ref, key, allow_unknown)
-        frames.append(v.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+        # Counted per key first, so a key that many rows share is one row of the join.
+        counted = fact.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        v = fk_violations(counted, tables, column, ref, key, allow_unknown)
+        frames.append(v.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
             F.lit(column).alias("column_name"), F.lit(ref).alias("ref_table"), "violations"))
     return reduce(DataFrame.unionByName, frames)
 

@@ -157,7 +157,3 @@ def merge_dim_customer_batch(spark: SparkSession, root: str, customers_batch: Da
                 .distinct().collect()}
     store.replace_parts(_bucket(materialize(out), buckets), root, "dim_customer", BUCKET, replaced)
     return read_merged_customers(spark, root)
-
-
-def new_merge_root(spark: SparkSession, name: str) -> str:
-    return paths.fresh_dir(spark, name)

@@ -51,7 +51,7 @@ class RefreshResult:
     tables: list[tuple]             # (table_name, row_count, violations, published)
     staging_fits_violations: int
     checks: list[CheckResult]
-    warehouse: Warehouse            # the run's new tables, published or not
+    warehouse: Warehouse | None     # the run's new tables, published or not; None if a feed failed
 
     @property
     def published(self) -> bool:
@@ -59,6 +59,8 @@ class RefreshResult:
 
     @property
     def overall_status(self) -> str:
+        if any(status == "failed" for _, status, _, _ in self.staging):
+            return "ERROR"
         return overall_status(self.checks)
 
     def tables_frame(self, spark: SparkSession) -> DataFrame:
@@ -80,7 +82,8 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
     """Stage the feeds, rebuild calendar, dimensions and fact, enforce the
     load-time constraints, publish all four tables only if every constraint
     holds, and run the 28 checks on the new tables (alongside the constraint
-    evaluation, since both only read them).
+    evaluation, since both only read them).  When a feed fails to load, nothing
+    is built, checked or published.
 
     ``on_step`` is called after each completed step with its name, for
     progress reporting.
@@ -91,7 +94,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
 
     def stage(feed: str, table: str) -> tuple:
         done = store.published_version(spark, staging_root, table)
-        if done is not None and done.startswith(run_id):
+        if done is not None and store.version_prefix(done) == run_id:
             return table, "loaded", store.read_version(spark, staging_root, table, done).count(), "reused"
         return stage_feed(spark, source_dir, feed, staging_root, load_ts, run_id)
 
@@ -99,6 +102,9 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
     staging_status = run_all([lambda f=f, t=t: stage(f, t) for f, t in FEEDS.items()])
     for table in FEEDS.values():
         on_step(f"staged:{table}")
+    if any(status == "failed" for _, status, _, _ in staging_status):
+        # The staging tables still hold the feeds of an earlier run.
+        return RefreshResult(run_id, staging_status, [(t, None, None, False) for t in TABLES], 0, [], None)
     staged = PublishedStaging(spark, staging_root)
 
     # A resumed run reuses every table version it had completely written and
@@ -109,7 +115,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
         built = build_warehouse(staged, load_ts, start, end)
         todo = [t for t in TABLES if t not in versions]
         written = run_all([lambda t=t: store.write_version(built.table(t), dwh_root, t,
-                                                           f"{run_id}-{uuid.uuid4().hex[:8]}") for t in todo])
+                                                           store.new_version_id(run_id)) for t in todo])
         versions.update(zip(todo, written))
     for table in TABLES:
         on_step(f"written:{table}")

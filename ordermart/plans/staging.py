@@ -24,14 +24,15 @@ def stage_feed(spark: SparkSession, source_dir: str, feed: str, staging_root: st
     """Load one feed into its staging table.
 
     Returns (table, status, rows written, message).  A missing source is
-    'skipped'; an unknown column or an over-long value is 'failed'.  In both
+    'skipped'; an unreadable one, an unknown column or an over-long value is
+    'failed'.  In both
     cases the table keeps its previously published content.
     """
     table = FEEDS[feed]
-    df = read_feed(spark, source_dir, feed)
-    if df is None:
-        return table, "skipped", None, "source absent"
     try:
+        df = read_feed(spark, source_dir, feed)
+        if df is None:
+            return table, "skipped", None, "source absent"
         rows = enforce_lengths(stage_rows(df, table, load_ts), table)
         version = store.write_version(rows, staging_root, table, store.new_version_id(version_prefix))
         count = store.read_version(spark, staging_root, table, version).count()

@@ -39,10 +39,15 @@ def is_complete(spark: SparkSession, root: str, table: str, version: str) -> boo
     return paths.exists(spark, paths.join(version_path(root, table, version), "_SUCCESS"))
 
 
+def version_prefix(version: str) -> str:
+    """The prefix that ``new_version_id`` was given, such as a run's id."""
+    return version.rpartition("-")[0]
+
+
 def completed_versions(spark: SparkSession, root: str, table: str, prefix: str) -> list[str]:
-    """Fully written versions whose id starts with ``prefix``."""
+    """Fully written versions made with exactly ``prefix``."""
     names = paths.list_names(spark, paths.join(root, table, VERSIONS))
-    return [n for n in names if n.startswith(prefix) and is_complete(spark, root, table, n)]
+    return [n for n in names if version_prefix(n) == prefix and is_complete(spark, root, table, n)]
 
 
 def published_version(spark: SparkSession, root: str, table: str) -> str | None:

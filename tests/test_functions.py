@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ordermart.functions import (
+    hours_between,
     normalize_city,
     normalize_state,
     null_if_token,
@@ -16,13 +17,10 @@ from ordermart.functions.text import NULL_TOKENS
 from ordermart.plans.fact import delivery_measures
 
 
-def test_city_and_state_normalised_accents_kept(spark):
-    df = spark.createDataFrame([(" São Paulo ", " SP"), ("rio de janeiro", "rj"), (" SAO PAULO", "sp"),
-                                ("Belo Horizonte", "MG "), ("\tSão Paulo ", " sp\t"), (None, None)],
-                               "city string, state string")
+def test_city_and_state_keep_accents(spark):
+    df = spark.createDataFrame([("\tFLORIANÓPOLIS ", " sc"), ("Maceió", "aL\n"), (None, None)], "city string, state string")
     got = [tuple(r) for r in df.select(normalize_city(F.col("city")), normalize_state(F.col("state"))).collect()]
-    assert got == [("são paulo", "SP"), ("rio de janeiro", "RJ"), ("sao paulo", "SP"),
-                   ("belo horizonte", "MG"), ("são paulo", "SP"), (None, None)]
+    assert got == [("florianópolis", "SC"), ("maceió", "AL"), (None, None)]
 
 
 def test_normalising_twice_changes_nothing(spark):
@@ -69,11 +67,10 @@ def test_hours_round_half_to_even_on_scaled_double(spark):
 
 MILESTONES = [
     # order, purchased, approved, carrier, delivered, estimated (January 2018)
-    ("order1", "01 10:00:00", "01 11:00:00", "02 14:00:00", "04 16:00:00", "06 23:59:59"),
-    ("order2", "05 12:00:00", "05 13:00:00", "04 15:00:00", "08 18:00:00", "09 23:59:59"),
-    ("order3", "10 08:00:00", "12 09:00:00", "11 10:00:00", "10 11:00:00", "15 23:59:59"),
-    ("order4", "15 15:00:00", None, "16 16:00:00", "18 19:00:00", "20 23:59:59"),
-    ("order5", "20 11:00:00", "19 10:00:00", "22 12:00:00", None, "25 23:59:59"),
+    ("plain", "03 08:30:00", "03 09:00:00", "05 21:00:00", "11 06:15:00", "09 00:00:00"),
+    ("carrier_first", "07 22:10:00", "09 04:10:00", "08 12:00:00", "12 12:30:00", "30 00:00:00"),
+    ("not_approved", "14 00:00:00", None, "14 18:00:00", "14 20:24:00", "14 00:00:00"),
+    ("on_its_way", "21 13:00:00", "21 13:00:36", "28 13:00:36", None, "22 00:00:00"),
 ]
 
 
@@ -87,17 +84,29 @@ def _orders(spark, rows):
                                  "order_estimated_delivery_date string, _ord long")
 
 
-def test_measures_of_the_milestone_fixture(spark):
+def test_measures_follow_the_milestones(spark):
     got = {r["order_id"]: r for r in delivery_measures(_orders(spark, MILESTONES)).collect()}
-    # Before cleaning: delivery 3,3,-2,NULL,NULL; difference -2,-1,-5,-2,NULL.  Negatives are stored as NULL.
-    assert [got[f"order{i}"]["delivery_time_days"] for i in range(1, 6)] == [3, 3, None, None, None]
-    assert [got[f"order{i}"]["estimated_delivery_time_days"] for i in range(1, 6)] == [5, 4, 3, None, 6]
-    assert [got[f"order{i}"]["delivery_time_difference_days"] for i in range(1, 6)] == [None] * 5
-    assert [got[f"order{i}"]["is_late_delivery_flag"] for i in range(1, 6)] == [False] * 5
-    d = Decimal
-    assert [got[f"order{i}"]["time_to_approve_hours"] for i in range(1, 6)] == [d("1.00"), d("1.00"), d("49.00"), None, None]
-    assert [got[f"order{i}"]["seller_processing_hours"] for i in range(1, 6)] == [d("27.00"), None, None, None, d("74.00")]
-    assert [got[f"order{i}"]["carrier_shipping_hours"] for i in range(1, 6)] == [d("50.00"), d("99.00"), None, d("51.00"), None]
+    want = {  # days from approval to delivery and to the estimate, and their difference; late; approval, processing and shipping hours
+        "plain": (8, 6, 2, True, "0.50", "60.00", "129.25"),
+        "carrier_first": (3, 21, None, False, "30.00", None, "96.50"),
+        "not_approved": (None, None, 0, False, None, None, "2.40"),
+        "on_its_way": (None, 1, None, False, "0.01", "168.00", None),
+    }
+    columns = ("delivery_time_days", "estimated_delivery_time_days", "delivery_time_difference_days",
+               "is_late_delivery_flag", "time_to_approve_hours", "seller_processing_hours", "carrier_shipping_hours")
+    assert {k: tuple(str(r[c]) if isinstance(r[c], Decimal) else r[c] for c in columns) for k, r in got.items()} == want
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    # Clocks went forward in Sao Paulo at the start of 2017-10-15.
+    rows = spark.sql("select timestamp_ntz '2017-10-15 00:30:00' e, timestamp_ntz '2017-10-14 23:30:00' s")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for z in ("UTC", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", z)
+            assert rows.select(hours_between(F.col("e"), F.col("s"))).first()[0] == 1.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_lateness_by_calendar_date(spark):

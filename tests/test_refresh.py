@@ -1,6 +1,10 @@
 """The full refresh: publish on success, refuse and keep the old tables otherwise."""
 
+import os
+
 from ordermart.plans.refresh import published_warehouse, refresh_warehouse
+from ordermart.schemas import FEEDS
+from ordermart.sources import store
 from tests.feeds import order, standard_feeds, write_feeds
 
 
@@ -117,3 +121,29 @@ def test_command_line_exit_status(spark, tmp_path):
     feeds["order_items"] = feeds["order_items"] + [("o2", "2", "p", "s2", "x", "-50.00", "1.00", 9)]
     write_feeds(spark, bad, **feeds)
     assert main(["refresh", "--source", bad, "--target", str(tmp_path / "t2")]) == 1  # negative total price
+
+
+def test_a_run_takes_over_only_its_own_tables(spark, scratch_dir):
+    assert [store.version_prefix(store.new_version_id(r)) for r in ("day-1", "day-10", "day")] == ["day-1", "day-10", "day"]
+    for run in ("day-1", "day-10"):
+        store.write_version(spark.range(3), scratch_dir, "t", store.new_version_id(run))
+    assert len(store.completed_versions(spark, scratch_dir, "t", "day-1")) == 1
+    assert store.completed_versions(spark, scratch_dir, "t", "day") == []
+
+
+def test_nothing_is_published_after_a_failed_feed(spark, data_dir, scratch_dir):
+    src, target = f"{scratch_dir}/feeds", f"{scratch_dir}/target"
+    for feed in FEEDS:
+        spark.read.parquet(f"{data_dir}/sf0.001/{feed}.parquet").write.parquet(f"{src}/{feed}.parquet")
+    # An unreadable extract, made up for the test.
+    broken = f"{scratch_dir}/broken"
+    os.makedirs(f"{broken}/raw_sellers.parquet")
+    with open(f"{broken}/raw_sellers.parquet/part-0.parquet", "w") as f:
+        f.write("not a table")
+    for feed in set(FEEDS) - {"raw_sellers"}:
+        os.symlink(f"{src}/{feed}.parquet", f"{broken}/{feed}.parquet")
+    result = refresh_warehouse(spark, broken, target, allow_unknown=True)
+    assert {t: s for t, s, _, _ in result.staging}["stg_sellers"] == "failed"
+    assert [s for _, s, _, _ in result.staging].count("loaded") == 4
+    assert not result.published and result.overall_status == "ERROR"
+    assert result.tables_frame(spark).where("published").count() == 0
