@@ -116,6 +116,12 @@ def read_merged_customers(spark: SparkSession, root: str) -> DataFrame | None:
     return None if state is None else state.select(*DIM_CUSTOMER.fieldNames())
 
 
+def _on_id(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Join on customer_id, where NULL is an id like any other."""
+    others = others.withColumnRenamed("customer_id", "_id")
+    return rows.join(others, F.col("customer_id").eqNullSafe(F.col("_id")), how).drop("_id")
+
+
 def merge_dim_customer_batch(spark: SparkSession, root: str, customers_batch: DataFrame,
                              geo_map: DataFrame, load_ts: dt.datetime,
                              buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
@@ -127,7 +133,7 @@ def merge_dim_customer_batch(spark: SparkSession, root: str, customers_batch: Da
     rewritten.  Returns the merged dimension.
     """
     latest = keep_last(customers_batch.drop("_load_timestamp"), ["customer_id"], ORD)
-    located = located_customers(latest, geo_map, load_ts).join(latest.select("customer_id", ORD), "customer_id")
+    located = _on_id(located_customers(latest, geo_map, load_ts), latest.select("customer_id", ORD), "inner")
     prev = store.read_parts(spark, root, "dim_customer", BUCKET, _STATE)
     if prev is None:
         start, keep = 0, None
@@ -135,18 +141,18 @@ def merge_dim_customer_batch(spark: SparkSession, root: str, customers_batch: Da
     else:
         start = int(prev.agg(F.coalesce(F.max("customer_key"), F.lit(0))).first()[0])
         ids = located.select("customer_id")
-        old = prev.join(ids, "customer_id", "left_semi").select(
+        old = _on_id(prev, ids, "left_semi").select(
             "customer_id", "customer_key", F.col(ORD).alias("_old_ord"),
             F.col("effective_start_date").alias("_old_start"))
-        merged = located.join(old, "customer_id", "left")
+        merged = _on_id(located, old, "left")
         # A batch row older than the stored version loses.
         merged = merged.where(F.col("_old_ord").isNull() | (F.col(ORD) > F.col("_old_ord")))
         merged = merged.withColumn("effective_start_date",
                                    F.coalesce(F.col("_old_start"), F.col("effective_start_date")))
         merged = merged.drop("_old_ord", "_old_start")
         touched = _bucket(ids, buckets).select(BUCKET).distinct()
-        keep = _bucket(prev, buckets).join(F.broadcast(touched), BUCKET, "left_semi") \
-            .join(merged.select("customer_id"), "customer_id", "left_anti")
+        keep = _on_id(_bucket(prev, buckets).join(F.broadcast(touched), BUCKET, "left_semi"),
+                      merged.select("customer_id"), "left_anti")
     fresh = _offset_keys(merged.where(F.col("customer_key").isNull()).drop("customer_key"),
                          "customer_key", ["customer_id"], start, "int")
     cols = _STATE.fieldNames()

@@ -60,3 +60,13 @@ def test_customer_merge_keeps_keys_and_takes_latest(spark, tmp_path):
     assert out["c1"].customer_zip_code_prefix == "01001" and out["c1"].customer_city == "são paulo"
     assert out["c2"].customer_zip_code_prefix == "01001"  # the older record lost
     assert all(r.is_current and r.effective_end_date is None for r in out.values())
+
+
+def test_customer_merge_keeps_the_null_id(spark, tmp_path):
+    geo = materialize(build_geo_map(_staged(spark, "raw_geolocation", standard_feeds()["geolocation"])))
+    batches = [[customer(None, "u0", "01001", ord_=1), customer("c1", "u1", "01001", ord_=2)],
+               [customer(None, "u0", "02002", ord_=3)]]
+    for batch in batches:
+        out = merge_dim_customer_batch(spark, str(tmp_path), _staged(spark, "raw_customers", batch), geo, DEFAULT_LOAD_TS)
+    assert sorted((r.customer_key, r.customer_id, r.customer_zip_code_prefix) for r in out.collect()) == \
+        [(1, None, "02002"), (2, "c1", "01001")]
