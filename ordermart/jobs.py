@@ -21,10 +21,10 @@ from ordermart.operators import constraints as C
 from ordermart.operators.checks import summarize
 from ordermart.operators.concurrent import run_all
 from ordermart.operators.rows import materialize, sample_rows
-from ordermart.plans import calendar, dimensions, fact, quality, refresh, reports, staging
+from ordermart.plans import calendar, dimensions, fact, logistics, quality, refresh, reports, staging
 from ordermart.plans.warehouse import Warehouse, build_warehouse
 from ordermart.sources import catalog, paths
-from ordermart.sources.feeds import DEFAULT_LOAD_TS, Staged
+from ordermart.sources.feeds import DEFAULT_LOAD_TS, Staged, reference_feed
 
 
 def _staged(spark: SparkSession, source_dir: str) -> Staged:
@@ -275,3 +275,24 @@ approx_distinct_buyers_by_month = _report(reports.approx_distinct_buyers_by_mont
 delivery_estimate_accuracy = _report(reports.delivery_estimate_accuracy, False, False)
 freight_ratio_by_customer_state = _report(reports.freight_ratio_by_customer_state, True, False)
 order_status_by_month = _report(reports.order_status_by_month, False, False)
+
+
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return logistics.late_delivery_causes(s.orders, s.items, calendar.build_dim_date(spark))
+
+
+def category_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return logistics.category_delivery_report(
+        _partial_warehouse(s, False, False).fact, s.items, reference_feed(spark, source_dir, "raw_products"),
+        reference_feed(spark, source_dir, "raw_category_names"))
+
+
+def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logistics.daily_order_backlog(_staged(spark, source_dir).orders, calendar.build_dim_date(spark))
+
+
+def delivery_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return logistics.delivery_by_distance(_partial_warehouse(s, True, True), s.geolocation)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import join_small, lookup
+from ordermart.operators.joins import lookup_known
 from ordermart.schemas import (
     CALENDAR_RANGES,
     FACT_DECIMALS,
@@ -84,9 +84,7 @@ def fk_violations(fact: DataFrame, tables: dict[str, DataFrame], column: str, re
     keys = _ref_keys(tables, ref, key, column)
     if ref == "dim_date":
         return rows.join(F.broadcast(keys), column, "left_anti")  # one row per calendar day
-    # A hot key (the unknown −1, a big seller) stays in one task of a shuffled
-    # anti join; broadcasting the key list after a count avoids that.
-    return join_small(rows, keys, column, "left_anti")
+    return rows.join(keys, column, "left_anti")
 
 
 def check_foreign_key(tables: dict[str, DataFrame], allow_unknown: bool = False) -> DataFrame:
@@ -163,7 +161,7 @@ def violating_rows(name: str, tables: dict[str, DataFrame], allow_unknown: bool
             marker = f"_fk{i}"
             keys = _ref_keys(tables, ref, key, column).withColumn(marker, F.lit(True))
             out = out.join(F.broadcast(keys), column, "left") if ref == "dim_date" \
-                else lookup(out, keys, column)
+                else lookup_known(out, keys, column)
             bad = F.col(column).isNotNull() & F.col(marker).isNull()
             if allow_unknown:
                 bad = bad & (F.col(column) != -1)

@@ -1,70 +1,32 @@
-"""Lookups against dimensions, with broadcasts only behind a size check."""
+"""Lookups of keys in dimensions and in the calendar.
 
-from __future__ import annotations
+Dimensions grow with the data, so no join here forces a broadcast of one: Spark
+broadcasts a side when its size in bytes is below its threshold, by estimate or
+as measured at run time, and otherwise shuffles.  Adaptive execution then splits
+the partitions of hot keys, so a key that holds a third of all rows is shared
+out between tasks and the big side is still read once.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.rows import materialize
-
-# Largest lookup table sent whole to every task (narrow key-to-key tables, so
-# well under 100 MB).  Above it, lookups shuffle both sides on the key and
-# split off hot keys (see ``lookup``).
-BROADCAST_MAX_ROWS = 1_000_000
+UNMATCHED_KEYS = 1 << 20
 
 
-def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Column,
-               how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join with a broadcast when ``small`` has at most ``max_rows`` rows.
+def lookup_known(big: DataFrame, dim: DataFrame, key: str, unknown: int = -1,
+                 spread_by: str = "order_id") -> DataFrame:
+    """Left join on the integer ``key`` for data in which many rows hold the
+    ``unknown`` key or NULL.  ``dim`` has positive keys only.
 
-    ``small`` is counted first, so it should be materialized (checkpointed or
-    read from storage); the count is then a cheap scan.
+    Such rows match nothing, so they get one of many other negative keys for the
+    join, which spreads them over all tasks.  The result keeps ``key`` as it was.
     """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
-HOT_KEYS = 64
-
-
-def lookup(big: DataFrame, dim: DataFrame, key: str, how: str = "left",
-           max_rows: int = BROADCAST_MAX_ROWS, hot_keys: int = HOT_KEYS) -> DataFrame:
-    """Look ``key`` up in ``dim`` (one row per key), safe for a hot key.
-
-    Small dimensions are broadcast after a row count.  Otherwise the big side
-    is counted per key (a partial aggregate) and the keys holding more than
-    one shuffle partition's share of its rows (at most ``hot_keys`` of them,
-    so a bounded list) are split off: their rows join a broadcast of just
-    those dimension rows, and every other row takes a shuffle join.  A key
-    holding a third of all rows never lands in a single task.
-    """
-    if dim.count() <= max_rows:
-        return big.join(F.broadcast(dim), key, how)
-    spark = big.sparkSession
-    counts = materialize(big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    top = counts.orderBy(F.col("_n").desc()).limit(hot_keys).where(F.col("_n") * parts > total)
-    hot = [r[key] for r in top.collect()]
-    if not hot:
-        return big.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_rows = big.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    other_rows = big.where(F.col(key).isNull() | ~is_hot).join(dim, key, how)
-    return hot_rows.unionByName(other_rows)
-
-
-def lookup_known(big: DataFrame, dim: DataFrame, key: str, unknown: int = -1) -> DataFrame:
-    """Left lookup that routes rows holding the ``unknown`` key (or NULL) around
-    the join: they can be a large share of the rows and never match anyway."""
-    cols = [c for c in dim.columns if c != key]
-    known = lookup(big.where(F.col(key).isNotNull() & (F.col(key) != unknown)), dim, key, "left")
-    rest = big.where(F.col(key).isNull() | (F.col(key) == unknown))
-    rest = rest.select("*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in cols])
-    return known.unionByName(rest)
+    absent = F.col(key).isNull() | (F.col(key) == unknown)
+    spread = (F.lit(-2) - F.pmod(F.xxhash64(spread_by), F.lit(UNMATCHED_KEYS))).cast("int")
+    keyed = dim.withColumnRenamed(key, "_key")
+    return big.join(keyed, F.when(absent, spread).otherwise(F.col(key)) == F.col("_key"), "left").drop("_key")
 
 
 def lookup_date_keys(df: DataFrame, dim_date: DataFrame, roles: dict[str, Column]) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.text import normalize_city, normalize_state, zip_key
-from ordermart.operators.joins import join_small
 from ordermart.operators.rows import assign_keys, conform, keep_first, keep_last
 from ordermart.schemas import DIM_CUSTOMER, DIM_SELLER, ORD
 from ordermart.sources.feeds import load_ts_literal
@@ -55,7 +54,7 @@ def _located(staged: DataFrame, geo_map: DataFrame, entity: str, extra: list[str
     latest = latest_rows(staged, id_col).select(
         id_col, *extra, zip_key(F.col(zip_col)).alias(zip_col))
     geo = geo_map.select(F.col("zip_code_prefix").alias(zip_col), "city", "state")
-    located = join_small(latest, geo, zip_col, "left")
+    located = latest.join(geo, zip_col, "left")
     return located.select(
         id_col, *extra, zip_col,
         F.coalesce(F.col("city"), F.lit("Unknown")).alias(f"{entity}_city"),
@@ -82,10 +81,7 @@ def located_customers(customers: DataFrame, geo_map: DataFrame, load_ts: dt.date
 
 def build_dim_customer(customers: DataFrame, geo_map: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """Latest record per customer id, located through the geo map ('Unknown' and
-    'NA' when the prefix is not mapped), keyed 1..N by customer id.
-
-    ``geo_map`` is counted to decide on a broadcast, so pass it materialized
-    (see ``operators.rows.materialize``)."""
+    'NA' when the prefix is not mapped), keyed 1..N by customer id."""
     return _build_entity(customers, geo_map, "customer", ["customer_unique_id"], load_ts, DIM_CUSTOMER)
 
 

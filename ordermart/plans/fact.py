@@ -2,8 +2,8 @@
 
 Lines are rolled up to order grain before they meet the orders (aggregate
 before join), durations are pure column arithmetic, calendar lookups are
-broadcast joins against a bounded calendar, and entity lookups broadcast the
-dimension only after counting it.
+broadcast joins against a bounded calendar, and entity lookups are plain joins
+whose strategy Spark picks by size.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.dates import days_between, hours_between, round_hours
 from ordermart.functions.parse import to_number, to_timestamp
-from ordermart.operators.joins import lookup, lookup_date_keys
+from ordermart.operators.joins import lookup_date_keys
 from ordermart.operators.rows import assign_keys, conform, first_non_null
 from ordermart.schemas import FACT, MONEY, ORD
 from ordermart.sources.feeds import load_ts_literal
@@ -155,9 +155,7 @@ def entity_keys(base: DataFrame, dim_customer: DataFrame | None, dim_seller: Dat
         out = out.join(current_keys(dim_customer, "customer_id", "customer_key"), "customer_id", "left") \
             .withColumn("customer_key", F.coalesce(F.col("customer_key"), F.lit(-1)).cast("int"))
     if dim_seller is not None:
-        # One seller can hold a large share of all orders: the lookup splits
-        # off hot keys when the seller table is too big to broadcast.
-        out = lookup(out, current_keys(dim_seller, "seller_id", "seller_key"), "seller_id") \
+        out = out.join(current_keys(dim_seller, "seller_id", "seller_key"), "seller_id", "left") \
             .withColumn("seller_key", F.coalesce(F.col("seller_key"), F.lit(-1)).cast("int"))
     return out
 

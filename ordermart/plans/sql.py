@@ -477,7 +477,82 @@ SELECT year, month_number, order_status, orders,
   orders / sum(orders) OVER (PARTITION BY year, month_number) AS share
 FROM per"""
 
+PRODUCT_CTES = f"""
+stg_products AS (
+  SELECT {_nt('product_id')}, {_nt('product_category_name')}, {_nt('product_weight_g')}, _ord FROM raw_products),
+stg_categories AS (
+  SELECT {_nt('product_category_name')}, {_nt('product_category_name_english')}, _ord FROM raw_category_names),
+english AS (
+  SELECT {_strip('lower(product_category_name)')} AS name, product_category_name_english AS english
+  FROM stg_categories QUALIFY row_number() OVER (PARTITION BY name ORDER BY _ord DESC) = 1),
+product AS (
+  SELECT product_id, {_strip('lower(product_category_name)')} AS name, {_num('product_weight_g')} AS g
+  FROM stg_products QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY _ord DESC) = 1)"""
+
+CATEGORY_DELIVERY_REPORT = WAREHOUSE + f""", {PRODUCT_CTES}, line AS (
+  SELECT i.order_id, COALESCE({_num('i.price')}, 0) AS price, COALESCE({_num('i.freight_value')}, 0) AS freight, p.g,
+         CASE WHEN COALESCE(p.name, '') = '' THEN 'unknown' ELSE COALESCE(e.english, p.name) END AS category,
+         f.is_late_delivery_flag AS late, f.delivery_time_days AS days,
+         row_number() OVER (PARTITION BY i.order_id, category) = 1 AS first_line
+  FROM stg_items i JOIN fact_order_delivery f ON f.order_id = i.order_id
+  LEFT JOIN product p ON p.product_id = i.product_id LEFT JOIN english e ON e.name = p.name)
+SELECT category, count(*) AS lines, count(DISTINCT order_id) AS orders,
+  count(DISTINCT order_id) FILTER (WHERE late) AS late_orders,
+  count(DISTINCT order_id) FILTER (WHERE late) / count(DISTINCT order_id) AS late_share,
+  avg(days) FILTER (WHERE first_line) AS avg_delivery_time_days,
+  CAST(round(sum(price), 2) AS DECIMAL(20,2)) AS revenue, CAST(round(sum(freight), 2) AS DECIMAL(20,2)) AS freight,
+  CAST(sum(freight) FILTER (WHERE g > 0) AS DOUBLE) / CAST(sum(g) FILTER (WHERE g > 0) AS DOUBLE) * 1000
+    AS freight_per_kg
+FROM line GROUP BY category"""
+
+LATE_DELIVERY_CAUSES = WAREHOUSE + f""", late AS (
+  SELECT d.year, d.month_number, {_days('m.delivered_at', 'm.estimated_at')} AS days_late, m.carrier_at,
+    (SELECT min({_ts('i.shipping_limit_date')}) FROM stg_items i WHERE i.order_id = f.order_id) AS deadline
+  FROM fact_order_delivery f JOIN measures m ON m.order_id = f.order_id
+  JOIN dim_date d ON d.date_key = f.purchase_date_key WHERE f.is_late_delivery_flag)
+SELECT year, month_number,
+  CASE WHEN carrier_at IS NULL OR deadline IS NULL THEN 'unknown' WHEN carrier_at > deadline THEN 'seller'
+       ELSE 'carrier' END AS cause,
+  count(*) AS late_orders, count(*) / sum(count(*)) OVER (PARTITION BY year, month_number) AS share,
+  avg(days_late) AS avg_days_late
+FROM late GROUP BY year, month_number, cause"""
+
+DAILY_ORDER_BACKLOG = WAREHOUSE + f""", o AS (
+  SELECT CAST(purchased_at AS DATE) AS p, CAST(approved_at AS DATE) AS a, CAST(carrier_at AS DATE) AS c,
+         CAST(delivered_at AS DATE) AS d, CAST(estimated_at AS DATE) AS e
+  FROM parsed_orders
+  WHERE COALESCE({_strip('lower(order_status)')}, '') NOT IN ('canceled', 'unavailable'))
+SELECT full_date, count(p) AS open_orders,
+  count(p) FILTER (WHERE NOT COALESCE(c <= full_date, false) AND NOT COALESCE(a <= full_date, false))
+    AS awaiting_approval,
+  count(p) FILTER (WHERE NOT COALESCE(c <= full_date, false) AND a <= full_date) AS awaiting_handover,
+  count(p) FILTER (WHERE c <= full_date) AS in_transit, count(p) FILTER (WHERE e < full_date) AS overdue_orders
+FROM dim_date LEFT JOIN o ON p <= full_date AND (d IS NULL OR d > full_date)
+GROUP BY full_date"""
+
+DELIVERY_BY_DISTANCE = WAREHOUSE + f""", first_point AS (
+  SELECT geolocation_zip_code_prefix AS zip, {_num('geolocation_lat')} AS y, {_num('geolocation_lng')} AS x
+  FROM stg_geo WHERE zip IS NOT NULL QUALIFY row_number() OVER (PARTITION BY zip ORDER BY _ord) = 1),
+point AS (
+  SELECT zip, radians(CAST(y AS DOUBLE)) AS lat, radians(CAST(x AS DOUBLE)) AS lng
+  FROM first_point WHERE abs(y) <= 90 AND abs(x) <= 180),
+apart AS (
+  SELECT f.*, CASE WHEN a.lat = b.lat AND a.lng = b.lng THEN 0 WHEN a.lat + b.lat IS NOT NULL THEN 6371 * acos(least(1, greatest(-1,
+    sin(a.lat) * sin(b.lat) + cos(a.lat) * cos(b.lat) * cos(a.lng - b.lng)))) END AS km
+  FROM fact_order_delivery f
+  LEFT JOIN dim_customer c ON c.customer_key = f.customer_key LEFT JOIN point a ON a.zip = c.customer_zip_code_prefix
+  LEFT JOIN dim_seller s ON s.seller_key = f.seller_key LEFT JOIN point b ON b.zip = s.seller_zip_code_prefix)
+SELECT CAST(floor(km / 250) * 250 AS INTEGER) AS band_km, count(*) AS orders,
+  count(*) FILTER (WHERE is_late_delivery_flag) AS late_orders,
+  count(*) FILTER (WHERE is_late_delivery_flag) / count(*) AS late_share,
+  avg(delivery_time_days) AS avg_delivery_time_days, avg(CAST(total_freight_value AS DOUBLE)) AS avg_freight
+FROM apart GROUP BY band_km"""
+
 ORACLES: dict[str, str] = {
+    "category_delivery_report": CATEGORY_DELIVERY_REPORT,
+    "late_delivery_causes": LATE_DELIVERY_CAUSES,
+    "daily_order_backlog": DAILY_ORDER_BACKLOG,
+    "delivery_by_distance": DELIVERY_BY_DISTANCE,
     "parse_item_money": PARSE_ITEM_MONEY,
     "parse_order_timestamps": PARSE_ORDER_TIMESTAMPS,
     "normalize_geo_text": NORMALIZE_GEO_TEXT,

@@ -78,6 +78,15 @@ def enforce_lengths(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def reference_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+    """A feed that has no staging table, read like the others: missing-value
+    tokens in its text columns become NULL."""
+    df = read_feed(spark, source_dir, feed)
+    if df is None:
+        raise FileNotFoundError(feed_path(source_dir, feed))
+    return df.select(*[null_if_token(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+
+
 def staged(spark: SparkSession, source_dir: str, feed: str,
            load_ts: dt.datetime | None = DEFAULT_LOAD_TS) -> DataFrame:
     """A feed as its staging table holds it, computed lazily from the raw file."""

@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-FEED_NAMES = ("raw_orders", "raw_order_items", "raw_customers", "raw_sellers", "raw_geolocation")
+FEED_NAMES = ("raw_orders", "raw_order_items", "raw_customers", "raw_sellers", "raw_geolocation",
+              "raw_products", "raw_category_names")
 
 
 def duckdb_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

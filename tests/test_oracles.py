@@ -3,19 +3,19 @@
 import pytest
 
 from ordermart.operators.rows import materialize
-from ordermart.plans import calendar, dimensions, fact, quality, reports
+from ordermart.plans import calendar, dimensions, fact, logistics, quality, reports
 from ordermart.plans import sql as reference_sql
 from ordermart.plans.warehouse import build_warehouse
 from ordermart.operators.constraints import check_fits, check_foreign_key, check_not_null, check_range, check_unique
 from ordermart.schemas import STAGING_COLUMNS
-from ordermart.sources.feeds import DEFAULT_LOAD_TS, Staged
+from ordermart.sources.feeds import DEFAULT_LOAD_TS, Staged, reference_feed
 from tests.compare import duckdb_rows, same_rows
 
 ORDERED = {"build_dim_date", "preview_rows", "rule_distinct_order_statuses", "top_late_sellers",
            "agg_fact_vs_staging_items"}
 
 
-def _jobs(spark, staged, w):
+def _jobs(spark, staged, w, folder):
     geo = materialize(dimensions.build_geo_map(staged.geolocation))
     cal = w.dim_date
     out = {
@@ -44,6 +44,14 @@ def _jobs(spark, staged, w):
         "constraint_foreign_key": lambda: check_foreign_key(dict(w.items())),
         "constraint_fits": lambda: check_fits({t: staged.table(t) for t in STAGING_COLUMNS}, dict(w.items())),
     }
+    out |= {
+        "late_delivery_causes": lambda: logistics.late_delivery_causes(staged.orders, staged.items, cal),
+        "category_delivery_report": lambda: logistics.category_delivery_report(
+            w.fact, staged.items, reference_feed(spark, folder, "raw_products"),
+            reference_feed(spark, folder, "raw_category_names")),
+        "daily_order_backlog": lambda: logistics.daily_order_backlog(staged.orders, cal),
+        "delivery_by_distance": lambda: logistics.delivery_by_distance(w, staged.geolocation),
+    }
     ctx = quality.CheckContext(w, staged)
     for c in quality.CHECKS:
         out[c.name] = (lambda n: lambda: quality.check_frame(n, ctx))(c.name)
@@ -59,7 +67,7 @@ def built(request, spark, data_dir):
     folder = f"{data_dir}/{request.param}"
     staged = Staged(spark, folder, DEFAULT_LOAD_TS)
     w = build_warehouse(staged, DEFAULT_LOAD_TS)
-    return folder, _jobs(spark, staged, w)
+    return folder, _jobs(spark, staged, w, folder)
 
 
 def test_every_oracle_has_a_job(built):

@@ -55,19 +55,17 @@ def test_keys_keep_all_columns(spark):
     assert out.where(F.col("id") == "y").collect()[0]["k"] == 2
 
 
-def test_hot_key_lookup_equals_plain_join(spark):
-    from ordermart.operators.joins import lookup, lookup_known
-    facts = [(f"o{i}", "hot" if i % 3 else f"s{i % 7}", -1 if i % 11 == 0 else i % 5) for i in range(600)]
-    big = spark.createDataFrame(facts, "order_id string, seller_id string, customer_key int")
-    sellers = spark.createDataFrame([("hot", 1), ("s1", 2), ("s2", 3)], "seller_id string, seller_key int")
-    plain = big.join(sellers, "seller_id", "left")
-    for max_rows in (0, 10):
-        split = lookup(big, sellers, "seller_id", max_rows=max_rows)
-        assert sorted(split.select(*plain.columns).collect()) == sorted(plain.collect())
-    custs = spark.createDataFrame([(k, f"st{k}") for k in range(5)], "customer_key int, state string")
-    plain = big.join(custs, "customer_key", "left")
-    routed = lookup_known(big, custs, "customer_key")
-    assert sorted(routed.select(*plain.columns).collect()) == sorted(plain.collect())
+def test_lookup_of_known_keys_equals_plain_join(spark):
+    from ordermart.operators.joins import lookup_known
+    # Unknown, missing, dangling and 100 frequent keys.
+    facts = [(f"o{i}", -1 if i % 3 == 0 else None if i % 11 == 0 else i % 101) for i in range(2000)]
+    big = spark.createDataFrame(facts, "order_id string, customer_key int")
+    custs = spark.createDataFrame([(k, f"st{k}") for k in range(1, 100)], "customer_key int, state string")
+    joined = lookup_known(big, custs, "customer_key")
+    assert joined.columns == ["order_id", "customer_key", "state"]
+    states = {k: f"st{k}" for k in range(1, 100)}
+    assert {tuple(r) for r in joined.collect()} == {(o, k, states.get(k)) for o, k in facts}
+    assert joined.count() == len(facts)
 
 
 def test_conform_orders_casts_and_names_missing(spark):
