@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import constraints as C
-from ordermart.operators.checks import summarize
+from ordermart.operators.checks import results_frame, run_checks, sql_check, summarize
 from ordermart.operators.concurrent import run_all
 from ordermart.operators.rows import materialize, sample_rows
 from ordermart.plans import calendar, dimensions, fact, logistics, quality, refresh, reports, staging
@@ -193,6 +193,19 @@ def run_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.quality_report(_context(spark, source_dir))
 
 
+def run_quality_checks_with(spark: SparkSession, source_dir: str, added: list[tuple]) -> DataFrame:
+    """The built-in checks and a user's own, each given as (name, kind, SQL) or,
+    to compare two values, (name, kind, SQL, SQL); see ``operators.checks.sql_check``.
+    The texts read the tables by name (``dwh.dim_seller``, ``staging.stg_orders``),
+    which stand for the warehouse built here."""
+    root = paths.fresh_dir(spark, "warehouse")
+    result = refresh.load_from_extracts(spark, source_dir, root, DEFAULT_LOAD_TS, allow_unknown=True)
+    if not result.published:
+        raise RuntimeError(f"the warehouse could not be loaded: {result.staging} {result.tables}")
+    own = run_checks([sql_check(spark, *check) for check in added], None)
+    return results_frame(spark, result.checks + own)
+
+
 def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize(run_quality_checks(spark, source_dir))
 

@@ -56,7 +56,8 @@ class Check:
 
     A check gives either ``predicate`` (the rows of ``table`` that count;
     ``columns`` are the ones shown), or ``rows`` (a frame of offending or
-    reported rows), or ``compare`` (a frame of dwh and staging values).
+    reported rows), or ``compare`` (a frame of dwh and staging values), or
+    ``counted`` (a frame of one number, for the kinds that count).
     Predicate checks on the same table are fused into one scan.
     """
 
@@ -68,6 +69,7 @@ class Check:
     columns: tuple[str, ...] = ("order_id",)
     rows: Callable[[Any], DataFrame] | None = None
     compare: Callable[[Any], DataFrame] | None = None
+    counted: Callable[[Any], DataFrame] | None = None
 
     def offending(self, ctx) -> DataFrame:
         """The rows the check finds (or reports)."""
@@ -95,6 +97,26 @@ class Check:
                             F.col("found").cast("bigint").alias("found"))
 
 
+def sql_check(spark: SparkSession, name: str, kind: str, sql: str, staging_sql: str | None = None,
+              tolerance: Decimal = Decimal("0.01")) -> Check:
+    """A check stated as SQL over tables that the catalog knows.
+
+    For kinds that count, ``sql`` returns one number; for kinds that list rows,
+    those rows; for kinds that compare, the warehouse's values, and
+    ``staging_sql`` those to compare them with.  A wrong text or kind gives the
+    check's own result ERROR when it runs.
+    """
+    def rows(ctx) -> DataFrame:
+        return spark.sql(sql)
+
+    def compare(ctx) -> DataFrame:
+        if kind == COMPARE_COUNT:
+            return compare_count_frame(name, spark.sql(sql), spark.sql(staging_sql))
+        return compare_aggregates_frame(spark.sql(sql), spark.sql(staging_sql), tolerance)
+
+    return Check(name, kind, sql, rows=rows, compare=compare, counted=rows)
+
+
 @dataclass
 class CheckResult:
     name: str
@@ -166,7 +188,10 @@ def _sample(check: Check, ctx) -> list[dict]:
 def _evaluate_one(check: Check, ctx) -> CheckResult:
     start = time.perf_counter()
     try:
-        if check.predicate is not None and check.kind in COUNTABLE:
+        if check.counted is not None and check.kind in (EXPECT_ZERO, EXPECT_ZERO_OR_WARNING, REPORT_COUNT):
+            found = int(check.counted(ctx).first()[0])
+            res = CheckResult(check.name, check.kind, count_status(check.kind, found), found, f"{found} found", 0.0)
+        elif check.predicate is not None and check.kind in COUNTABLE:
             found = int(ctx.table(check.table).agg(F.count_if(check.predicate(ctx))).collect()[0][0])
             res = _count_result(check, found, ctx)
         elif check.kind in (EXPECT_ZERO, EXPECT_ZERO_OR_WARNING, REPORT_COUNT):

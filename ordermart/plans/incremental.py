@@ -22,6 +22,7 @@ from ordermart.plans.dimensions import located_customers
 from ordermart.plans.fact import build_fact_order_delivery
 from ordermart.schemas import DIM_CUSTOMER, FACT, ORD
 from ordermart.sources import paths, store
+from ordermart.sources.feeds import load_ts_literal
 
 
 def _append_seen(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
@@ -102,12 +103,12 @@ def merge_fact_batch(spark: SparkSession, root: str, orders_batch: DataFrame, it
 
 
 BUCKET = "id_bucket"
-CUSTOMER_BUCKETS = 64
+CUSTOMER_BUCKETS = 64  # stored tables depend on it
 _STATE = T.StructType(DIM_CUSTOMER.fields + [T.StructField(ORD, T.LongType())])
 
 
-def _bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))
+def _bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int"))
 
 
 def read_merged_customers(spark: SparkSession, root: str) -> DataFrame | None:
@@ -123,8 +124,7 @@ def _on_id(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
 
 
 def merge_dim_customer_batch(spark: SparkSession, root: str, customers_batch: DataFrame,
-                             geo_map: DataFrame, load_ts: dt.datetime,
-                             buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
+                             geo_map: DataFrame, load_ts: dt.datetime) -> DataFrame:
     """Merge one batch of staged customer records into the customer dimension.
 
     An id takes the values of its latest record by feed position seen so far;
@@ -150,8 +150,8 @@ def merge_dim_customer_batch(spark: SparkSession, root: str, customers_batch: Da
         merged = merged.withColumn("effective_start_date",
                                    F.coalesce(F.col("_old_start"), F.col("effective_start_date")))
         merged = merged.drop("_old_ord", "_old_start")
-        touched = _bucket(ids, buckets).select(BUCKET).distinct()
-        keep = _on_id(_bucket(prev, buckets).join(F.broadcast(touched), BUCKET, "left_semi"),
+        touched = _bucket(ids).select(BUCKET).distinct()
+        keep = _on_id(_bucket(prev).join(F.broadcast(touched), BUCKET, "left_semi"),
                       merged.select("customer_id"), "left_anti")
     fresh = _offset_keys(merged.where(F.col("customer_key").isNull()).drop("customer_key"),
                          "customer_key", ["customer_id"], start, "int")
@@ -159,7 +159,49 @@ def merge_dim_customer_batch(spark: SparkSession, root: str, customers_batch: Da
     out = fresh.select(*cols).unionByName(merged.where(F.col("customer_key").isNotNull()).select(*cols))
     if keep is not None:
         out = out.unionByName(keep.select(*cols))
-    replaced = {r[BUCKET] for r in _bucket(located.select("customer_id"), buckets).select(BUCKET)
+    replaced = {r[BUCKET] for r in _bucket(located.select("customer_id")).select(BUCKET)
                 .distinct().collect()}
-    store.replace_parts(_bucket(materialize(out), buckets), root, "dim_customer", BUCKET, replaced)
+    store.replace_parts(_bucket(materialize(out)), root, "dim_customer", BUCKET, replaced)
     return read_merged_customers(spark, root)
+
+
+HISTORY = "dim_customer_history"
+TRACKED = ("customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")
+
+
+def read_customer_history(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every version of every customer, or None before the first load."""
+    return store.read_parts(spark, root, HISTORY, BUCKET, DIM_CUSTOMER)
+
+
+def merge_customer_history(spark: SparkSession, root: str, customers_load: DataFrame, geo_map: DataFrame,
+                           load_ts: dt.datetime) -> DataFrame:
+    """Apply one load of staged customer records to the customer history.
+
+    An id's last record in the load opens a new version, valid from ``load_ts``,
+    if the id is new or one of its ``TRACKED`` values differs from its current
+    version, which ends at that time.  All else stays as it is, surrogate keys
+    included, so a load applied twice adds nothing.  Only the hash buckets that
+    hold changed ids are rewritten.  Loads must come in the order of their times.
+    """
+    opened = located_customers(customers_load, geo_map, load_ts)
+    prev = read_customer_history(spark, root)
+    start = 0
+    if prev is not None:
+        current = prev.where("is_current").select("customer_id", F.struct(*TRACKED).alias("_known"))
+        opened = _on_id(opened, current, "left").where(~F.struct(*TRACKED).eqNullSafe(F.col("_known"))).drop("_known")
+        start = int(prev.agg(F.coalesce(F.max("customer_key"), F.lit(0))).first()[0])
+    opened = _offset_keys(opened, "customer_key", ["customer_id"], start, "int")  # checkpointed
+    touched = {r[BUCKET] for r in _bucket(opened).select(BUCKET).distinct().collect()}
+    if prev is not None and not touched:
+        return prev
+    out = opened.select(*DIM_CUSTOMER.fieldNames())
+    if prev is not None:
+        ended = F.col("is_current") & F.col("_changed").isNotNull()
+        kept = _on_id(_bucket(prev).where(F.col(BUCKET).isin(touched)),
+                      opened.select("customer_id", F.lit(True).alias("_changed")), "left")
+        out = out.unionByName(kept.withColumns({
+            "effective_end_date": F.when(ended, load_ts_literal(load_ts)).otherwise(F.col("effective_end_date")),
+            "is_current": F.col("is_current") & ~ended}).select(*DIM_CUSTOMER.fieldNames()))
+    store.replace_parts(_bucket(out), root, HISTORY, BUCKET, touched)
+    return read_customer_history(spark, root)

@@ -31,8 +31,9 @@ from ordermart.plans.calendar import CALENDAR_END, CALENDAR_START
 from ordermart.plans.quality import CheckContext, run_quality_checks
 from ordermart.plans.staging import PublishedStaging, stage_feed
 from ordermart.plans.warehouse import TABLES, Warehouse, build_warehouse
-from ordermart.schemas import FEEDS
+from ordermart.schemas import FEEDS, STAGING, WAREHOUSE
 from ordermart.sources import paths, store
+from ordermart.sources.catalog import name_tables
 from ordermart.sources.feeds import DEFAULT_LOAD_TS
 from ordermart.sources.paths import work_dir
 
@@ -151,6 +152,26 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
     return RefreshResult(run_id, staging_status, rows, staging_bad, results, new)
 
 
+def name_warehouse(spark: SparkSession, target_root: str) -> None:
+    """Make what ``target_root`` currently publishes readable by name:
+    ``dwh.fact_order_delivery``, ``staging.stg_orders`` and so on."""
+    for layer, folder, tables in ((WAREHOUSE, "dwh", TABLES), (STAGING, "staging", FEEDS.values())):
+        root = paths.join(target_root, folder)
+        versions = {t: store.published_version(spark, root, t) for t in tables}
+        name_tables(spark, layer, {t: store.version_path(root, t, v) for t, v in versions.items() if v})
+
+
+def load_from_extracts(spark: SparkSession, source_dir: str, target_root: str, load_ts: dt.datetime,
+                       allow_unknown: bool = False, start: dt.date = CALENDAR_START,
+                       end: dt.date = CALENDAR_END) -> RefreshResult:
+    """Refresh the warehouse from a folder of extracts (CSV or Parquet) and, if
+    the new tables were published, make them readable by name."""
+    result = refresh_warehouse(spark, source_dir, target_root, load_ts, allow_unknown, start=start, end=end)
+    if result.published:
+        name_warehouse(spark, target_root)
+    return result
+
+
 def published_warehouse(spark: SparkSession, target_root: str) -> Warehouse:
     """The currently published warehouse tables of ``target_root``."""
     dwh_root = paths.join(target_root, "dwh")

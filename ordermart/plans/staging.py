@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 
 from ordermart.operators.concurrent import run_all
 from ordermart.schemas import FEEDS
-from ordermart.sources import store
+from ordermart.sources import paths, store
+from ordermart.sources.csv import read_raw_csv
 from ordermart.sources.feeds import DEFAULT_LOAD_TS, enforce_lengths, read_feed, stage_rows
 
 STATUS_SCHEMA = T.StructType([
@@ -19,6 +20,16 @@ STATUS_SCHEMA = T.StructType([
 ])
 
 
+def read_source(spark: SparkSession, source_dir: str, feed: str, load_ts: dt.datetime) -> DataFrame | None:
+    """The staging rows of a feed delivered as ``<feed>.parquet`` or as headered
+    ``<feed>.csv`` (a file, or a folder of files); None if there is neither."""
+    df = read_feed(spark, source_dir, feed)
+    if df is not None:
+        return stage_rows(df, FEEDS[feed], load_ts)
+    csv = paths.join(source_dir, f"{feed}.csv")
+    return read_raw_csv(spark, [csv], FEEDS[feed], load_ts, multi_line=True) if paths.exists(spark, csv) else None
+
+
 def stage_feed(spark: SparkSession, source_dir: str, feed: str, staging_root: str,
                load_ts: dt.datetime, version_prefix: str = "v") -> tuple[str, str, int | None, str]:
     """Load one feed into its staging table.
@@ -30,10 +41,10 @@ def stage_feed(spark: SparkSession, source_dir: str, feed: str, staging_root: st
     """
     table = FEEDS[feed]
     try:
-        df = read_feed(spark, source_dir, feed)
-        if df is None:
+        staged = read_source(spark, source_dir, feed, load_ts)
+        if staged is None:
             return table, "skipped", None, "source absent"
-        rows = enforce_lengths(stage_rows(df, table, load_ts), table)
+        rows = enforce_lengths(staged, table)
         version = store.write_version(rows, staging_root, table, store.new_version_id(version_prefix))
         count = store.read_version(spark, staging_root, table, version).count()
         store.publish(spark, staging_root, table, version)

@@ -27,6 +27,20 @@ def staging_schema_from_feed(spark: SparkSession, source_dir: str, feed: str) ->
                         + [T.StructField(ORD, T.LongType()), T.StructField(LOAD_TS, T.TimestampNTZType())])
 
 
+def name_tables(spark: SparkSession, layer: str, locations: dict[str, str]) -> None:
+    """Let the catalog's ``layer``.<table> read the Parquet folder given for each
+    table.  A table that exists is pointed to its new folder in one step."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    for table, location in locations.items():
+        name = f"{layer}.{table}"
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path=location, source="parquet",
+                                      schema=spark.read.parquet(location).schema)
+
+
 def create_warehouse_tables(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Create the layers (catalog databases) when absent and (re)create the nine
     tables empty, each at a new location under ``root``.  Returns one row per

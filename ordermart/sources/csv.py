@@ -5,10 +5,12 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermart.schemas import ORD
 from ordermart.sources import paths
-from ordermart.sources.feeds import FeedError, stage_rows
+from ordermart.sources.feeds import FeedError, stage_rows, with_positions
 
 BOM = "\ufeff"
 
@@ -34,6 +36,14 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(names)
 
 
+def _row_in_file() -> Column:
+    """A number that grows with a row's place in its text file.  A task reads
+    one block of a file, whose rows number fewer than its bytes, or the last
+    blocks of several files, so block start plus row number keeps the order."""
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return F.col("_metadata.file_block_start") + row_in_task
+
+
 def read_raw_csv(spark: SparkSession, locations: list[str], table: str,
                  load_ts=None, multi_line: bool = False) -> DataFrame:
     """Read headered CSV files into staging rows of ``table``.
@@ -44,12 +54,13 @@ def read_raw_csv(spark: SparkSession, locations: list[str], table: str,
     or trimmed; the missing-value tokens become NULL as in staging.  Only the
     header lines are read on the driver.  ``multi_line`` allows line breaks
     inside quoted fields; it is off by default because it stops Spark from
-    splitting a file between tasks.
+    splitting a file between tasks.  Rows without an ``_ord`` column are
+    numbered by their place in the files, the files in the order of their paths.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
     for f in _files(spark, locations):
         groups.setdefault(read_header(spark, f), []).append(f)
-    frames = []
+    raw = []
     for header, files in groups.items():
         df = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("inferSchema", False).option("mode", "FAILFAST").option("multiLine", multi_line)
@@ -58,7 +69,14 @@ def read_raw_csv(spark: SparkSession, locations: list[str], table: str,
         # header as parsed here, which also drops a byte-order mark.
         if len(df.columns) != len(header):
             raise FeedError(f"{files[0]}: header has {len(header)} names, rows {len(df.columns)}")
-        df = df.toDF(*header)
+        raw.append((df, header, files))
+    in_order = sorted(f for df, _, _ in raw for f in df.inputFiles())
+    frames = []
+    for df, header, files in raw:
+        if ORD in header:
+            df = df.toDF(*header)
+        else:
+            df = with_positions(df, _row_in_file(), in_order).toDF(*header, ORD)
         try:
             frames.append(stage_rows(df, table, load_ts))
         except FeedError as e:

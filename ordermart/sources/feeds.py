@@ -11,6 +11,7 @@ from ordermart.functions.text import null_if_token
 from ordermart.schemas import FEEDS, LOAD_TS, ORD, STAGING_COLUMNS
 from ordermart.sources import paths
 
+FILE_POSITION_BITS = 42  # of _ord, for a row's place in its file; the bits above number the files
 DEFAULT_LOAD_TS = dt.datetime(2024, 1, 1, 0, 0, 0)
 
 
@@ -22,12 +23,23 @@ def feed_path(source_dir: str, feed: str) -> str:
     return paths.join(source_dir, f"{feed}.parquet")
 
 
+def with_positions(df: DataFrame, row_in_file: Column, files: list[str]) -> DataFrame:
+    """Add ``_ord`` to rows just read from ``files`` (as ``inputFiles`` names
+    them): rows follow their place in the file, and files the order given."""
+    ranks = df.sparkSession.createDataFrame(list(enumerate(files)), "_file_rank long, _file string")
+    placed = df.select("*", F.input_file_name().alias("_file"), row_in_file.alias("_row"))
+    return placed.join(F.broadcast(ranks), "_file").select(  # one row per file
+        *df.columns, (F.shiftleft("_file_rank", FILE_POSITION_BITS) + F.col("_row")).alias(ORD))
+
+
 def read_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame | None:
-    """The raw feed as stored, or None when its file is absent."""
+    """The raw feed as stored, or None when its file is absent.  If it has no
+    ``_ord``, rows are numbered by their place in the files."""
     p = feed_path(source_dir, feed)
     if not paths.exists(spark, p):
         return None
-    return spark.read.parquet(p)
+    df = spark.read.parquet(p)
+    return df if ORD in df.columns else with_positions(df, F.col("_metadata.row_index"), sorted(df.inputFiles()))
 
 
 def load_ts_literal(load_ts: dt.datetime) -> Column:

@@ -114,7 +114,8 @@ def replace_parts(df: DataFrame, root: str, table: str, column: str, replaced: s
     spark = df.sparkSession
     batch = new_version_id("b")
     batch_dir = paths.join(root, table, "_parts", batch)
-    df.write.partitionBy(column).parquet(batch_dir)
+    # Few files per part; a large part is still written by several tasks.
+    df.hint("rebalance", column).write.partitionBy(column).parquet(batch_dir)
     written = set()
     for name in paths.list_names(spark, batch_dir):
         if name.startswith(f"{column}="):

@@ -126,3 +126,19 @@ def test_damaged_rows_fire_checks(spark, tmp_path):
     assert status["null_total_price"] == "FAIL"
     assert status["duplicate_fact_orders"] == "FAIL"
     assert status["agg_fact_vs_staging_items"] == "FAIL"
+
+
+def test_checks_given_as_sql(spark):
+    from ordermart.operators.checks import run_checks, sql_check
+    spark.range(3).createOrReplaceTempView("three")
+    one, two = "SELECT count(*) FROM three WHERE id = 1", "SELECT count(*) FROM three"
+    given = [("none", "expect_zero", one + " AND id = 2"), ("some", "expect_zero", one),
+             ("warn", "expect_zero_or_warning", one), ("info", "report_count", two),
+             ("rows", "report_dataframe", "SELECT id FROM three"), ("empty", "expect_empty_dataframe", "SELECT * FROM three"),
+             ("same", "compare_count", two, two), ("differ", "compare_count", one, two),
+             ("totals", "compare_aggregates", "SELECT 1.001 AS a", "SELECT 1 AS a"),
+             ("column", "report_count", "SELECT count(nothing) FROM three"), ("kind", "expect_some", two)]
+    got = {r.name: (r.status, r.found) for r in run_checks([sql_check(spark, *c) for c in given], None)}
+    assert got == {"none": ("PASS", 0), "some": ("FAIL", 1), "warn": ("WARNING", 1), "info": ("INFO", 3),
+                   "rows": ("INFO", 3), "empty": ("FAIL", 3), "same": ("PASS", None), "differ": ("FAIL", None),
+                   "totals": ("PASS", None), "column": ("ERROR", None), "kind": ("ERROR", None)}

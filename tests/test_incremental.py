@@ -70,3 +70,25 @@ def test_customer_merge_keeps_the_null_id(spark, tmp_path):
         out = merge_dim_customer_batch(spark, str(tmp_path), _staged(spark, "raw_customers", batch), geo, DEFAULT_LOAD_TS)
     assert sorted((r.customer_key, r.customer_id, r.customer_zip_code_prefix) for r in out.collect()) == \
         [(1, None, "02002"), (2, "c1", "01001")]
+
+
+def test_customer_history_keeps_versions(spark, tmp_path):
+    import datetime as dt
+
+    from ordermart.plans.dimensions import build_geo_map
+    from ordermart.plans.incremental import merge_customer_history
+    from tests.feeds import customer, feed_frame, geo
+    geo_map = build_geo_map(feed_frame(spark, "raw_geolocation", [geo("1", "A", "x"), geo("2", "B", "y")]))
+    loads = [[customer("c1", "u1", "1", ord_=0), customer(None, "u0", "1", ord_=1)],
+             [customer("c1", "u1", "1", ord_=2), customer("c2", "u2", None, ord_=3)],                # c1 unchanged
+             [customer("c1", "u1", "9", ord_=4), customer("c1", "u1", "2", ord_=5), customer(None, "u9", "1", ord_=6)]]
+    days = [dt.datetime(2018, 1, d) for d in (1, 2, 3)]
+    for rows, day in zip(loads, days):
+        for _ in range(2):  # repeated at once
+            out = merge_customer_history(spark, str(tmp_path), feed_frame(spark, "raw_customers", rows), geo_map, day)
+    got = {(r.customer_id, r.effective_start_date): (r.customer_unique_id, r.customer_city, r.effective_end_date, r.is_current)
+           for r in out.collect()}
+    assert got == {("c1", days[0]): ("u1", "a", days[2], False), ("c1", days[2]): ("u1", "b", None, True),
+                   (None, days[0]): ("u0", "a", days[2], False), (None, days[2]): ("u9", "a", None, True),
+                   ("c2", days[1]): ("u2", "Unknown", None, True)}
+    assert out.count() == 5 and {r.customer_key for r in out.collect()} == {1, 2, 3, 4, 5}

@@ -147,3 +147,21 @@ def test_nothing_is_published_after_a_failed_feed(spark, data_dir, scratch_dir):
     assert [s for _, s, _, _ in result.staging].count("loaded") == 4
     assert not result.published and result.overall_status == "ERROR"
     assert result.tables_frame(spark).where("published").count() == 0
+
+
+def test_csv_extracts_give_the_same_tables_and_names(spark, tmp_path):
+    from ordermart.plans.refresh import load_from_extracts
+    from ordermart.sources.feeds import DEFAULT_LOAD_TS
+    parquet, csv = str(tmp_path / "parquet"), str(tmp_path / "csv")
+    write_feeds(spark, parquet, **standard_feeds())
+    for feed in FEEDS:
+        (spark.read.parquet(f"{parquet}/{feed}.parquet").coalesce(1).sortWithinPartitions("_ord").drop("_ord")
+         .write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+         .csv(f"{csv}/{feed}.csv"))
+    a = refresh_warehouse(spark, parquet, str(tmp_path / "t1"))
+    for _ in range(2):  # the second load points the names to its own tables
+        b = load_from_extracts(spark, csv, str(tmp_path / "t2"), DEFAULT_LOAD_TS)
+        assert b.published
+        for t, df in a.warehouse.items():
+            assert _sorted_rows(spark.table(f"dwh.{t}")) == _sorted_rows(df)
+    assert spark.table("staging.stg_orders").count() == 4

@@ -108,3 +108,35 @@ def test_csv_multi_line_fields_when_asked(spark, tmp_path):
     _write(tmp_path / "m.csv", 'order_id,order_status,_ord\no1,"two\nlines",1\n')
     rows = read_raw_csv(spark, [str(tmp_path / "m.csv")], "stg_orders", multi_line=True).collect()
     assert [(r.order_id, r.order_status) for r in rows] == [("o1", "two\nlines")]
+
+
+def test_rows_without_position_follow_their_place_in_the_files(spark, tmp_path):
+    n = 3000
+    rows = [(f"id{i}", f"line one\nline \"two\" {i}" if i % 7 == 0 else "x") for i in range(n)]
+    text = ['seller_id,seller_city'] + ['%s,"%s"' % (a, b.replace('"', '""')) for a, b in rows]
+    folder = tmp_path / "with space"
+    folder.mkdir()
+    _write(folder / "b.csv", "\n".join(text[:1] + text[2001:]) + "\n")
+    _write(folder / "a.csv", "\n".join(text[:2001]) + "\n")
+    got = read_raw_csv(spark, [str(folder)], "stg_sellers", multi_line=True)
+    assert [(r.seller_id, r.seller_city) for r in got.sort("_ord").collect()] == rows
+
+    plain = tmp_path / "plain.csv"
+    _write(plain, "seller_id\n" + "".join(f"id{i}\n" for i in range(n)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_raw_csv(spark, [str(plain)], "stg_sellers")
+        assert got.rdd.getNumPartitions() > 1
+        assert [r.seller_id for r in got.sort("_ord").collect()] == [f"id{i}" for i in range(n)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got.select("_ord").distinct().count() == n
+
+
+def test_parquet_feed_without_position(spark, tmp_path):
+    from ordermart.sources.feeds import read_feed
+    rows = feed_frame(spark, "raw_sellers", [seller(f"s{i:02d}", "1", ord_=i) for i in range(50)])
+    rows.coalesce(1).sortWithinPartitions("_ord").drop("_ord").write.parquet(str(tmp_path / "raw_sellers.parquet"))
+    got = read_feed(spark, str(tmp_path), "raw_sellers").sort("_ord").collect()
+    assert [r.seller_id for r in got] == [f"s{i:02d}" for i in range(50)]
