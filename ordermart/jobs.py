@@ -16,6 +16,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ordermart.operators import constraints as C
 from ordermart.operators.checks import results_frame, run_checks, sql_check, summarize
@@ -23,6 +24,7 @@ from ordermart.operators.concurrent import run_all
 from ordermart.operators.rows import materialize, sample_rows
 from ordermart.plans import calendar, dimensions, fact, logistics, quality, refresh, reports, staging
 from ordermart.plans.warehouse import Warehouse, build_warehouse
+from ordermart.schemas import MONEY
 from ordermart.sources import catalog, paths
 from ordermart.sources.feeds import DEFAULT_LOAD_TS, Staged, reference_feed
 
@@ -167,7 +169,9 @@ def constraint_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def constraint_fits(spark: SparkSession, source_dir: str) -> DataFrame:
-    w, s = _warehouse(spark, source_dir)
+    s = _staged(spark, source_dir)
+    # Totals in a wider type, since those that don't fit the fact's are NULL there.
+    w = _partial_warehouse(s, True, True, money=DecimalType(38, 2))
     stg = {t: s.table(t) for t in ("stg_orders", "stg_order_items", "stg_customers", "stg_sellers",
                                    "stg_geolocation")}
     return C.check_fits(stg, dict(w.items()))
@@ -210,7 +214,7 @@ def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize(run_quality_checks(spark, source_dir))
 
 
-def _partial_warehouse(s: Staged, customers: bool, sellers: bool) -> Warehouse:
+def _partial_warehouse(s: Staged, customers: bool, sellers: bool, money: DecimalType = MONEY) -> Warehouse:
     """Calendar, the dimensions asked for, and the fact's rows with the keys of
     those dimensions.  The fact has no surrogate key of its own and stays a
     lazy plan, so Catalyst prunes whatever the caller does not read."""
@@ -221,7 +225,7 @@ def _partial_warehouse(s: Staged, customers: bool, sellers: bool) -> Warehouse:
         cust, sell = run_all([
             lambda: dimensions.build_dim_customer(s.customers, geo, DEFAULT_LOAD_TS) if customers else None,
             lambda: dimensions.build_dim_seller(s.sellers, geo, DEFAULT_LOAD_TS) if sellers else None])
-    return Warehouse(cal, cust, sell, fact.fact_rows(s.orders, s.items, cal, DEFAULT_LOAD_TS, cust, sell))
+    return Warehouse(cal, cust, sell, fact.fact_rows(s.orders, s.items, cal, DEFAULT_LOAD_TS, cust, sell, money))
 
 
 def _check_job(name: str, customers: bool = False, sellers: bool = False):

@@ -44,7 +44,3 @@ def build_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START,
         dow.isin(6, 7).alias("is_weekend"),
         (~dow.isin(6, 7)).alias("is_weekday"),
     )
-
-
-def calendar_days(start: dt.date, end: dt.date) -> int:
-    return max((end - start).days + 1, 0)

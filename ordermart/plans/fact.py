@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ordermart.functions.dates import days_between, hours_between, round_hours
 from ordermart.functions.parse import to_number, to_timestamp
@@ -62,28 +63,29 @@ def parse_order_timestamps(orders: DataFrame) -> DataFrame:
         *[to_timestamp(F.col(src)).alias(dst) for dst, src in MILESTONES.items()])
 
 
-def _cents(total: Column) -> Column:
+def _cents(total: Column, money: DecimalType) -> Column:
     # Half away from zero to 2 places, then the stored type; an overflow is NULL
     # so the load-time constraints, not a cast error, refuse it.
-    return F.round(total, 2).try_cast(MONEY)
+    return F.round(total, 2).try_cast(money)
 
 
-def item_rollup(items: DataFrame) -> DataFrame:
+def item_rollup(items: DataFrame, money: DecimalType = MONEY) -> DataFrame:
     """Per order id: lines with an item number, exact price and freight totals
-    (unreadable amounts count 0) and the first named seller by feed position.
+    (unreadable amounts count 0; NULL if too large for the type ``money``) and
+    the first named seller by feed position.
 
     A hash aggregate with a partial step on each task, so large orders and the
     hot seller are reduced before the shuffle.
     """
-    money = items.where(F.col("order_id").isNotNull()).select(
+    amounts = items.where(F.col("order_id").isNotNull()).select(
         "order_id", "order_item_id", "seller_id", ORD,
         F.coalesce(to_number(F.col("price")), F.lit(0)).alias("price_amount"),
         F.coalesce(to_number(F.col("freight_value")), F.lit(0)).alias("freight_amount"),
     )
-    return money.groupBy("order_id").agg(
+    return amounts.groupBy("order_id").agg(
         F.count("order_item_id").cast("int").alias("item_count"),
-        _cents(F.sum("price_amount")).alias("total_price"),
-        _cents(F.sum("freight_amount")).alias("total_freight_value"),
+        _cents(F.sum("price_amount"), money).alias("total_price"),
+        _cents(F.sum("freight_amount"), money).alias("total_freight_value"),
         first_non_null("seller_id", ORD).alias("seller_id"),
     )
 
@@ -168,7 +170,8 @@ def entity_key_lookup(orders: DataFrame, items: DataFrame, dim_customer: DataFra
 
 
 def fact_rows(orders: DataFrame, items: DataFrame, dim_date: DataFrame, load_ts: dt.datetime,
-              dim_customer: DataFrame | None = None, dim_seller: DataFrame | None = None) -> DataFrame:
+              dim_customer: DataFrame | None = None, dim_seller: DataFrame | None = None,
+              money: DecimalType = MONEY) -> DataFrame:
     """The fact's rows before the surrogate key: cost, counts, milestone date
     keys, durations and lateness, plus customer_key and seller_key for the
     dimensions given (omitted otherwise).  Lazy: nothing runs until used, so
@@ -176,7 +179,7 @@ def fact_rows(orders: DataFrame, items: DataFrame, dim_date: DataFrame, load_ts:
     parsed = orders.select(
         ORD, "order_id", "customer_id", "order_status",
         *[to_timestamp(F.col(src)).alias(dst) for dst, src in MILESTONES.items()])
-    base = orders_with_items(parsed, item_rollup(items))
+    base = orders_with_items(parsed, item_rollup(items, money))
     m = _measures_of(base)
     base = base.withColumns(m)
     base = lookup_date_keys(base, dim_date, {k: F.col(v) for k, v in DATE_ROLES.items()})

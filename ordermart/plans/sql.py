@@ -461,7 +461,8 @@ def _fits_sql() -> str:
     for c in FACT_DECIMALS:
         parts.append(f"SELECT 'fact_order_delivery', '{c}', CAST(NULL AS INTEGER), "
                      f"CAST(count(*) FILTER (WHERE abs({c}) >= 100000000) AS BIGINT) FROM fact_order_delivery")
-    return WAREHOUSE + "\nUNION ALL\n".join(parts)
+    # Totals before they are narrowed to the fact's type.
+    return WAREHOUSE.replace(", 2) AS DECIMAL(10,2)) AS total", ", 2) AS DECIMAL(38,2)) AS total") + "\nUNION ALL\n".join(parts)
 
 
 CONSTRAINT_NOT_NULL = _not_null_sql()

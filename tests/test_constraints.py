@@ -75,3 +75,12 @@ def test_fits_decimal_overflow(spark):
 
 def test_calendar_ranges_hold(spark):
     assert [r.violations for r in check_range(build_dim_date(spark)).collect()] == [0] * 6
+
+
+def test_totals_too_large_for_the_fact_are_counted(spark, tmp_path):
+    from ordermart import jobs
+    from tests.feeds import item, standard_feeds, write_feeds
+    feeds = standard_feeds()
+    feeds["order_items"] = feeds["order_items"] + [item("o2", "2", "s2", "150000000.00", ord_=9)]
+    got = jobs.constraint_fits(spark, write_feeds(spark, str(tmp_path / "src"), **feeds))
+    assert {(r.column_name, r.too_long) for r in got.where("too_long > 0").collect()} == {("total_price", 1)}

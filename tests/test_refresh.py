@@ -116,6 +116,9 @@ def test_command_line_exit_status(spark, tmp_path):
     target = str(tmp_path / "target")
     assert main(["refresh", "--source", src, "--target", target]) == 0
     assert main(["checks", "--target", target]) == 0
+    added = tmp_path / "added.json"
+    added.write_text('[["no_orders", "expect_zero", "SELECT count(*) FROM dwh.fact_order_delivery"]]')
+    assert main(["checks", "--target", target, "--added", str(added)]) == 1
     bad = str(tmp_path / "bad")
     feeds = standard_feeds()
     feeds["order_items"] = feeds["order_items"] + [("o2", "2", "p", "s2", "x", "-50.00", "1.00", 9)]
