@@ -68,14 +68,6 @@ ORD = "_ord"
 LOAD_TS = "_load_timestamp"
 
 
-def staging_schema(table: str) -> T.StructType:
-    """Text columns in feed order, then the feed position and the load time."""
-    fields = [T.StructField(c, T.StringType(), True) for c in STAGING_COLUMNS[table]]
-    fields.append(T.StructField(ORD, T.LongType(), True))
-    fields.append(T.StructField(LOAD_TS, T.TimestampNTZType(), True))
-    return T.StructType(fields)
-
-
 def _schema(spec: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in spec])
 
