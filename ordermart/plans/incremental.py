@@ -2,9 +2,9 @@
 
 Both tables are kept in parts (``sources.store.replace_parts``): the fact per
 purchase month, the customer dimension per hash bucket of customer_id.  A
-merge writes new files only for the parts its batch touches, then publishes a
-new part manifest in one step; nothing is deleted, and readers see the table
-before or after the merge.  A replayed batch gives the same tables.  Surrogate
+merge reads and rewrites only the parts its batch touches, then publishes a new
+part manifest in one step; nothing is deleted, and readers see the table before
+or after the merge.  A replayed batch gives the same tables.  Surrogate
 keys of existing rows never change; new rows get keys above the current
 maximum, dense among themselves.
 """
@@ -17,37 +17,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.operators.rows import assign_keys, keep_last, materialize
+from ordermart.functions.parse import to_timestamp
+from ordermart.operators.rows import assign_keys, conform, keep_last, materialize
 from ordermart.plans.dimensions import located_customers
-from ordermart.plans.fact import build_fact_order_delivery
+from ordermart.plans.fact import fact_rows
 from ordermart.schemas import DIM_CUSTOMER, FACT, ORD
 from ordermart.sources import paths, store
 from ordermart.sources.feeds import load_ts_literal
 
+BUCKET = "id_bucket"
+BUCKETS = 64  # stored tables depend on it
+MONTH = "purchase_month"
 
-def _append_seen(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
-    """Append ``batch`` to a log of seen feed rows and return the whole log.
 
-    Rows whose ``_ord`` is already logged are skipped, so a replayed batch adds
-    nothing; only the log's row groups within the batch's ``_ord`` range are
-    read for that test.  Writing is a plain append of the batch.
-    """
-    if paths.exists(spark, paths.join(path, "_SUCCESS")):
-        lo, hi = batch.agg(F.min(ORD), F.max(ORD)).first()
-        if lo is None:
-            return spark.read.parquet(path)
-        logged = spark.read.parquet(path).select(ORD).where(F.col(ORD).between(lo, hi))
-        batch = batch.join(logged, ORD, "left_anti")
-    batch.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+def _bucket(df: DataFrame, id_col: str) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(id_col), F.lit(BUCKETS)).cast("int"))
 
 
-def _offset_keys(rows: DataFrame, key: str, order_by: list[str], start: int, key_type: str) -> DataFrame:
+def _values(df: DataFrame, column: str) -> set:
+    """The distinct values of a column that has few."""
+    return {r[0] for r in df.select(column).distinct().collect()}
+
+
+def _number(rows: DataFrame, key: str, order_by: list[str], last: int, key_type: str) -> tuple[DataFrame, int]:
+    """``rows`` with ``key`` counting on from ``last``, and the last key given."""
     keyed = assign_keys(rows, key, order_by, key_type=key_type)
-    return keyed.withColumn(key, (F.col(key) + F.lit(start)).cast(key_type))
+    keyed = keyed.withColumn(key, (F.col(key) + F.lit(last)).cast(key_type))
+    return keyed, keyed.agg(F.coalesce(F.max(key), F.lit(last))).first()[0]
 
 
-MONTH = "purchase_month"
+def _append_seen(spark: SparkSession, path: str, batch: DataFrame, buckets: set) -> DataFrame:
+    """Append ``batch`` to a log of seen feed rows and return the log's rows in
+    ``buckets``, the hash buckets of the batch's order ids.
+
+    Rows whose ``_ord`` is already logged are skipped, so a replayed batch adds
+    nothing.  The log is kept in those buckets, and no other one is read.
+    """
+    batch = _bucket(batch, "order_id")
+
+    def seen() -> DataFrame:
+        return spark.read.schema(batch.schema).parquet(path).where(F.col(BUCKET).isin(buckets))
+    new = batch
+    if paths.exists(spark, paths.join(path, "_SUCCESS")):
+        new = batch.join(seen().select(ORD), ORD, "left_anti").select(batch.columns)
+    new.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
+    return seen().drop(BUCKET)
 
 
 def _month(df: DataFrame) -> DataFrame:
@@ -65,52 +79,45 @@ def merge_fact_batch(spark: SparkSession, root: str, orders_batch: DataFrame, it
     """Merge one batch of staged order rows and order lines into the fact.
 
     Orders touched by the batch (a new or changed order row, or new lines) are
-    rebuilt from all rows seen so far.  The fact is kept per purchase month:
-    a merge writes new files only for the months that hold touched orders
-    (before or after the change) and then publishes a new month manifest in
-    one step, so readers see the previous fact or the merged one, never a mix.
-    Nothing is deleted; months the batch does not touch are not read or
-    written.  Returns the merged fact.
+    rebuilt from their rows seen so far; of an order's own rows, the last by
+    feed position counts.  The seen rows are kept in hash buckets of order_id
+    and the fact per purchase month.  A merge reads the buckets of its order
+    ids and the months in which those orders were ever placed, writes new files
+    for the months that hold them, and publishes a new month manifest in one
+    step, so readers see the previous fact or the merged one, never a mix.
+    Nothing is deleted.  Returns the merged fact.
     """
-    orders = _append_seen(spark, paths.join(root, "seen_orders"), orders_batch)
-    items = _append_seen(spark, paths.join(root, "seen_items"), items_batch)
-    touched = materialize(orders_batch.select("order_id").unionByName(items_batch.select("order_id"))
-                          .where(F.col("order_id").isNotNull()).distinct())
-    rebuilt = _month(build_fact_order_delivery(
-        orders.join(touched, "order_id", "left_semi"), items.join(touched, "order_id", "left_semi"),
-        dim_date, dim_customer, dim_seller, load_ts).drop("order_delivery_key"))
-    prev = read_merged_fact(spark, root)
-    if prev is not None:
-        prev = _month(prev)
-        old = prev.join(touched, "order_id", "left_semi").select(
-            "order_id", "order_delivery_key", F.col(MONTH).alias("_old_month"))
-        rebuilt = rebuilt.join(old.drop("_old_month"), "order_id", "left")
-        start = int(prev.agg(F.coalesce(F.max("order_delivery_key"), F.lit(0))).first()[0])
-        months = old.select(F.col("_old_month").alias(MONTH)).unionByName(rebuilt.select(MONTH)).distinct()
-        kept = prev.join(F.broadcast(months), prev[MONTH].eqNullSafe(months[MONTH]), "left_semi") \
-            .join(touched, "order_id", "left_anti")
-    else:
-        rebuilt = rebuilt.withColumn("order_delivery_key", F.lit(None).cast("bigint"))
-        start, kept, months = 0, None, rebuilt.select(MONTH).distinct()
-    fresh = _offset_keys(rebuilt.where(F.col("order_delivery_key").isNull()).drop("order_delivery_key"),
-                         "order_delivery_key", ["order_id", "dw_load_timestamp"], start, "bigint")
-    cols = FACT.fieldNames() + [MONTH]
-    out = fresh.select(*cols).unionByName(rebuilt.where(F.col("order_delivery_key").isNotNull()).select(*cols))
-    if kept is not None:
-        out = out.unionByName(kept.select(*cols))
-    store.replace_parts(out, root, "fact_order_delivery", MONTH, {r[MONTH] for r in months.collect()})
+    table = "fact_order_delivery"
+    touched = materialize(_bucket(orders_batch.select("order_id").unionByName(items_batch.select("order_id"))
+                                  .where(F.col("order_id").isNotNull()).distinct(), "order_id"))
+    buckets, ids = _values(touched, BUCKET), touched.select("order_id")
+    orders, items = (_append_seen(spark, paths.join(root, log), batch.where(F.col("order_id").isNotNull()), buckets)
+                     .join(ids, "order_id", "left_semi")
+                     for log, batch in (("seen_orders", orders_batch), ("seen_items", items_batch)))
+    rebuilt = fact_rows(keep_last(orders, ["order_id"], ORD), items, dim_date, load_ts, dim_customer, dim_seller)
+
+    # Purchases outside the calendar have no month in the fact.
+    placed = to_timestamp(F.col("order_purchase_timestamp"))
+    months = _values(orders.select((F.year(placed) * 100 + F.month(placed)).alias(MONTH)), MONTH) | {None}
+    prev = store.read_parts(spark, root, table, MONTH, FACT, months)
+    if prev is None:
+        prev = spark.createDataFrame([], FACT)
+    old = materialize(_month(prev.join(ids, "order_id", "left_semi")).select("order_id", "order_delivery_key", MONTH))
+    rebuilt = materialize(_month(rebuilt.join(old.drop(MONTH), "order_id", "left")))
+    fresh, last = _number(rebuilt.where(F.col("order_delivery_key").isNull()).drop("order_delivery_key"),
+                          "order_delivery_key", ["order_id"], store.last_key(spark, root, table), "bigint")
+    replaced = _values(old, MONTH) | _values(rebuilt, MONTH)
+    kept = _month(prev).where(F.col(MONTH).isin(replaced - {None}) | (F.col(MONTH).isNull() & F.lit(None in replaced)))
+    out = (conform(fresh, FACT)
+           .unionByName(conform(rebuilt.where(F.col("order_delivery_key").isNotNull()), FACT))
+           .unionByName(kept.join(ids, "order_id", "left_anti").select(FACT.fieldNames())))
+    store.replace_parts(_month(out), root, table, MONTH, replaced, last)
     return read_merged_fact(spark, root)
 
 
-BUCKET = "id_bucket"
-CUSTOMER_BUCKETS = 64  # stored tables depend on it
 _STATE = T.StructType(DIM_CUSTOMER.fields + [T.StructField(ORD, T.LongType())])
 
 
-def _bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)).cast("int"))
-
-
 def read_merged_customers(spark: SparkSession, root: str) -> DataFrame | None:
     """The merged customer dimension, or None before the first merge."""
     state = store.read_parts(spark, root, "dim_customer", BUCKET, _STATE)
@@ -130,38 +137,26 @@ def merge_dim_customer_batch(spark: SparkSession, root: str, customers_batch: Da
     An id takes the values of its latest record by feed position seen so far;
     it keeps its key and its first load time.  The dimension is kept in hash
     buckets of customer_id, and only the buckets holding the batch's ids are
-    rewritten.  Returns the merged dimension.
+    read and rewritten.  Returns the merged dimension.
     """
     latest = keep_last(customers_batch.drop("_load_timestamp"), ["customer_id"], ORD)
-    located = _on_id(located_customers(latest, geo_map, load_ts), latest.select("customer_id", ORD), "inner")
-    prev = store.read_parts(spark, root, "dim_customer", BUCKET, _STATE)
+    located = materialize(_on_id(located_customers(latest, geo_map, load_ts), latest.select("customer_id", ORD), "inner"))
+    touched = _values(_bucket(located, "customer_id"), BUCKET)
+    prev = store.read_parts(spark, root, "dim_customer", BUCKET, _STATE, touched)
     if prev is None:
-        start, keep = 0, None
-        merged = located.withColumn("customer_key", F.lit(None).cast("int"))
-    else:
-        start = int(prev.agg(F.coalesce(F.max("customer_key"), F.lit(0))).first()[0])
-        ids = located.select("customer_id")
-        old = _on_id(prev, ids, "left_semi").select(
-            "customer_id", "customer_key", F.col(ORD).alias("_old_ord"),
-            F.col("effective_start_date").alias("_old_start"))
-        merged = _on_id(located, old, "left")
-        # A batch row older than the stored version loses.
-        merged = merged.where(F.col("_old_ord").isNull() | (F.col(ORD) > F.col("_old_ord")))
-        merged = merged.withColumn("effective_start_date",
-                                   F.coalesce(F.col("_old_start"), F.col("effective_start_date")))
-        merged = merged.drop("_old_ord", "_old_start")
-        touched = _bucket(ids).select(BUCKET).distinct()
-        keep = _on_id(_bucket(prev).join(F.broadcast(touched), BUCKET, "left_semi"),
-                      merged.select("customer_id"), "left_anti")
-    fresh = _offset_keys(merged.where(F.col("customer_key").isNull()).drop("customer_key"),
-                         "customer_key", ["customer_id"], start, "int")
-    cols = _STATE.fieldNames()
-    out = fresh.select(*cols).unionByName(merged.where(F.col("customer_key").isNotNull()).select(*cols))
-    if keep is not None:
-        out = out.unionByName(keep.select(*cols))
-    replaced = {r[BUCKET] for r in _bucket(located.select("customer_id")).select(BUCKET)
-                .distinct().collect()}
-    store.replace_parts(_bucket(materialize(out)), root, "dim_customer", BUCKET, replaced)
+        prev = spark.createDataFrame([], _STATE)
+    old = prev.select("customer_id", "customer_key", F.col(ORD).alias("_old_ord"),
+                      F.col("effective_start_date").alias("_old_start"))
+    # A batch row older than the stored version loses.
+    merged = materialize(
+        _on_id(located, old, "left").where(F.col("_old_ord").isNull() | (F.col(ORD) > F.col("_old_ord")))
+        .withColumn("effective_start_date", F.coalesce("_old_start", "effective_start_date")))
+    fresh, last = _number(merged.where(F.col("customer_key").isNull()).drop("customer_key"), "customer_key",
+                          ["customer_id"], store.last_key(spark, root, "dim_customer"), "int")
+    out = (conform(fresh, _STATE)
+           .unionByName(conform(merged.where(F.col("customer_key").isNotNull()), _STATE))
+           .unionByName(_on_id(prev, merged.select("customer_id"), "left_anti")))
+    store.replace_parts(_bucket(out, "customer_id"), root, "dim_customer", BUCKET, touched, last)
     return read_merged_customers(spark, root)
 
 
@@ -185,23 +180,19 @@ def merge_customer_history(spark: SparkSession, root: str, customers_load: DataF
     hold changed ids are rewritten.  Loads must come in the order of their times.
     """
     opened = located_customers(customers_load, geo_map, load_ts)
-    prev = read_customer_history(spark, root)
-    start = 0
-    if prev is not None:
-        current = prev.where("is_current").select("customer_id", F.struct(*TRACKED).alias("_known"))
-        opened = _on_id(opened, current, "left").where(~F.struct(*TRACKED).eqNullSafe(F.col("_known"))).drop("_known")
-        start = int(prev.agg(F.coalesce(F.max("customer_key"), F.lit(0))).first()[0])
-    opened = _offset_keys(opened, "customer_key", ["customer_id"], start, "int")  # checkpointed
-    touched = {r[BUCKET] for r in _bucket(opened).select(BUCKET).distinct().collect()}
-    if prev is not None and not touched:
-        return prev
-    out = opened.select(*DIM_CUSTOMER.fieldNames())
-    if prev is not None:
-        ended = F.col("is_current") & F.col("_changed").isNotNull()
-        kept = _on_id(_bucket(prev).where(F.col(BUCKET).isin(touched)),
-                      opened.select("customer_id", F.lit(True).alias("_changed")), "left")
-        out = out.unionByName(kept.withColumns({
-            "effective_end_date": F.when(ended, load_ts_literal(load_ts)).otherwise(F.col("effective_end_date")),
-            "is_current": F.col("is_current") & ~ended}).select(*DIM_CUSTOMER.fieldNames()))
-    store.replace_parts(_bucket(out), root, HISTORY, BUCKET, touched)
+    prev = store.read_parts(spark, root, HISTORY, BUCKET, DIM_CUSTOMER,
+                            _values(_bucket(customers_load, "customer_id"), BUCKET))
+    if prev is None:
+        prev = spark.createDataFrame([], DIM_CUSTOMER)
+    current = prev.where("is_current").select("customer_id", F.struct(*TRACKED).alias("_known"))
+    opened = _on_id(opened, current, "left").where(~F.struct(*TRACKED).eqNullSafe(F.col("_known"))).drop("_known")
+    opened, last = _number(opened, "customer_key", ["customer_id"], store.last_key(spark, root, HISTORY), "int")
+    touched = _values(_bucket(opened, "customer_id"), BUCKET)
+    ended = F.col("is_current") & F.col("_changed").isNotNull()
+    kept = _on_id(_bucket(prev, "customer_id").where(F.col(BUCKET).isin(touched)),
+                  opened.select("customer_id", F.lit(True).alias("_changed")), "left")
+    out = opened.select(*DIM_CUSTOMER.fieldNames()).unionByName(kept.withColumns({
+        "effective_end_date": F.when(ended, load_ts_literal(load_ts)).otherwise(F.col("effective_end_date")),
+        "is_current": F.col("is_current") & ~ended}).select(*DIM_CUSTOMER.fieldNames()))
+    store.replace_parts(_bucket(out, "customer_id"), root, HISTORY, BUCKET, touched, last)
     return read_customer_history(spark, root)

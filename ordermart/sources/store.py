@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.sources import paths
 
@@ -92,25 +93,35 @@ def _part_path(root: str, table: str, batch: str, column: str, value) -> str:
     return paths.join(root, table, "_parts", batch, f"{column}={NULL_PART if value is None else value}")
 
 
-def read_parts(spark: SparkSession, root: str, table: str, column: str, schema) -> DataFrame | None:
+def read_parts(spark: SparkSession, root: str, table: str, column: str, schema,
+               parts: set | None = None) -> DataFrame | None:
     """A table kept in parts: for each part, the files of the write that last
-    replaced it, as listed by the published manifest (one row per part).
-    The part column itself is not returned; derive it from the data."""
+    replaced it, as listed by the published manifest (one row per part).  With
+    ``parts``, only those are opened.  The part column itself is not returned;
+    derive it from the data."""
     manifest = read_table(spark, root, f"{table}_manifest")
     if manifest is None:
         return None
-    locations = [_part_path(root, table, r["batch"], column, r["part"]) for r in manifest.collect()]
+    locations = [_part_path(root, table, r["batch"], column, r["part"]) for r in manifest.collect()
+                 if r["batch"] and (parts is None or r["part"] in parts)]
     if not locations:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*locations)
 
 
-def replace_parts(df: DataFrame, root: str, table: str, column: str, replaced: set) -> None:
+def last_key(spark: SparkSession, root: str, table: str) -> int:
+    """The largest surrogate key given so far in a table kept in parts; 0 before the first."""
+    manifest = read_table(spark, root, f"{table}_manifest")
+    return 0 if manifest is None else manifest.agg(F.max("last_key")).first()[0] or 0
+
+
+def replace_parts(df: DataFrame, root: str, table: str, column: str, replaced: set, last_key: int) -> None:
     """Write ``df`` (which holds the whole new content of every part in
     ``replaced``) as new files, then publish a manifest in which those parts
     point to the new files and all other parts stay as they were.  Parts in
-    ``replaced`` that ``df`` leaves empty drop out.  Nothing is deleted, and
-    readers see the old table or the new one."""
+    ``replaced`` that ``df`` leaves empty have no files.  Nothing is deleted, and
+    readers see the old table or the new one.  ``last_key`` is the largest
+    surrogate key given so far, so that the next write need not look for it."""
     spark = df.sparkSession
     batch = new_version_id("b")
     batch_dir = paths.join(root, table, "_parts", batch)
@@ -122,7 +133,7 @@ def replace_parts(df: DataFrame, root: str, table: str, column: str, replaced: s
             v = name.split("=", 1)[1]
             written.add(None if v == NULL_PART else int(v))
     manifest = read_table(spark, root, f"{table}_manifest")
-    entries = [] if manifest is None else [(r["part"], r["batch"]) for r in manifest.collect()
-                                           if r["part"] not in replaced and r["part"] not in written]
-    entries += [(p, batch) for p in written]
-    replace_table(spark.createDataFrame(entries, "part int, batch string"), root, f"{table}_manifest")
+    entries = {} if manifest is None else {r["part"]: r["batch"] for r in manifest.collect()}
+    entries |= dict.fromkeys(replaced) | dict.fromkeys(written, batch)
+    replace_table(spark.createDataFrame([(p, b, last_key) for p, b in entries.items()],
+                                        "part int, batch string, last_key bigint"), root, f"{table}_manifest")

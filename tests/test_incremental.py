@@ -4,7 +4,9 @@ from ordermart.operators.rows import materialize
 from ordermart.plans.calendar import build_dim_date
 from ordermart.plans.dimensions import build_dim_customer, build_dim_seller, build_geo_map
 from ordermart.plans.fact import build_fact_order_delivery
-from ordermart.plans.incremental import merge_dim_customer_batch, merge_fact_batch
+from ordermart.plans.incremental import BUCKET, MONTH, _bucket, merge_dim_customer_batch, merge_fact_batch
+from ordermart.schemas import FACT
+from ordermart.sources import store
 from ordermart.sources.feeds import DEFAULT_LOAD_TS, stage_rows
 from tests.feeds import customer, feed_frame, item, order, standard_feeds
 
@@ -47,6 +49,34 @@ def test_fact_merge_equals_rebuild(spark, tmp_path):
     assert sorted(keys.values()) == list(range(1, len(keys) + 1))
 
 
+def test_fact_merge_reads_only_touched_parts(spark, tmp_path):
+    feeds = standard_feeds()
+    may = order("m1", "c1", purchased="2017-05-01 10:00:00", ord_=9)
+    geo = materialize(build_geo_map(_staged(spark, "raw_geolocation", feeds["geolocation"])))
+    cal = materialize(build_dim_date(spark))
+    cust = materialize(build_dim_customer(_staged(spark, "raw_customers", feeds["customers"]), geo, DEFAULT_LOAD_TS))
+    sell = materialize(build_dim_seller(_staged(spark, "raw_sellers", feeds["sellers"]), geo, DEFAULT_LOAD_TS))
+    root = str(tmp_path)
+
+    def merge(orders, items):
+        merge_fact_batch(spark, root, _staged(spark, "raw_orders", orders), _staged(spark, "raw_order_items", items),
+                         cal, cust, sell, DEFAULT_LOAD_TS)
+    merge([*feeds["orders"], may], [*feeds["order_items"], item("m1", "1", "s1", "2.00", "1.00", 9)])
+    bucket = _bucket(spark.createDataFrame([("m1",)], "order_id string"), "order_id").first()[BUCKET]
+    untouched = [f for log in ("seen_orders", "seen_items") for f in (tmp_path / log).glob(f"{BUCKET}=*/*.parquet")
+                 if f.parent.name != f"{BUCKET}={bucket}"]
+    untouched += (tmp_path / "fact_order_delivery").glob(f"_parts/*/{MONTH}=201703/*.parquet")
+    assert len(untouched) > 2
+    for f in untouched:
+        f.write_bytes(b"corrupted on purpose for this test, so that reading it fails")
+    # A second line, then the order itself changes its month.
+    merge([], [item("m1", "2", "s1", "3.00", "1.00", 10)])
+    merge([order("m1", "c1", purchased="2017-06-01 10:00:00", ord_=11)], [])
+    fact = store.read_parts(spark, root, "fact_order_delivery", MONTH, FACT, {201705, 201706})
+    assert [(r.order_id, r.order_delivery_key, r.purchase_date_key, r.item_count, str(r.total_price))
+            for r in fact.collect()] == [("m1", 1, 20170601, 2, "5.00")]
+
+
 def test_customer_merge_keeps_keys_and_takes_latest(spark, tmp_path):
     geo = materialize(build_geo_map(_staged(spark, "raw_geolocation", standard_feeds()["geolocation"])))
     root = str(tmp_path)
