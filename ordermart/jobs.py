@@ -130,8 +130,7 @@ def entity_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_fact_order_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    w, _ = _warehouse(spark, source_dir)
-    return w.fact
+    return build_warehouse(_staged(spark, source_dir), DEFAULT_LOAD_TS, materialized=False).fact
 
 
 def unmatched_orders_and_items(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -172,12 +172,13 @@ def entity_key_lookup(orders: DataFrame, items: DataFrame, dim_customer: DataFra
 def fact_rows(orders: DataFrame, items: DataFrame, dim_date: DataFrame, load_ts: dt.datetime,
               dim_customer: DataFrame | None = None, dim_seller: DataFrame | None = None,
               money: DecimalType = MONEY) -> DataFrame:
-    """The fact's rows before the surrogate key: cost, counts, milestone date
-    keys, durations and lateness, plus customer_key and seller_key for the
-    dimensions given (omitted otherwise).  Lazy: nothing runs until used, so
+    """The fact's rows: cost, counts, milestone date keys, durations and
+    lateness, plus customer_key and seller_key for the dimensions given
+    (omitted otherwise) and order_delivery_key if ``orders`` have one.  Lazy: nothing runs until used, so
     a caller that reads a few columns lets Catalyst drop the rest."""
+    own_key = [c for c in orders.columns if c == "order_delivery_key"]
     parsed = orders.select(
-        ORD, "order_id", "customer_id", "order_status",
+        ORD, "order_id", "customer_id", "order_status", *own_key,
         *[to_timestamp(F.col(src)).alias(dst) for dst, src in MILESTONES.items()])
     base = orders_with_items(parsed, item_rollup(items, money))
     m = _measures_of(base)
@@ -186,18 +187,29 @@ def fact_rows(orders: DataFrame, items: DataFrame, dim_date: DataFrame, load_ts:
     base = entity_keys(base, dim_customer, dim_seller)
     keys = [k for k, d in (("customer_key", dim_customer), ("seller_key", dim_seller)) if d is not None]
     return base.select(
-        ORD, "order_id", *DATE_ROLES, *keys, "order_status", *m.keys(), "item_count",
+        ORD, "order_id", *own_key, *DATE_ROLES, *keys, "order_status", *m.keys(), "item_count",
         "total_freight_value", "total_price",
         F.lit(1).cast("short").alias("order_count"), load_ts_literal(load_ts).alias("dw_load_timestamp"))
 
 
+def order_keys(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """order_delivery_key, 1..N by order id, for every order row with lines.
+
+    Only ids and feed positions are sorted and written here, not the fact."""
+    matched = orders.select("order_id", ORD).join(items.select("order_id"), "order_id", "left_semi")
+    return assign_keys(matched, "order_delivery_key", ["order_id", ORD], key_type="bigint")
+
+
 def build_fact_order_delivery(orders: DataFrame, items: DataFrame, dim_date: DataFrame,
                               dim_customer: DataFrame, dim_seller: DataFrame,
-                              load_ts: dt.datetime) -> DataFrame:
+                              load_ts: dt.datetime, keys: DataFrame | None = None) -> DataFrame:
     """One row per order row with lines: cost, counts, milestone date keys,
     durations, lateness and dimension keys; ``order_delivery_key`` is 1..N by
     order id.  Rows that break a load constraint are kept for the loader to
-    refuse."""
-    rows = fact_rows(orders, items, dim_date, load_ts, dim_customer, dim_seller)
-    keyed = assign_keys(rows, "order_delivery_key", ["order_id", ORD], key_type="bigint")
-    return conform(keyed, FACT)
+    refuse.  The rows are computed when they are used; the keys at once, unless
+    ``keys`` holds the result of ``order_keys``."""
+    keys = (order_keys(orders, items) if keys is None else keys).withColumnRenamed(ORD, "_at")
+    # A range, not an equality, on the feed position: so this join and that with
+    # the lines both part the orders by order_id alone, in one shuffle.
+    numbered = orders.join(keys, "order_id").where(F.col(ORD).between(F.col("_at"), F.col("_at"))).drop("_at")
+    return conform(fact_rows(numbered, items, dim_date, load_ts, dim_customer, dim_seller), FACT)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.functions.parse import to_timestamp
+from ordermart.operators.concurrent import run_all
 from ordermart.operators.rows import assign_keys, conform, keep_last, materialize
 from ordermart.plans.dimensions import located_customers
 from ordermart.plans.fact import fact_rows
@@ -91,9 +92,10 @@ def merge_fact_batch(spark: SparkSession, root: str, orders_batch: DataFrame, it
     touched = materialize(_bucket(orders_batch.select("order_id").unionByName(items_batch.select("order_id"))
                                   .where(F.col("order_id").isNotNull()).distinct(), "order_id"))
     buckets, ids = _values(touched, BUCKET), touched.select("order_id")
-    orders, items = (_append_seen(spark, paths.join(root, log), batch.where(F.col("order_id").isNotNull()), buckets)
-                     .join(ids, "order_id", "left_semi")
-                     for log, batch in (("seen_orders", orders_batch), ("seen_items", items_batch)))
+    orders, items = (seen.join(ids, "order_id", "left_semi") for seen in run_all(
+        [lambda log=log, batch=batch: _append_seen(spark, paths.join(root, log),
+                                                   batch.where(F.col("order_id").isNotNull()), buckets)
+         for log, batch in (("seen_orders", orders_batch), ("seen_items", items_batch))]))
     rebuilt = fact_rows(keep_last(orders, ["order_id"], ORD), items, dim_date, load_ts, dim_customer, dim_seller)
 
     # Purchases outside the calendar have no month in the fact.

@@ -113,7 +113,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
     done = {t: store.completed_versions(spark, dwh_root, t, run_id) for t in TABLES}
     versions: dict[str, str] = {t: v[0] for t, v in done.items() if v}
     if len(versions) < len(TABLES):
-        built = build_warehouse(staged, load_ts, start, end)
+        built = build_warehouse(staged, load_ts, start, end, materialized=False)
         todo = [t for t in TABLES if t not in versions]
         written = run_all([lambda t=t: store.write_version(built.table(t), dwh_root, t,
                                                            store.new_version_id(run_id)) for t in todo])

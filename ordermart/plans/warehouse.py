@@ -11,7 +11,7 @@ from ordermart.operators.concurrent import run_all
 from ordermart.operators.rows import materialize
 from ordermart.plans.calendar import CALENDAR_END, CALENDAR_START, build_dim_date
 from ordermart.plans.dimensions import build_dim_customer, build_dim_seller, build_geo_map
-from ordermart.plans.fact import build_fact_order_delivery
+from ordermart.plans.fact import build_fact_order_delivery, order_keys
 from ordermart.sources.feeds import DEFAULT_LOAD_TS, Staged
 from ordermart.sources.paths import work_dir
 
@@ -38,23 +38,27 @@ class Warehouse:
 
 
 def build_warehouse(staged: Staged, load_ts: dt.datetime = DEFAULT_LOAD_TS,
-                    start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> Warehouse:
+                    start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+                    materialized: bool = True) -> Warehouse:
     """Calendar, geo map, both dimensions and the fact.
 
-    The geo map is materialized once and shared by both dimensions; each
-    dimension and the fact are materialized by their key assignment, so the
-    returned frames are cheap to scan again.  Independent parts (calendar and
-    geo map, then the two dimensions) run as concurrent jobs.
+    The geo map is materialized once and shared by both dimensions, and each
+    dimension is materialized by its key assignment.  So is the fact, to be
+    scanned again cheaply, unless ``materialized`` is false: a caller that
+    writes it as a table then computes and writes it once.  Independent parts
+    (calendar and geo map, then the two dimensions and the fact's keys) run as
+    concurrent jobs.
     """
     spark = staged.spark
     work_dir(spark)
     dim_date, geo = run_all([lambda: materialize(build_dim_date(spark, start, end)),
                              lambda: materialize(build_geo_map(staged.geolocation))])
-    dim_customer, dim_seller = run_all([lambda: build_dim_customer(staged.customers, geo, load_ts),
-                                        lambda: build_dim_seller(staged.sellers, geo, load_ts)])
+    dim_customer, dim_seller, keys = run_all([lambda: build_dim_customer(staged.customers, geo, load_ts),
+                                              lambda: build_dim_seller(staged.sellers, geo, load_ts),
+                                              lambda: order_keys(staged.orders, staged.items)])
     fact = build_fact_order_delivery(staged.orders, staged.items, dim_date, dim_customer,
-                                     dim_seller, load_ts)
-    return Warehouse(dim_date, dim_customer, dim_seller, fact)
+                                     dim_seller, load_ts, keys)
+    return Warehouse(dim_date, dim_customer, dim_seller, materialize(fact) if materialized else fact)
 
 
 def read_warehouse(read) -> Warehouse:
