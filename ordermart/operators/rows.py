@@ -70,8 +70,10 @@ def assign_keys(df: DataFrame, key: str, order_by: Sequence[str], key_type: str
     for p in range(parts):
         offsets.append(total)
         total += int(sizes.get(p, 0))
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part") + 1) \
-        if offsets else F.lit(0).cast("bigint")
+    # One text literal, which the optimizer turns into an array once: a literal
+    # per partition would make a slow plan on a large cluster.
+    listed = F.split(F.lit(",".join(map(str, offsets or [0]))), ",").cast("array<bigint>")
+    offset = F.element_at(listed, F.col("_part") + 1)
     return pos.select(
         (offset + F.col("_pos") + F.lit(1)).cast(key_type).alias(key),
         *[F.col(c) for c in df.columns],
