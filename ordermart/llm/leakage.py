@@ -114,10 +114,11 @@ class ItemIndex:
 
     def matches(self, text: str | None, overlap: float) -> dict[str, tuple[float, float, float]]:
         """item_id to (score, question overlap, answer overlap) of its best
-        passage, where both overlaps reach ``overlap``.
+        passage that holds at least ``overlap`` of the item's runs of five words.
 
-        An overlap is the share of the item's runs of five words that the
-        passage holds; a run belongs to the part in which it ends.
+        Question and answer overlap are the same share for each part; a run
+        belongs to the part in which it ends.  They don't decide: one changed
+        word can break all runs of a short answer.
         """
         words = words_of(text)
         found: dict[str, tuple[float, float, float]] = {}
@@ -128,7 +129,7 @@ class ItemIndex:
             runs = [tuple(item[i:i + SHINGLE_WORDS]) in held for i in range(len(item) - SHINGLE_WORDS + 1)]
             cut = max(0, question - SHINGLE_WORDS + 1)
             asked, answered = (sum(r) / len(r) if r else 1.0 for r in (runs[:cut], runs[cut:]))
-            if min(asked, answered) >= overlap and (score, asked, answered) > found.get(item_id, (0.0, 0.0, 0.0)):
+            if sum(runs) / len(runs) >= overlap and (score, asked, answered) > found.get(item_id, (0.0, 0.0, 0.0)):
                 found[item_id] = (score, asked, answered)
         return found
 
@@ -136,7 +137,8 @@ class ItemIndex:
 def contaminated(docs: DataFrame, items: DataFrame, overlap: float = 0.8) -> DataFrame:
     """One row per document and test item that it contains: doc_id, item_id,
     score (BM25, 1 if all of the item's words are there), question_overlap and
-    answer_overlap.
+    answer_overlap.  A document contains an item when a passage of it holds at
+    least ``overlap`` of the item's runs of five words, so edited copies count.
 
     Every passage of every ``docs`` text (doc_id, text) queries an index of
     ``items`` (item_id, text).  Items of fewer than five words say too little

@@ -9,15 +9,12 @@ def words(r, n):
     return [f"w{r.randrange(3000)}" for _ in range(n)]
 
 
-def overlap(item, question, text):
-    """Both overlaps with the whole text, run by run."""
+def overlap(item, text):
+    """The share of the item's runs of five words that the whole text holds."""
     text = leakage.words_of(text)
     held = {tuple(text[i:i + 5]) for i in range(len(text) - 4)}
     item = leakage.words_of(item)
-    parts = [[], []]
-    for i in range(len(item) - 4):
-        parts[i + 5 > question].append(tuple(item[i:i + 5]) in held)
-    return min(sum(p) / len(p) if p else 1.0 for p in parts)
+    return sum(tuple(item[i:i + 5]) in held for i in range(len(item) - 4)) / (len(item) - 4)
 
 
 def test_matches_equal_brute_force(spark, monkeypatch):
@@ -34,7 +31,7 @@ def test_matches_equal_brute_force(spark, monkeypatch):
             text += item + words(r, r.randrange(300))
         docs.append((n, " ".join(text).upper()))
     want = {(d, i) for d, t in docs for i, s in items
-            if len(leakage.words_of(s)) >= 5 and overlap(s, leakage.question_words(s), t) >= 0.8}
+            if len(leakage.words_of(s)) >= 5 and overlap(s, t) >= 0.8}
     assert len(want) > 30
     tables = (spark.createDataFrame(docs, "doc_id bigint, text string").withColumn("score", F.lit(1)),
               spark.createDataFrame(items, "item_id int, text string"))
@@ -46,6 +43,17 @@ def test_matches_equal_brute_force(spark, monkeypatch):
     assert {x.doc_id for x in kept.collect()} == {d for d, _ in docs} - {d for d, _ in want}
 
 
+def test_one_changed_word_hides_no_item():
+    r = random.Random(3)
+    for end in (". ", "? "):
+        item = words(r, 40)
+        index = leakage.ItemIndex([("1", " ".join(item[:30]) + end + " ".join(item[30:]) + ".")])
+        for n in range(40):
+            copy = words(r, 50) + item[:n] + ["changed"] + item[n + 1:] + words(r, 50)
+            assert "1" in index.matches(" ".join(copy), 0.8)
+        assert not index.matches(" ".join(item[:30]), 0.8)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words that are long enough")], "doc_id bigint, text string")
     items = spark.createDataFrame([(1, "some words that are long enough")], "item_id int, text string")
