@@ -40,3 +40,23 @@ def test_short_runs_may_recur(spark):
     rows = [(i, sentence(r) + " Yes. No. " + sentence(r)) for i in range(30)]
     got = passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {x.doc_id: x.text for x in got} == dict(rows)
+
+
+def test_long_passages_need_no_whole_sentences(spark):
+    r = random.Random(6)
+    words = lambda n: [f"w{r.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for n in range(0, 200, 2):  # 50 words that recur inside other sentences, with one sentence end or none
+        shared = words(50)
+        if n % 4:
+            shared[r.randrange(50)] += "."
+        rows += [(n + k, " ".join(words(r.randrange(40)) + shared + words(r.randrange(40)))) for k in (0, 1)]
+    got = passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    for x in got:
+        lost = len(dict(rows)[x.doc_id].split()) - len(x.text.split())
+        assert 12 <= lost <= 50 and x.removed_sentences in (1, 2) if x.doc_id % 2 else lost == x.removed_sentences == 0
+
+
+def test_a_repeated_word_keeps_its_first_run(spark):
+    docs = spark.createDataFrame([(1, "word " * 500)], "doc_id bigint, text string")
+    assert 12 <= len(passages.drop_repeated_passages(docs).first().text.split()) < 50
