@@ -9,7 +9,9 @@ from ordermart.llm.tables import saved
 
 MALE = "Mr|Sir|Herr|Monsieur|Señor|господин|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|госпожа|Госпожа"
-NAME = r"\p{Lu}[\p{L}'’-]++"
+#: A name without the 's of a possessive; initials may stand before it.
+NAME = rf"(?!(?:{MALE}|{FEMALE})\b)\p{{Lu}}(?:\p{{L}}|['’-](?!s\b)(?=\p{{L}}))++"
+NAMES = rf"(?:\p{{Lu}}\. )*{NAME}(?: (?:\p{{Lu}}\. )*{NAME})*"
 #: Every kind starts where no word or number is under way.
 ENTITY = r"(?<![\p{L}\d.+_-])(?:" + "|".join([
     r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",                       # e-mail address
@@ -19,18 +21,18 @@ ENTITY = r"(?<![\p{L}\d.+_-])(?:" + "|".join([
     r"\d{3}-\d{2}-\d{4}(?![\d-])",                                                 # social security number
     r"\d(?:[ -]?\d){12,18}(?![\p{L}\d])",                                          # card number
     r"(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\d])",                               # secret token
-    rf"(?:{MALE}|{FEMALE})\.? {NAME}(?: {NAME})?",                                 # person with a title
+    rf"(?:{MALE}|{FEMALE})\.? {NAMES}",                                             # person with a title
 ]) + ")"
 
 
 def _parts(found: Column) -> Column:
     """What is replaced on its own in a match, as kind:text.  A person's given
-    name and surname are apart, so that a later mention by surname agrees."""
+    names and surname are apart, so that a later mention by one of them agrees."""
     words = F.split(found, " ")
     given = F.when(F.get(words, F.lit(0)).rlike(rf"^(?:{MALE})\b"), F.lit("him:")).otherwise(F.lit("her:"))
-    person = F.when(F.size(words) == 3, F.array(F.concat(F.lit("title:"), words[0]), F.concat(given, words[1]),
-                                                F.concat(F.lit("surname:"), words[2]))) \
-        .otherwise(F.array(F.concat(F.lit("title:"), words[0]), F.concat(F.lit("surname:"), F.get(words, F.lit(1)))))
+    person = F.transform(words, lambda word, n: F.concat(
+        F.when((n == 0) | word.endswith("."), F.lit("title:")).when(n == F.size(words) - 1, F.lit("surname:"))
+        .otherwise(given), word))
     return (F.when(found.rlike(rf"^(?:{MALE}|{FEMALE})\.? "), person)
             .when(found.contains("@"), F.array(F.concat(F.lit("email:"), found)))
             .when(found.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), F.array(F.concat(F.lit("ip:"), found)))
@@ -104,11 +106,24 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             "entity", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt"))
 
 
+def _without_names(text: Column, surrogates: Column) -> Column:
+    """``text`` with the names in ``surrogates`` replaced where they stand without
+    a title.  Long names go first, as they may hold short ones.  No surrogate is
+    itself a name to replace."""
+    names = F.transform(F.filter(F.map_entries(surrogates), lambda e: e["key"].rlike("^(him|her|surname):")),
+                        lambda e: F.struct(F.length(F.substring_index(e["key"], ":", -1)).alias("size"),
+                                           e["key"].startswith("surname:").alias("last"),
+                                           F.substring_index(e["key"], ":", -1).alias("name"), e["value"].alias("new")))
+    return F.aggregate(F.reverse(F.array_sort(names)), text, lambda so_far, n: F.regexp_replace(
+        so_far, F.concat(F.lit(r"(?<![\p{L}\d_])"), n["name"], F.lit(r"(?![\p{L}\d_])")), n["new"]))
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data and secrets in ``text`` replaced.
 
     E-mail and IPv4 addresses, phone, card and social security numbers, secret
-    tokens and names that follow a title get surrogates of the same kind,
+    tokens and names that follow a title, also where the same text repeats one
+    of them without it, get surrogates of the same kind,
     format, script and gender, drawn with the secret ``key``.  An entity has
     one surrogate wherever it occurs, and no two share one.  Texts without
     such data, empty and NULL ones stay as they are; so do all other columns.
@@ -121,7 +136,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     surrogates = assign_surrogates(found.select("entity").distinct(), key)
     maps = (found.join(surrogates, "entity").groupBy("_text")
             .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_surrogates")))
-    gaps = F.split("text", ENTITY, -1)
+    gaps = F.transform(F.split("text", ENTITY, -1), lambda gap: _without_names(gap, F.col("_surrogates")))
     replaced = F.transform(matches, lambda m: F.array_join(
         F.transform(_parts(m), lambda p: F.element_at("_surrogates", p)), " "))
     text = F.concat(gaps[0], F.array_join(F.zip_with(replaced, F.slice(gaps, 2, F.size(gaps)),

@@ -38,6 +38,23 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert got == masked(spark) and got[8] != masked(spark, "other")[8]
 
 
+def test_no_name_of_a_person_stays(spark):
+    docs = spark.createDataFrame([
+        (1, "Mr. John Smith called. Smith's car left, John stayed. Smithson too."),
+        (2, "Lopez? Mrs. Anna Maria Lopez and Mr. J. Berg Mrs. Lopez-Berg. Maria, Berg, Lopez-Berg."),
+        (3, "Smith left."),
+    ], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in privacy.replace_personal_data(docs, "k").collect()}
+    john, smith, again, first = re.fullmatch(
+        r"Mr\. (\w+) (\w+) called\. (\w+)'s car left, (\w+) stayed\. Smithson too\.", got[1]).groups()
+    assert (again, first) == (smith, john) and smith != "Smith" and john != "John"
+    lopez, anna, maria, last, berg, both, *later = re.fullmatch(
+        r"(\w+)\? Mrs\. (\w+) (\w+) (\w+) and Mr\. J\. (\w+) Mrs\. (\w+)\. (\w+), (\w+), (\w+)\.", got[2]).groups()
+    assert lopez == last and later == [maria, berg, both]
+    assert not {"Anna", "Maria", "Lopez", "Berg"} & set(re.findall(r"\w+", got[2]))
+    assert got[3] == "Smith left."
+
+
 def test_collisions_are_drawn_again(spark):
     # One letter before the @ leaves few surrogates, so many collide at first.
     values = [f"email:{a}{b}@x.test" for a in "abcdefghijklmnopqrstuvwxyz" for b in "0123456789"]
