@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import archive, labelled, leakage, mixing, passages, privacy, quality, simhash, toxicity, vectors
+from ordermart.llm import (archive, codes, infill, labelled, leakage, mixing, passages, privacy, quality, repeats, simhash,
+                           toxicity, vectors)
 from ordermart.sources.paths import fresh_dir, join
 
 #: Weights of the mix, which sources take in turn.
@@ -87,3 +90,26 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its SimHash fingerprint and its component."""
     return (simhash.near_duplicates(read(spark, tables_dir, "documents"))
             .withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")))
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its fill-in-the-middle form, where the cuts are, and digests of the output and of the text read back from it."""
+    filled = infill.fill_in_middle(read(spark, tables_dir, "documents"))
+    return filled.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                         F.sha2("text", 256).alias("output_sha256"),
+                         F.sha2(infill.restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many bytes repeated strings of 200 bytes cover, in how many runs, and a digest of the rest."""
+    return (repeats.remove_repeated_bytes(read(spark, tables_dir, "documents"), length=200)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its code and error, its label's total error, and a digest of the codebooks."""
+    coded, codebooks = codes.compress(read(spark, tables_dir, "embeddings"))
+    digest = sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
