@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.bits import may_repeat, repeated_bits
+from ordermart.llm.bits import bit_table, may_hold
 from ordermart.llm.tables import saved
 
 #: Bytes that are hashed at once; a place in them takes 16 bits.
@@ -27,6 +27,11 @@ _POWERS = np.cumprod(np.append(np.uint64(1), np.full(CHUNK, _BASE, dtype=np.uint
 _INVERSES = np.cumprod(np.append(np.uint64(1), np.full(CHUNK, pow(_BASE, -1, 1 << 64), dtype=np.uint64)))
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 def anchor_bytes(length: int) -> int:
     """How long the anchor in each string of ``length`` bytes is."""
     return max(1, length * 2 // 5)
@@ -38,7 +43,8 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[n
     A string's anchor is the place in it where the next ``anchor_bytes`` have the
     smallest hash, the first one of equals.  It depends on the string alone, so
     equal strings have equal anchors at equal places.  Yields arrays with the
-    anchor's hash and place, and the first start and the end of each run.
+    anchor's hash and place, the first start and the end of each run, and a hash
+    of the bytes that its strings cover, the run's piece.
     """
     gram = anchor_bytes(length)
     width = length - gram + 1
@@ -47,9 +53,7 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[n
         n = min(len(part) - length + 1, CHUNK - length)
         part = part[:n + length - 1]
         sums = np.append(np.uint64(0), np.cumsum(part * _POWERS[:len(part)]))
-        hashes = (sums[gram:] - sums[:-gram]) * _INVERSES[:len(part) - gram + 1]
-        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        hashes ^= hashes >> np.uint64(32)
+        hashes = _mixed((sums[gram:] - sums[:-gram]) * _INVERSES[:len(part) - gram + 1])
         least = (hashes & ~np.uint64(CHUNK - 1)) | np.arange(len(hashes), dtype=np.uint64)
         step = 1
         while 2 * step <= width:
@@ -67,7 +71,8 @@ def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[n
         end = np.append(first[1:], n)
         inside = place[first] >= 0
         first, end = first[inside], end[inside]
-        yield hashes[place[first]], place[first] + at, first + at, end + at
+        pieces = _mixed((sums[end + length - 1] - sums[first]) * _INVERSES[first])
+        yield hashes[place[first]], place[first] + at, first + at, end + at, pieces
 
 
 def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -85,28 +90,60 @@ def _anchor_hashes(length: int):
     return run
 
 
-PIECES = "t1 bigint, t2 bigint, anchor bigint, lead int, starts array<int>, piece binary"
+def _runs_of(data: np.ndarray, ends: np.ndarray, rows: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Like ``anchors``, with the number of each run's text, the text's start and a hash of the run's place."""
+    for anchor, at, first, end, piece in anchors(data, ends, length):
+        text = np.searchsorted(ends, first, side="right")
+        begin = np.where(text > 0, ends[text - 1], 0)
+        place = _mixed(rows.view(np.uint64)[text] + (first - begin).astype(np.uint64) * np.uint64(_BASE))
+        yield anchor, at, first, end, piece, text, begin, place
 
 
-def _pieces(length: int, table):
-    """The parts of texts whose anchors may repeat: each run's strings, as one piece."""
+PLACES = "t1 bigint, t2 bigint, anchor bigint, lead int, id bigint, size int, starts array<int>, place bigint"
+
+
+def _places(length: int, table):
+    """The runs whose anchors may repeat.  Equal ones of a text share a row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = _joined(batch.column("text"))
             found: dict[tuple, list[int]] = {}
-            for h, place, first, end in anchors(np.frombuffer(data, np.uint8), ends, length):
-                own = may_repeat(table.value, h)
-                text = np.searchsorted(ends, first[own], side="right")
-                begin = np.where(text > 0, ends[text - 1], 0)
-                for t, b, a, p, f, e in zip(*(x.tolist() for x in (text, begin, h[own].view(np.int64), place[own],
-                                                                  first[own], end[own]))):
-                    found.setdefault((t, a, p - f, data[f:e + length - 1]), []).append(f - b)
-            text, anchor, lead, piece = zip(*found) if found else ((),) * 4
+            places = []
+            for anchor, at, first, end, piece, text, begin, place in _runs_of(
+                    np.frombuffer(data, np.uint8), ends, batch.column("row").to_numpy(), length):
+                own = may_hold(table.value, anchor)
+                columns = (text, anchor.view(np.int64), at - first, piece.view(np.int64), end - first, first - begin,
+                           place.view(np.int64))
+                for *run_, start, where in zip(*(c[own].tolist() for c in columns)):
+                    starts = found.setdefault(tuple(run_), [])
+                    if not starts:
+                        places.append(where)
+                    starts.append(start)
+            text, anchor, lead, piece, size = zip(*found) if found else ((),) * 5
             text = pa.array(text, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("t1").take(text), batch.column("t2").take(text), pa.array(anchor, pa.int64()),
-                 pa.array(lead, pa.int32()), pa.array(list(found.values()), pa.list_(pa.int32())),
-                 pa.array(piece, pa.binary())], names=["t1", "t2", "anchor", "lead", "starts", "piece"])
+                 pa.array(lead, pa.int32()), pa.array(piece, pa.int64()), pa.array(size, pa.int32()),
+                 pa.array(list(found.values()), pa.list_(pa.int32())), pa.array(places, pa.int64())],
+                names=["t1", "t2", "anchor", "lead", "id", "size", "starts", "place"])
+    return run
+
+
+def _pieces(length: int, table):
+    """The bytes of the runs whose places the table holds."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, ends = _joined(batch.column("text"))
+            found = set()
+            for anchor, at, first, end, piece, _, _, place in _runs_of(
+                    np.frombuffer(data, np.uint8), ends, batch.column("row").to_numpy(), length):
+                own = may_hold(table.value, place)
+                columns = (anchor.view(np.int64), at - first, piece.view(np.int64), first, end)
+                found.update((a, p, i, data[f:e + length - 1]) for a, p, i, f, e in zip(*(c[own].tolist() for c in columns)))
+            anchor, lead, piece, text = zip(*found) if found else ((),) * 4
+            yield pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(lead, pa.int32()),
+                                              pa.array(piece, pa.int64()), pa.array(text, pa.binary())],
+                                             names=["anchor", "lead", "id", "piece"])
     return run
 
 
@@ -230,33 +267,43 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     another one; overlaps count, and no string crosses texts.  All places go, the
     first one too.  Cuts may fall inside a character, so kept is binary.  A NULL
     text has no bytes.  Repeated rows are texts of their own, so they lose
-    whatever is long enough.  doc_id isn't used.  Columns of ``docs`` named like the new ones are replaced.
-
-    Each string belongs to an anchor that depends on its bytes alone.  First all
-    anchors are counted.  Only the text around those that may repeat is then
-    brought together by anchor, each different piece once, and compared byte by
-    byte in suffix order.  Anchors with more than ``GROUP`` different pieces
-    are spread over all tasks by the strings' hashes instead.
+    whatever is long enough.  doc_id may be NULL or repeat.
+    Columns of ``docs`` named like the new ones are replaced.
+
+    Each string belongs to an anchor that depends on its bytes alone, so equal
+    strings meet by anchor.  First all anchors are counted, and then the pieces of
+    text around those that may repeat, by hash.  Where an anchor has several
+    different pieces, these are brought together, each from one place, and
+    compared byte by byte in suffix order.  Anchors with more than ``GROUP``
+    different pieces are spread over all tasks by the strings' hashes instead.
     """
     if not 1 < length <= CHUNK // 2:
         raise ValueError(f"length must be between 2 and {CHUNK // 2}")
-    text = F.col("text").cast("binary")
-    table = docs.sparkSession.sparkContext.broadcast(
-        repeated_bits(docs.select(text).mapInArrow(_anchor_hashes(length), "h bigint, n bigint")))
-    keys = [F.xxhash64("text").alias("t1"), F.xxhash64(F.lit(1), "text").alias("t2")]
-    found = saved(docs.select(*keys, text.alias("text")).mapInArrow(_pieces(length, table), PIECES)
-                  .withColumn("id", F.xxhash64("piece")), "pieces")
-    pieces = saved(found.groupBy("anchor", "lead", "id", "piece").agg(F.sum(F.size("starts")).alias("n")), "distinct-pieces")
-    sizes = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("pieces"), F.sum("n").alias("places")).where("places > 1")
-    usual, frequent = (pieces.join(sizes.where(f"pieces {sign} {GROUP}").select("anchor"), "anchor") for sign in ("<=", ">"))
+    send = docs.sparkSession.sparkContext.broadcast
+    texts = docs.select(F.xxhash64("text").alias("t1"), F.xxhash64(F.lit(1), "text").alias("t2"),
+                        F.xxhash64("doc_id", "text").alias("row"), F.col("text").cast("binary").alias("text"))
+    anchors_ = texts.select("text").mapInArrow(_anchor_hashes(length), "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n"))
+    found = saved(texts.mapInArrow(_places(length, send(bit_table(anchors_.where("n > 1")))), PLACES), "places")
+    piece = ["anchor", "lead", "id", "size"]
+    pieces = saved(found.groupBy(*piece).agg(F.sum(F.size("starts")).alias("n"), F.min("place").alias("place")), "pieces")
+    # Anchors with several pieces; all others' strings repeat just when the piece does.
+    shared = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("pieces")).where("pieces > 1")
+    compared = saved(pieces.join(shared, "anchor"), "shared-pieces")
+    whole = (pieces.where("n > 1").join(shared, "anchor", "left_anti")
+             .select("anchor", "lead", "id", F.array(F.struct(F.lit(0).alias("first"), F.col("size").alias("end"))).alias("runs")))
+    own = texts.mapInArrow(_pieces(length, send(bit_table(compared.select(F.col("place").alias("h"))))),
+                           "anchor bigint, lead int, id bigint, piece binary")
+    bodies = saved(own.distinct().join(compared.drop("size", "place"), ["anchor", "lead", "id"]), "bodies")
+    usual, frequent = (bodies.where(f"pieces {sign} {GROUP}").drop("pieces") for sign in ("<=", ">"))
     results = (usual.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_compared(length), RESULTS)
-               .unionByName(_compared_by_window(frequent, length)))
+               .unionByName(_compared_by_window(frequent, length)).unionByName(whole))
     cuts = (found.select("t1", "t2", "anchor", "lead", "id", "starts").join(results, ["anchor", "lead", "id"])
             .groupBy("t1", "t2").agg(F.collect_set(F.struct("starts", "runs")).alias("cuts")))
     new = ["kept", "n_bytes", "n_removed", "n_spans"]
-    rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *keys).join(cuts, ["t1", "t2"], "left")
+    rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64("text").alias("t1"),
+                        F.xxhash64(F.lit(1), "text").alias("t2")).join(cuts, ["t1", "t2"], "left")
             .withColumn("cut", _without(F.when(F.col("cuts").isNotNull(), F.col("doc.text").cast("binary")), F.col("cuts"), length)))
-    own = F.coalesce(F.col("doc.text").cast("binary"), F.lit(b""))
+    text = F.coalesce(F.col("doc.text").cast("binary"), F.lit(b""))
     return rows.select(*[F.col(f"doc.`{c}`") for c in docs.columns if c not in new],
-                       F.coalesce("cut.kept", own).alias("kept"), F.octet_length(own).cast("bigint").alias("n_bytes"),
+                       F.coalesce("cut.kept", text).alias("kept"), F.octet_length(text).cast("bigint").alias("n_bytes"),
                        F.col("cut.removed").alias("n_removed"), F.col("cut.spans").alias("n_spans"))

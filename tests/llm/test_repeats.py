@@ -60,7 +60,7 @@ def test_empty_tables_and_repeated_rows(spark):
 def test_anchors_depend_on_the_string_alone():
     data = np.frombuffer(random.Random(1).randbytes(70_000) * 2, np.uint8)
     found = {}
-    for h, place, first, end in repeats.anchors(data, np.array([len(data)]), 200):
+    for h, place, first, end, _ in repeats.anchors(data, np.array([len(data)]), 200):
         for hash_, p, a, b in zip(h, place, first, end):
             for start in range(a, b):
                 assert found.setdefault(start % 70_000, (hash_, p - start)) == (hash_, p - start)
