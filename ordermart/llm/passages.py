@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.bits import bit_table, may_hold
 from ordermart.llm.tables import saved
 
 #: A run has several pieces and says enough not to recur by chance.
@@ -114,6 +115,14 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "version", "first", "end", "again", "h1", "h2"])
 
 
+def _held(table):
+    """The runs whose hashes the table may hold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(table.value, batch.column("h1").to_numpy())))
+    return run
+
+
 def without(text: str | None, cuts) -> tuple[str | None, int]:
     """A text without the words of ``cuts`` (first, end), and the number of sentences that lose some."""
     if cuts is None:
@@ -157,7 +166,10 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         found.groupBy("h1", "h2")
         .agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("final"), F.max("again").alias("twice"))
         .where("origin < final or twice").select("h1", "h2", "origin"), "repeated")
-    cuts = (found.join(repeated, ["h1", "h2"]).where("doc_id <> origin or again")
+    # Few runs occur again, so only these are sent to the join.
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(repeated.select(F.col("h1").alias("h"))))
+    again = found.mapInArrow(_held(table), found.schema)
+    cuts = (again.join(repeated, ["h1", "h2"]).where("doc_id <> origin or again")
             .groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "end")).alias("_cuts"))
             .select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), "_cuts"))
     cut = _without(F.col("text"), F.col("_cuts"))
