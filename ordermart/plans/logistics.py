@@ -176,3 +176,59 @@ def delivery_by_distance(w: Warehouse, geo: DataFrame) -> DataFrame:
                  F.avg(F.col("total_freight_value").cast("double")).alias("avg_freight"))
             .select("band_km", "orders", "late_orders", (F.col("late_orders") / F.col("orders")).alias("late_share"),
                     "avg_delivery_time_days", "avg_freight"))
+
+
+def delivery_cube(w: Warehouse, items: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
+    """Orders and lateness by customer state, product category and purchase month,
+    with all subtotals.  A column that is totalled is NULL and its ``all_`` flag
+    true; with the flag false, NULL is a value of its own.
+
+    An order counts in each of its categories, but once where these are totalled.
+    So there are two tables of counts, with and without categories, and the
+    subtotals are taken from these, not from the orders.
+    """
+    months = F.broadcast(w.dim_date.select(F.col("date_key").alias("purchase_date_key"),
+                                           F.trunc("full_date", "month").alias("purchase_month")))  # one row per day
+    f = w.fact.select("order_id", "customer_key", "purchase_date_key", F.col("is_late_delivery_flag").alias("late"),
+                      F.col("delivered_customer_date_key").isNotNull().alias("delivered")).join(months, "purchase_date_key", "left")
+    f = lookup_known(f, w.dim_customer.where("is_current").select("customer_key", "customer_state"), "customer_key")
+    categories = (items.where("order_id IS NOT NULL").select("order_id", "product_id")
+                  .join(product_categories(products, category_names), "product_id", "left")
+                  .select("order_id", F.coalesce("category", F.lit("unknown")).alias("category")).distinct())
+
+    def totals(rows: DataFrame, kept: list[str]) -> DataFrame:
+        """Counts with and without state and month; ``kept`` columns are never totalled."""
+        s, m = "customer_state", "purchase_month"
+        finest = rows.groupBy(s, m, *kept).agg(F.count(F.lit(1)).alias("orders"), F.count_if("delivered").alias("delivered_orders"),
+                                               F.count_if("late").alias("late_orders"))
+        sets = [[F.col(c) for c in [*own, *kept]] for own in ([s, m], [s], [m], [])]
+        return finest.groupingSets(sets, s, m, *kept).agg(
+            (F.grouping(s) == 1).alias("all_states"), (F.grouping(m) == 1).alias("all_months"),
+            *[F.sum(c).alias(c) for c in ("orders", "delivered_orders", "late_orders")])
+
+    both = (totals(f.join(categories, "order_id"), ["category"]).withColumn("all_categories", F.lit(False))
+            .unionByName(totals(f, []).withColumns({"category": F.lit(None).cast("string"), "all_categories": F.lit(True)})))
+    return both.select("customer_state", "category", "purchase_month", "all_states", "all_categories", "all_months", "orders",
+                       "delivered_orders", "late_orders",
+                       F.when(F.col("delivered_orders") > 0, F.col("late_orders") / F.col("delivered_orders")).alias("late_share"))
+
+
+def category_bestsellers(orders: DataFrame, items: DataFrame, products: DataFrame, category_names: DataFrame,
+                         n: int = 10) -> DataFrame:
+    """The ``n`` products with the highest revenue in each category, ties by
+    product_id, and their share of the category's revenue.
+
+    Lines are summed per product first.  Spark keeps only the ``n`` best of each
+    task and category before the shuffle by category.
+    """
+    sold = (items.where("product_id IS NOT NULL").join(orders.select("order_id"), "order_id", "left_semi")
+            .groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"),
+                                       F.coalesce(F.round(F.sum(to_number(F.col("price"))), 2), F.lit(0)).cast("decimal(20,2)").alias("revenue")))
+    named = (sold.join(product_categories(products, category_names), "product_id", "left")
+             .withColumn("category", F.coalesce("category", F.lit("unknown"))))
+    rank = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("revenue"), "product_id"))
+    best = named.withColumn("sales_rank", rank).where(F.col("sales_rank") <= n)
+    totals = named.groupBy("category").agg(F.sum("revenue").alias("total"))
+    return best.join(totals, "category").select(
+        "category", "sales_rank", "product_id", "lines", "revenue",
+        F.when(F.col("total") != 0, F.col("revenue").cast("double") / F.col("total").cast("double")).alias("revenue_share"))

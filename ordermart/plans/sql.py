@@ -531,6 +531,99 @@ SELECT full_date, count(p) AS open_orders,
 FROM dim_date LEFT JOIN o ON p <= full_date AND (d IS NULL OR d > full_date)
 GROUP BY full_date"""
 
+FIRST_TIMES_CTE = """first_times AS (
+  SELECT * FROM parsed_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _ord) = 1)"""
+
+PREVIOUS_SALE_PRICES = f"WITH {STAGED_CTES},{PARSED_CTES},{FIRST_TIMES_CTE},\n" + f"""line AS (
+  SELECT i._ord, i.product_id, o.purchased_at AS sold_at, {_num('i.price')} AS price
+  FROM stg_items i JOIN first_times o ON o.order_id = i.order_id
+  WHERE i.product_id IS NOT NULL AND o.purchased_at IS NOT NULL),
+sale AS (
+  SELECT product_id, sold_at, arg_max(price, _ord) AS price FROM line WHERE price IS NOT NULL GROUP BY ALL)
+SELECT l._ord, l.product_id, l.sold_at, l.price, s.price AS previous_price, s.sold_at AS previous_sold_at
+FROM line l ASOF LEFT JOIN sale s ON s.product_id = l.product_id AND s.sold_at < l.sold_at"""
+
+WAITING_PARCELS_CTES = f"""{STAGED_CTES},{PARSED_CTES},{FIRST_TIMES_CTE},
+parcel AS (
+  SELECT DISTINCT i.seller_id, i.order_id, o.approved_at AS a, o.carrier_at AS c
+  FROM stg_items i JOIN first_times o ON o.order_id = i.order_id
+  WHERE i.seller_id IS NOT NULL AND o.approved_at < o.carrier_at),
+moment AS (SELECT DISTINCT seller_id, a AS t FROM parcel UNION SELECT DISTINCT seller_id, c FROM parcel),
+waiting AS (
+  SELECT m.seller_id, m.t, count(p.order_id) AS n
+  FROM moment m LEFT JOIN parcel p ON p.seller_id = m.seller_id AND p.a <= m.t AND p.c > m.t GROUP BY ALL),
+peak AS (
+  SELECT seller_id, max(n) AS n, arg_min(t, (-n, t)) AS peak_from FROM waiting GROUP BY seller_id),
+period AS (
+  SELECT p.seller_id, p.n, p.peak_from, min(w.t) AS peak_until
+  FROM peak p JOIN waiting w ON w.seller_id = p.seller_id AND w.t > p.peak_from AND w.n < p.n GROUP BY ALL)"""
+
+SELLER_HANDOVER_PEAKS = f"""WITH {WAITING_PARCELS_CTES}
+SELECT seller_id, (SELECT count(*) FROM parcel c WHERE c.seller_id = p.seller_id) AS parcels, n AS peak_parcels,
+  peak_from, peak_until FROM period p"""
+
+SELLER_PEAK_PARCELS = f"""WITH {WAITING_PARCELS_CTES}
+SELECT c.seller_id, c.order_id, c.a AS approved_at, c.c AS carrier_at
+FROM parcel c JOIN period p ON p.seller_id = c.seller_id AND c.a < p.peak_until AND c.c > p.peak_from"""
+
+PURCHASES_CTE = """purchase AS (
+  SELECT o._ord, o.order_id, c.customer_unique_id AS person, o.purchased_at, o.delivered_at, o.estimated_at, r.total_price
+  FROM parsed_orders o JOIN rollup r ON r.order_id = o.order_id JOIN dim_customer c ON c.customer_id = o.customer_id
+  WHERE o.purchased_at IS NOT NULL AND c.customer_unique_id IS NOT NULL)"""
+
+PURCHASE_SPREES = WAREHOUSE + f""", {PURCHASES_CTE}, marked AS (
+  SELECT *, COALESCE(purchased_at - lag(purchased_at) OVER (PARTITION BY person ORDER BY purchased_at, _ord)
+                     < INTERVAL 30 DAY, false) AS goes_on FROM purchase),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY person ORDER BY purchased_at, _ord) AS n FROM marked)
+SELECT person AS customer_unique_id, CAST(n AS INTEGER) AS spree_number, min(purchased_at) AS first_purchase,
+  max(purchased_at) AS last_purchase, count(*) AS orders, CAST(sum(total_price) AS DECIMAL(20,2)) AS total_spent
+FROM numbered GROUP BY person, n"""
+
+PURCHASES_AFTER_DELIVERY = WAREHOUSE + f""", {PURCHASES_CTE}, received AS (
+  SELECT person, delivered_at, arg_max(order_id, _ord) AS order_id,
+    arg_max(COALESCE(CAST(delivered_at AS DATE) > CAST(estimated_at AS DATE), false), _ord) AS late
+  FROM purchase WHERE delivered_at IS NOT NULL GROUP BY ALL)
+SELECT p._ord, p.order_id, p.person AS customer_unique_id, p.purchased_at, r.order_id AS received_order_id,
+  r.delivered_at AS received_at, r.late AS received_late
+FROM purchase p ASOF LEFT JOIN received r ON r.person = p.person AND r.delivered_at < p.purchased_at"""
+
+SELLER_LATE_TREND = WAREHOUSE + """, delivery AS (
+  SELECT f.seller_key, d.full_date, f.is_late_delivery_flag AS late
+  FROM fact_order_delivery f JOIN dim_date d ON d.date_key = f.delivered_customer_date_key WHERE f.seller_key <> -1),
+active AS (SELECT seller_key, min(full_date) AS a, max(full_date) AS b FROM delivery GROUP BY seller_key)
+SELECT s.seller_id, d.full_date, count(x.late) AS deliveries_28d, count(*) FILTER (WHERE x.late) AS late_28d,
+  CASE WHEN count(x.late) > 0 THEN count(*) FILTER (WHERE x.late) / count(x.late) END AS late_share_28d
+FROM active v JOIN dim_date d ON d.full_date BETWEEN v.a AND v.b JOIN dim_seller s ON s.seller_key = v.seller_key
+LEFT JOIN delivery x ON x.seller_key = v.seller_key AND x.full_date BETWEEN d.full_date - 27 AND d.full_date
+GROUP BY s.seller_id, d.full_date"""
+
+LINE_CATEGORY_CTE = f"""{PRODUCT_CTES}, line_category AS (
+  SELECT i.order_id, i.product_id, {_num('i.price')} AS price,
+         CASE WHEN COALESCE(p.name, '') = '' THEN 'unknown' ELSE COALESCE(e.english, p.name) END AS category
+  FROM stg_items i LEFT JOIN product p ON p.product_id = i.product_id LEFT JOIN english e ON e.name = p.name)"""
+
+DELIVERY_CUBE = WAREHOUSE + f""", {LINE_CATEGORY_CTE}, o AS (
+  SELECT f.order_delivery_key AS k, c.customer_state, x.category, CAST(date_trunc('month', d.full_date) AS DATE) AS purchase_month,
+         f.delivered_customer_date_key IS NOT NULL AS delivered, f.is_late_delivery_flag AS late
+  FROM fact_order_delivery f LEFT JOIN dim_date d ON d.date_key = f.purchase_date_key
+  LEFT JOIN dim_customer c ON c.customer_key = f.customer_key
+  JOIN (SELECT DISTINCT order_id, category FROM line_category) x ON x.order_id = f.order_id)
+SELECT customer_state, category, purchase_month, grouping(customer_state) = 1 AS all_states,
+  grouping(category) = 1 AS all_categories, grouping(purchase_month) = 1 AS all_months, count(DISTINCT k) AS orders,
+  count(DISTINCT k) FILTER (WHERE delivered) AS delivered_orders, count(DISTINCT k) FILTER (WHERE late) AS late_orders,
+  CASE WHEN count(DISTINCT k) FILTER (WHERE delivered) > 0
+       THEN count(DISTINCT k) FILTER (WHERE late) / count(DISTINCT k) FILTER (WHERE delivered) END AS late_share
+FROM o GROUP BY CUBE (customer_state, category, purchase_month)"""
+
+CATEGORY_BESTSELLERS = WAREHOUSE + f""", {LINE_CATEGORY_CTE}, sold AS (
+  SELECT category, product_id, count(*) AS lines, CAST(round(COALESCE(sum(price), 0), 2) AS DECIMAL(20,2)) AS revenue
+  FROM line_category WHERE product_id IS NOT NULL AND order_id IN (SELECT order_id FROM stg_orders) GROUP BY ALL)
+SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id) AS INTEGER) AS sales_rank,
+  product_id, lines, revenue, CASE WHEN sum(revenue) OVER c <> 0
+    THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER c AS DOUBLE) END AS revenue_share
+FROM sold WINDOW c AS (PARTITION BY category) QUALIFY sales_rank <= 10"""
+
 DELIVERY_BY_DISTANCE = WAREHOUSE + f""", first_point AS (
   SELECT geolocation_zip_code_prefix AS zip, {_num('geolocation_lat')} AS y, {_num('geolocation_lng')} AS x
   FROM stg_geo WHERE zip IS NOT NULL QUALIFY row_number() OVER (PARTITION BY zip ORDER BY _ord) = 1),
@@ -615,4 +708,12 @@ ORACLES: dict[str, str] = {
     "delivery_estimate_accuracy": DELIVERY_ESTIMATE_ACCURACY,
     "freight_ratio_by_customer_state": FREIGHT_RATIO_BY_CUSTOMER_STATE,
     "order_status_by_month": ORDER_STATUS_BY_MONTH,
+    "previous_sale_prices": PREVIOUS_SALE_PRICES,
+    "seller_handover_peaks": SELLER_HANDOVER_PEAKS,
+    "seller_peak_parcels": SELLER_PEAK_PARCELS,
+    "purchase_sprees": PURCHASE_SPREES,
+    "purchases_after_delivery": PURCHASES_AFTER_DELIVERY,
+    "seller_late_trend": SELLER_LATE_TREND,
+    "delivery_cube": DELIVERY_CUBE,
+    "category_bestsellers": CATEGORY_BESTSELLERS,
 }

@@ -3,7 +3,7 @@
 import pytest
 
 from ordermart.operators.rows import materialize
-from ordermart.plans import calendar, dimensions, fact, logistics, quality, reports
+from ordermart.plans import calendar, dimensions, fact, logistics, quality, reports, timelines
 from ordermart.plans import sql as reference_sql
 from ordermart.plans.warehouse import build_warehouse
 from ordermart.operators.constraints import check_fits, check_foreign_key, check_not_null, check_range, check_unique
@@ -52,6 +52,17 @@ def _jobs(spark, staged, w, folder):
         "daily_order_backlog": lambda: logistics.daily_order_backlog(staged.orders, cal),
         "delivery_by_distance": lambda: logistics.delivery_by_distance(w, staged.geolocation),
     }
+    products, categories = (reference_feed(spark, folder, f) for f in ("raw_products", "raw_category_names"))
+    out |= {
+        "previous_sale_prices": lambda: timelines.previous_sale_prices(staged.orders, staged.items),
+        "seller_handover_peaks": lambda: timelines.seller_handover_peaks(staged.orders, staged.items),
+        "seller_peak_parcels": lambda: timelines.seller_peak_parcels(staged.orders, staged.items),
+        "purchase_sprees": lambda: timelines.purchase_sprees(staged.orders, staged.items, w.dim_customer),
+        "purchases_after_delivery": lambda: timelines.purchases_after_delivery(staged.orders, staged.items, w.dim_customer),
+        "seller_late_trend": lambda: timelines.seller_late_trend(w),
+        "delivery_cube": lambda: logistics.delivery_cube(w, staged.items, products, categories),
+        "category_bestsellers": lambda: logistics.category_bestsellers(staged.orders, staged.items, products, categories),
+    }
     ctx = quality.CheckContext(w, staged)
     for c in quality.CHECKS:
         out[c.name] = (lambda n: lambda: quality.check_frame(n, ctx))(c.name)
