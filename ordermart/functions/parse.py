@@ -26,8 +26,12 @@ def to_number(c: Column, dtype: str = AMOUNT) -> Column:
 
 
 def strict_number(c: Column, dtype: str = AMOUNT) -> Column:
-    """Strict number: junk raises an error, as a database cast would."""
-    return strip_whitespace(c).cast(dtype)
+    """Strict number: junk raises an error, as a database cast would, whatever
+    ``spark.sql.ansi.enabled`` says."""
+    s = strip_whitespace(c)
+    number = s.try_cast(dtype)
+    junk = F.raise_error(F.concat(F.lit("not a number: "), s)).cast(dtype)
+    return F.when(s.isNotNull() & number.isNull(), junk).otherwise(number)
 
 
 def to_timestamp(c: Column) -> Column:

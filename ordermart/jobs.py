@@ -22,7 +22,7 @@ from ordermart.operators import constraints as C
 from ordermart.operators.checks import results_frame, run_checks, sql_check, summarize
 from ordermart.operators.concurrent import run_all
 from ordermart.operators.rows import materialize, sample_rows
-from ordermart.plans import calendar, dimensions, fact, logistics, quality, refresh, reports, staging
+from ordermart.plans import calendar, dimensions, fact, logistics, quality, refresh, reports, staging, timelines
 from ordermart.plans.warehouse import Warehouse, build_warehouse
 from ordermart.schemas import MONEY
 from ordermart.sources import catalog, paths
@@ -312,3 +312,52 @@ def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _staged(spark, source_dir)
     return logistics.delivery_by_distance(_partial_warehouse(s, True, True), s.geolocation)
+
+
+def _product_feeds(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return reference_feed(spark, source_dir, "raw_products"), reference_feed(spark, source_dir, "raw_category_names")
+
+
+def delivery_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return logistics.delivery_cube(_partial_warehouse(s, True, False), s.items, *_product_feeds(spark, source_dir))
+
+
+def category_bestsellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return logistics.category_bestsellers(s.orders, s.items, *_product_feeds(spark, source_dir))
+
+
+# Timelines
+
+seller_late_trend = _report(timelines.seller_late_trend, False, True)
+
+
+def previous_sale_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return timelines.previous_sale_prices(s.orders, s.items)
+
+
+def seller_handover_peaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return timelines.seller_handover_peaks(s.orders, s.items)
+
+
+def seller_peak_parcels(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return timelines.seller_peak_parcels(s.orders, s.items)
+
+
+def purchase_sprees(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return timelines.purchase_sprees(s.orders, s.items, _customers(s))
+
+
+def purchases_after_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    return timelines.purchases_after_delivery(s.orders, s.items, _customers(s))
+
+
+def _customers(s: Staged) -> DataFrame:
+    """The current customers and the person behind each; no keys or places are needed."""
+    return dimensions.latest_rows(s.customers, "customer_id").withColumn("is_current", F.lit(True))

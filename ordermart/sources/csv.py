@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from ordermart.sources import paths
 from ordermart.sources.feeds import FeedError, stage_rows, with_positions
 
 BOM = "\ufeff"
+SCHEME = re.compile(r"^[A-Za-z][\w+.-]*:(//[^/]*)?")
 
 
 def _files(spark: SparkSession, locations: list[str]) -> list[str]:
@@ -36,6 +39,16 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(names)
 
 
+def _with_line_breaks(spark: SparkSession, files: list[str]) -> set[str]:
+    """Those of ``files`` in which a quoted field holds a line break: some line
+    has an odd number of quotes.  The files are read in splits, by many tasks."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.translate(line, '"', ""))
+    found = spark.read.text(files).where(quotes % 2 == 1).select(F.input_file_name()).distinct().collect()
+    names = {unquote(SCHEME.sub("", name)) for name, in found}
+    return {f for f in files if SCHEME.sub("", f) in names}
+
+
 def _row_in_file() -> Column:
     """A number that grows with a row's place in its text file.  A task reads
     one block of a file, whose rows number fewer than its bytes, or the last
@@ -53,17 +66,19 @@ def read_raw_csv(spark: SparkSession, locations: list[str], table: str,
     column is NULL and an unknown one raises ``FeedError``.  Nothing is typed
     or trimmed; the missing-value tokens become NULL as in staging.  Only the
     header lines are read on the driver.  ``multi_line`` allows line breaks
-    inside quoted fields; it is off by default because it stops Spark from
-    splitting a file between tasks.  Rows without an ``_ord`` column are
+    inside quoted fields.  A file that has any is read by one task; all others
+    are split between tasks, after a first pass that tells them apart.  Rows without an ``_ord`` column are
     numbered by their place in the files, the files in the order of their paths.
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for f in _files(spark, locations):
-        groups.setdefault(read_header(spark, f), []).append(f)
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    found = _files(spark, locations)
+    whole = _with_line_breaks(spark, found) if multi_line and found else set()
+    for f in found:
+        groups.setdefault((read_header(spark, f), f in whole), []).append(f)
     raw = []
-    for header, files in groups.items():
+    for (header, unsplit), files in groups.items():
         df = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("inferSchema", False).option("mode", "FAILFAST").option("multiLine", multi_line)
+              .option("inferSchema", False).option("mode", "FAILFAST").option("multiLine", unsplit)
               .csv(files))
         # Spark names columns after the first file's header; rename them to the
         # header as parsed here, which also drops a byte-order mark.

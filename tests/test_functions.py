@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart.functions import (
@@ -47,6 +48,21 @@ def test_lenient_money_parse(spark):
                    Decimal("0.5"), None, None, Decimal("0.000001"), None]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_strict_number_raises_under_either_setting(spark, ansi):
+    from ordermart.functions.parse import strict_number
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        read = lambda *v: [r[0] for r in spark.createDataFrame([(x,) for x in v], "v string").select(strict_number(F.col("v"))).collect()]
+        assert read(" 1.50 ", None) == [Decimal("1.5"), None]
+        for junk in ("abc", "", "9" * 30):
+            with pytest.raises(Exception, match="not a number"):
+                read(junk)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_strict_timestamp_layout(spark):
     vals = ["2018-01-02 03:04:05", "2018-01-02", "2018-02-30 00:00:00", "x", "2018-01-02T03:04:05",
             "2018-01-02 03:04:05.5", "2018-1-02 03:04:05", "0000-00-00 00:00:00", "2018-01-02 24:00:00",

@@ -3,10 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.plans.staging import PublishedStaging, stage_raw_files
 from ordermart.sources import store
 from ordermart.sources.csv import read_raw_csv
+from ordermart.sources.jdbc import in_one_transaction, swap_statements
 from ordermart.sources.feeds import FeedError
 from tests.feeds import feed_frame, seller, standard_feeds, write_feeds
 
@@ -140,3 +142,49 @@ def test_parquet_feed_without_position(spark, tmp_path):
     rows.coalesce(1).sortWithinPartitions("_ord").drop("_ord").write.parquet(str(tmp_path / "raw_sellers.parquet"))
     got = read_feed(spark, str(tmp_path), "raw_sellers").sort("_ord").collect()
     assert [r.seller_id for r in got] == [f"s{i:02d}" for i in range(50)]
+
+
+def test_csv_files_without_line_breaks_are_split(spark, tmp_path):
+    folder = tmp_path / "big one"
+    folder.mkdir()
+    text = ["seller_id,seller_city"] + [f'{i},"a ""b"", {i}"' for i in range(20_000)]
+    _write(folder / "a.csv", "\n".join(text) + "\n")
+    _write(folder / "b.csv", 'seller_id,seller_city\nlast,"two\nlines"\nend,x\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        got = read_raw_csv(spark, [str(folder)], "stg_sellers", multi_line=True)
+        assert got.where("seller_id <> 'last'").select(F.spark_partition_id()).distinct().count() > 4
+        rows = got.orderBy("_ord").select("seller_id", "seller_city").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [tuple(r) for r in rows] == [(str(i), f'a "b", {i}') for i in range(20_000)] + [("last", "two\nlines"), ("end", "x")]
+
+
+class Connection:
+    """Stands in for a JDBC connection and keeps what it was told."""
+
+    def __init__(self, fails_at=None):
+        self.log, self.fails_at = [], fails_at
+
+    def createStatement(self):
+        return self
+
+    def executeUpdate(self, sql):
+        if sql == self.fails_at:
+            raise RuntimeError(sql)
+        self.log.append(sql)
+
+    def __getattr__(self, name):
+        return lambda *args: self.log.append((name, *args))
+
+
+def test_database_rows_are_swapped_in_one_transaction():
+    swap = swap_statements("dwh.t", "dwh.t__new", ["a", "b"])
+    assert swap == ["DELETE FROM dwh.t", "INSERT INTO dwh.t (a, b) SELECT a, b FROM dwh.t__new"]
+    good, bad = Connection(), Connection(fails_at=swap[1])
+    in_one_transaction(good, swap)
+    assert good.log == [("setAutoCommit", False), *swap, ("commit",), ("close",)]
+    with pytest.raises(RuntimeError):
+        in_one_transaction(bad, swap)
+    assert bad.log == [("setAutoCommit", False), swap[0], ("rollback",), ("close",)]
