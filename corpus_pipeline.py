@@ -16,23 +16,30 @@ from ordermart.llm.tables import saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose text scores as toxic go.  NULL texts count as empty; without
+    labels to learn from, all stay."""
     return toxicity.drop_toxic(docs, queries.toxicity_weights(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates stays, the one with the
+    smallest doc_id.  Texts without words form one group."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold a test item go; NULL texts hold none."""
     return leakage.drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Personal data becomes surrogates, and n_chars follows the new text; a NULL text stays NULL."""
     masked = privacy.replace_personal_data(docs, queries.SURROGATE_KEY)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Every source's documents come as often as its share asks for; documents without a source are one source."""
     return mixing.mix(docs, queries.SOURCE_WEIGHTS)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
-#: Share of an item's own BM25 score from which a passage is looked at closely.
-THRESHOLD = 0.5
+#: Share of an item's runs of words that a passage must hold.
+OVERLAP = 0.8
 #: Items whose postings are summed up in one block maximum.
 BLOCK = 16
 #: Items per index, so that an index has a bounded size; more items make more indexes.
 INDEX_ITEMS = 20_000
+INDEX_CHARS = 20_000_000
 
 WORDS = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"[.!?]+\s+")
@@ -43,15 +45,39 @@ def _spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owner, np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+def most_lost(values: np.ndarray, runs: int) -> float:
+    """The largest sum of ``values`` (one per word of an item) that a copy can
+    lack although only ``runs`` of the item's runs of words are broken.
+
+    A missing word breaks every run around it, so one at an end or beside
+    another missing word costs less.  Words are tried from first to last;
+    ``best`` has the largest sum by the last missing word and the runs spent.
+    """
+    total = len(values) - SHINGLE_WORDS + 1
+    spent = np.full((len(values) + 1, runs + 1), -np.inf)
+    earlier = np.full(runs + 1, -np.inf)  # the best whose last missing word shares no run with this one
+    earlier[0] = 0.0
+    for i, value in enumerate(values):
+        if i >= SHINGLE_WORDS:
+            earlier = np.maximum(earlier, spent[i - SHINGLE_WORDS])
+        last_run = min(i, total - 1)
+        options = [(earlier, last_run - max(i - SHINGLE_WORDS + 1, 0) + 1)]
+        options += [(spent[p], max(last_run - p, 0)) for p in range(max(0, i - SHINGLE_WORDS + 1), i)]
+        for best, cost in options:
+            if cost <= runs:
+                spent[i, cost:] = np.maximum(spent[i, cost:], best[:runs + 1 - cost] + value)
+    return max(0.0, float(spent.max()))
+
+
 class ItemIndex:
     """An inverted BM25 index of test items.
 
-    An item's impacts are divided by its own total, so a passage that holds all
-    of its words scores 1.  Postings are sorted by term and item; each term also
+    An item's impacts are divided by the lowest total that a copy with enough
+    runs of words can have, so every such copy scores at least 1.  Postings are sorted by term and item; each term also
     has the largest impact per block of items and over all of them.
     """
 
-    def __init__(self, items: list[tuple[str, str]]):
+    def __init__(self, items: list[tuple[str, str]], overlap: float = OVERLAP):
         self.items = [(i, w, question_words(t)) for i, t in items if len(w := words_of(t)) >= SHINGLE_WORDS]
         self.terms: dict[str, int] = {}
         sizes = np.array([len(w) for _, w, _ in self.items], dtype=float)
@@ -64,6 +90,8 @@ class ItemIndex:
         df = np.bincount(term, minlength=len(self.terms))
         impact = impact * np.log1p((len(self.items) - df + 0.5) / (df + 0.5))[term]
         impact = impact / np.bincount(item, impact, minlength=len(self.items))[item]
+        self.least = self._least(item, term, impact, overlap)
+        impact = impact / self.least[item]
         order = np.lexsort((item, term))
         self.item, self.impact = item[order], impact[order]
         self.first = np.concatenate([[0], np.cumsum(df)])
@@ -75,9 +103,22 @@ class ItemIndex:
         np.maximum.at(self.term_max, term[order], self.impact)
         self.stride = int(sizes.max()) if len(sizes) else 1
 
+    def _least(self, item: np.ndarray, term: np.ndarray, impact: np.ndarray, overlap: float) -> np.ndarray:
+        """Per item, the lowest share of its own score that a copy with ``overlap`` of its runs has."""
+        of = dict(zip(zip(item.tolist(), term.tolist()), impact.tolist()))
+        least = np.ones(len(self.items))
+        for n, (_, words, _) in enumerate(self.items):
+            ids = np.array([self.terms[w] for w in words])
+            _, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
+            # A word that occurs several times is lost with its last place; sharing its value out never says too little.
+            values = np.array([of[n, t] for t in ids.tolist()]) / counts[inverse]
+            runs = len(words) - SHINGLE_WORDS + 1
+            least[n] = 1 - most_lost(values, runs - math.ceil(overlap * runs - 1e-9))
+        return np.maximum(least - 1e-6, 1e-6)
+
     def candidates(self, words: list[str]) -> Iterator[tuple[int, int, float]]:
-        """(passage, item, score) for every passage of ``words`` that scores
-        over the threshold.  Passage n starts at word n * stride and is two
+        """(passage, item, score) for every passage of ``words`` that may hold
+        enough of an item's runs.  Passage n starts at word n * stride and is two
         strides long, so each item fits into one.
 
         Upper bounds decide what is scored: first a passage's sum of its terms'
@@ -92,7 +133,7 @@ class ItemIndex:
         half = at // self.stride
         keys = np.unique(np.concatenate([half * n + ids[at], (half[half > 0] - 1) * n + ids[at][half > 0]]))
         passage, term = keys // n, keys % n
-        open_ = np.bincount(passage, self.term_max[term]) >= THRESHOLD
+        open_ = np.bincount(passage, self.term_max[term]) >= 1
         keep = open_[passage]
         passage, term = passage[keep], term[keep]
         if not len(passage):
@@ -100,17 +141,18 @@ class ItemIndex:
         blocks = int(self.block.max()) + 1
         owner, pos = _spread(self.block_first[term], self.block_first[term + 1])
         bound = np.bincount(passage[owner] * blocks + self.block[pos], self.block_max[pos])
-        if not (bound >= THRESHOLD).any():
+        if not (bound >= 1).any():
             return
         keep = np.zeros(passage.max() + 1, dtype=bool)
-        keep[np.flatnonzero(bound >= THRESHOLD) // blocks] = True
+        keep[np.flatnonzero(bound >= 1) // blocks] = True
         passage, term = passage[keep[passage]], term[keep[passage]]
         owner, pos = _spread(self.first[term], self.first[term + 1])
-        inside = bound[passage[owner] * blocks + self.item[pos] // BLOCK] >= THRESHOLD
+        inside = bound[passage[owner] * blocks + self.item[pos] // BLOCK] >= 1
         owner, pos = owner[inside], pos[inside]
         score = np.bincount(passage[owner] * len(self.items) + self.item[pos], self.impact[pos])
-        for hit in np.flatnonzero(score >= THRESHOLD):
-            yield int(hit // len(self.items)), int(hit % len(self.items)), float(score[hit])
+        for hit in np.flatnonzero(score >= 1):
+            n = int(hit % len(self.items))
+            yield int(hit // len(self.items)), n, float(score[hit] * self.least[n])
 
     def matches(self, text: str | None, overlap: float) -> dict[str, tuple[float, float, float]]:
         """item_id to (score, question overlap, answer overlap) of its best
@@ -134,7 +176,7 @@ class ItemIndex:
         return found
 
 
-def contaminated(docs: DataFrame, items: DataFrame, overlap: float = 0.8) -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, overlap: float = OVERLAP) -> DataFrame:
     """One row per document and test item that it contains: doc_id, item_id,
     score (BM25, 1 if all of the item's words are there), question_overlap and
     answer_overlap.  A document contains an item when a passage of it holds at
@@ -143,16 +185,17 @@ def contaminated(docs: DataFrame, items: DataFrame, overlap: float = 0.8) -> Dat
     Every passage of every ``docs`` text (doc_id, text) queries an index of
     ``items`` (item_id, text).  Items of fewer than five words say too little
     and never match; NULL texts hold nothing.  Repeated rows give repeated
-    results.  The index is sent to all tasks; it holds at most ``INDEX_ITEMS``
-    items, and the documents are read again for each further index.
+    results.  The index is sent to all tasks; it holds about ``INDEX_ITEMS`` items
+    and ``INDEX_CHARS`` characters at most, and the documents are read again for each further index.
     """
     item_type = items.schema["item_id"].dataType
     items = items.select(F.col("item_id").cast("string"), "text").dropDuplicates()
-    shards = max(1, -(-items.count() // INDEX_ITEMS))
+    count, chars = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    shards = max(1, -(-count // INDEX_ITEMS), -(-chars // INDEX_CHARS))
     results = []
     for shard in range(shards):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in part.collect()]))
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in part.collect()], overlap))
 
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -169,7 +212,7 @@ def contaminated(docs: DataFrame, items: DataFrame, overlap: float = 0.8) -> Dat
                               "item_id": F.col("item_id").cast(item_type)})
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, overlap: float = 0.8) -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, overlap: float = OVERLAP) -> DataFrame:
     """``docs`` without the documents that contain a test item.  Rows that share
     a doc_id go together; rows without doc_id stay."""
     return docs.join(contaminated(docs, items, overlap).select("doc_id"), "doc_id", "left_anti").select(docs.columns)

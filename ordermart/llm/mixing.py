@@ -54,7 +54,8 @@ def schedule(docs: DataFrame, size: Column, weights: Sequence[float], share: flo
     order, and one is done when its source's words so far, divided by the
     source's target, have passed.  The queue starts again at its head after the
     last document.  All sources reach their targets at time 1, when the total
-    budget is spent, so what is done by then is the mix.
+    budget is spent.  What is at least half done by then is the mix, so each
+    source's total is as near to its target as whole documents allow.
 
     Running sums are made in two steps, within and between thousands of slots
     per source, so a source may hold most documents.  NULL sources are one
@@ -78,8 +79,9 @@ def schedule(docs: DataFrame, size: Column, weights: Sequence[float], share: flo
     so_far = (Window.partitionBy("_queue", "_slot").orderBy("_order", "doc_id", "size")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     done = F.col("_start") + F.sum("size").over(so_far)
-    taken = sum(((F.lit(n) * F.col("source_size") + F.col("_done") <= F.col("target")).cast("int")
-                 for n in range(1, cap)), (F.col("_done") <= F.col("target")).cast("int"))
+    half = F.col("_done") - F.col("size") / 2
+    taken = sum(((F.lit(n) * F.col("source_size") + half <= F.col("target")).cast("int")
+                 for n in range(1, cap)), (half <= F.col("target")).cast("int"))
     return (rows.join(starts, ["_queue", "_slot"]).withColumn("_done", done)
             .withColumn("copies", taken)
             .withColumn("finish", F.when(F.col("target") > 0, F.col("_done") / F.col("target")).otherwise(F.lit(0.0)))

@@ -108,5 +108,9 @@ def toxicity_score(text: Column, weights: Weights) -> Column:
 
 
 def drop_toxic(docs: DataFrame, weights: Weights, threshold: float = 0.5) -> DataFrame:
-    """``docs`` whose text scores below ``threshold``."""
+    """``docs`` whose text scores below ``threshold``; a NULL text counts as empty,
+    and repeated rows stay or go together.  All stay where nothing could be learnt,
+    as from a table without labels."""
+    if not len(weights.index):
+        return docs
     return docs.where(toxicity_score(F.col("text"), weights) < threshold)

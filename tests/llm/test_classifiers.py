@@ -68,3 +68,9 @@ def test_without_labels(spark):
         assert rows.where("doc_id > 990").select(score(F.col("text"), model).alias("s")).where("s between 0 and 1").count() == 3
     assert np.isfinite(quality.statistics("\n")).all() and len(toxicity.features("one")) == 1
     assert toxicity.fit([], np.zeros(0)).predict(pd.Series(["a", None])).tolist() == [0.5, 0.5]
+
+
+def test_nothing_is_toxic_without_labels(spark):
+    rows = corpus(spark, lambda r, text: text)
+    weights = toxicity.train(rows, rows.where("false"), "label")
+    assert toxicity.drop_toxic(rows, weights).count() == rows.count()

@@ -1,5 +1,8 @@
+import itertools
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart.llm import leakage
@@ -54,6 +57,29 @@ def test_one_changed_word_hides_no_item():
         assert not index.matches(" ".join(item[:30]), 0.8)
 
 
+def test_the_most_that_a_copy_can_lack():
+    r = np.random.default_rng(1)
+    for n in range(5, 13):
+        values = r.random(n).round(2)
+        broken = lambda gone: len({j for i in gone for j in range(max(0, i - 4), min(i, n - 5) + 1)})
+        sets = [g for k in range(n + 1) for g in itertools.combinations(range(n), k)]
+        for runs in range(n - 4):
+            want = max(values[list(g)].sum() for g in sets if broken(g) <= runs)
+            assert leakage.most_lost(values, runs) == pytest.approx(want)
+
+
+def test_items_of_one_template_are_told_apart(spark):
+    """Words that all items share weigh almost nothing, yet edited copies count by their runs."""
+    template = "Which of the following best describes the capital city of the country {}?"
+    items = [(i, template.format(f"land{i}")) for i in range(60)]
+    docs = [(i, "before it " * 9 + template.format(x) + " and after") for i, x in enumerate(["land5", "elsewhere", "land7 or 8"])]
+    docs += [(3, "Which of the following is the capital city of the country land9?"), (4, "the capital of the country")]
+    want = {(d, i) for d, t in docs for i, s in items if overlap(s, t) >= 0.8}
+    assert len(want) == 180
+    tables = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id int, text string")
+    assert {(x.doc_id, x.item_id) for x in leakage.contaminated(*tables).collect()} == want
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words that are long enough")], "doc_id bigint, text string")
     items = spark.createDataFrame([(1, "some words that are long enough")], "item_id int, text string")

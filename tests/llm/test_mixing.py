@@ -41,14 +41,24 @@ def test_sources_come_near_their_targets(spark):
     for source in ("a", "b", "c", None):
         own = [r for r in rows if r.source == source]
         assert sum(r["size"] for r in own) == own[0].source_size
-        assert own[0].target - 50 <= sum(r["size"] * r.copies for r in own) <= own[0].target + 1e-6
+        assert abs(own[0].target - sum(r["size"] * r.copies for r in own)) <= 25
     order = [sorted(map(str, x.select("doc_id", "copies").collect())) for x in (plan, plan.repartition(3))]
     assert order[0] == order[1]
 
 
+def test_the_nearer_total_wins(spark):
+    docs = spark.createDataFrame([(i, "a", "w " * 100) for i in range(10)] + [(i + 10, "b", "w " * 100) for i in range(10)]
+                                 + [(20, "c", "w " * 1000)], "doc_id bigint, source string, text string")
+    plan = mixing.schedule(docs, mixing.word_count(F.col("text")), (5, 2, 1))
+    got = {r.source: (r.target, r.taken) for r in
+           plan.groupBy("source").agg(F.first("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()}
+    assert 500 < got["c"][0] < 1000 and got["c"][1] == 1000
+    assert all(abs(target - taken) <= 50 for source, (target, taken) in got.items() if source != "c")
+
+
 def test_mix_is_sorted_and_interleaves_sources(spark):
     rows = mixing.mix(documents(spark), (5, 2, 1)).select("source", "finish").collect()
-    assert [r.finish for r in rows] == sorted(r.finish for r in rows) and rows[-1].finish <= 1
+    assert [r.finish for r in rows] == sorted(r.finish for r in rows) and rows[-1].finish < 1.01
     tenth = [r.source for r in rows[: len(rows) // 10]]
     assert {"a", "b", "c", None} == set(tenth)
     assert mixing.mix(documents(spark).where("false"), (5, 2, 1)).count() == 0
