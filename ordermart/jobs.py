@@ -13,6 +13,7 @@ the published tables instead (``plans.refresh.published_warehouse``).
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,11 @@ from ordermart.operators import constraints as C
 from ordermart.operators.checks import results_frame, run_checks, sql_check, summarize
 from ordermart.operators.concurrent import run_all
 from ordermart.operators.rows import materialize, sample_rows
-from ordermart.plans import calendar, dimensions, fact, logistics, quality, refresh, reports, staging, timelines
+from ordermart.plans import (calendar, dimensions, fact, logistics, profile, quality, quarantine, refresh, reports, staging,
+                             timelines)
 from ordermart.plans.warehouse import Warehouse, build_warehouse
-from ordermart.schemas import MONEY
-from ordermart.sources import catalog, paths
+from ordermart.schemas import FEEDS, LOAD_TS, MONEY, ORD
+from ordermart.sources import catalog, paths, store
 from ordermart.sources.feeds import DEFAULT_LOAD_TS, Staged, reference_feed
 
 
@@ -183,6 +185,25 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.tables_frame(spark)
 
 
+def refresh_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes the warehouse without the orders that can't be published, and lists these with the reason."""
+    root = paths.fresh_dir(spark, "warehouse")
+    result = refresh.refresh_warehouse(spark, source_dir, root, DEFAULT_LOAD_TS, quarantine=True)
+    if result.warehouse is None:
+        raise RuntimeError(f"a feed could not be loaded: {result.staging}")
+    dwh = paths.join(root, "dwh")
+    version = store.completed_versions(spark, dwh, quarantine.REJECTED, result.run_id)[0]
+    s = _staged(spark, source_dir)
+    return quarantine.rejected_orders(store.read_version(spark, dwh, quarantine.REJECTED, version), s.orders, s.items)
+
+
+def profile_raw_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _staged(spark, source_dir)
+    feeds = {f: s.table(t) for f, t in FEEDS.items()}
+    feeds |= {f: reference_feed(spark, source_dir, f) for f in ("raw_products", "raw_category_names")}
+    return profile.profile_feeds({f: (df, [c for c in df.columns if c not in (ORD, LOAD_TS)]) for f, df in feeds.items()})
+
+
 def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return catalog.create_warehouse_tables(spark, source_dir, paths.fresh_dir(spark, "catalog"))
 
@@ -200,12 +221,20 @@ def run_quality_checks_with(spark: SparkSession, source_dir: str, added: list[tu
     """The built-in checks and a user's own, each given as (name, kind, SQL) or,
     to compare two values, (name, kind, SQL, SQL); see ``operators.checks.sql_check``.
     The texts read the tables by name (``dwh.dim_seller``, ``staging.stg_orders``),
-    which stand for the warehouse built here."""
+    which stand for the warehouse built here, whether or not its load constraints
+    hold.  Tables of these names that exist already are neither read nor changed."""
     root = paths.fresh_dir(spark, "warehouse")
-    result = refresh.load_from_extracts(spark, source_dir, root, DEFAULT_LOAD_TS, allow_unknown=True)
-    if not result.published:
-        raise RuntimeError(f"the warehouse could not be loaded: {result.staging} {result.tables}")
-    own = run_checks([sql_check(spark, *check) for check in added], None)
+    result = refresh.refresh_warehouse(spark, source_dir, root, DEFAULT_LOAD_TS, allow_unknown=True)
+    if result.warehouse is None:
+        raise RuntimeError(f"a feed could not be loaded: {result.staging}")
+    layers = refresh.name_run(spark, root, result.run_id)
+    layer = re.compile(rf"\b({'|'.join(layers)})\.(?=\w)")
+    try:
+        own = run_checks([sql_check(spark, name, kind, *[layer.sub(lambda m: f"{layers[m[1]]}.", text) for text in texts])
+                          for name, kind, *texts in added], None)
+    finally:
+        for name in layers.values():  # the names only; the tables' files stay
+            spark.sql(f"DROP DATABASE {name} CASCADE")
     return results_frame(spark, result.checks + own)
 
 

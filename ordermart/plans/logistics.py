@@ -81,7 +81,10 @@ def category_delivery_report(fact: DataFrame, items: DataFrame, products: DataFr
                       F.sum("freight").alias("freight"),
                       F.sum(F.when(weighed, F.col("freight"))).alias("weighed_freight"),
                       F.sum(F.when(weighed, F.col("weight_g"))).alias("grams")))
-    per = (per_order.join(fact.select("order_id", "is_late_delivery_flag", "delivery_time_days"), "order_id")
+    # One row per order_id, so that one that comes twice in the feed counts once.
+    orders = (fact.groupBy("order_id").agg(F.max(F.struct("is_late_delivery_flag", "delivery_time_days")).alias("o"))
+              .select("order_id", "o.*"))
+    per = (per_order.join(orders, "order_id")
            .groupBy("category")
            .agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"),
                 F.count_if("is_late_delivery_flag").alias("late_orders"),

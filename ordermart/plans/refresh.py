@@ -29,6 +29,7 @@ from ordermart.operators.concurrent import run_all
 from ordermart.operators.constraints import check_fits, violating_rows
 from ordermart.plans.calendar import CALENDAR_END, CALENDAR_START
 from ordermart.plans.quality import CheckContext, run_quality_checks
+from ordermart.plans.quarantine import REJECTED, split_fact
 from ordermart.plans.staging import PublishedStaging, stage_feed
 from ordermart.plans.warehouse import TABLES, Warehouse, build_warehouse
 from ordermart.schemas import FEEDS, STAGING, WAREHOUSE
@@ -78,7 +79,7 @@ def _noop(step: str) -> None:
 def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
                       load_ts: dt.datetime = DEFAULT_LOAD_TS, allow_unknown: bool = False,
                       run_id: str | None = None, start: dt.date = CALENDAR_START,
-                      end: dt.date = CALENDAR_END,
+                      end: dt.date = CALENDAR_END, quarantine: bool = False,
                       on_step: Callable[[str], None] = _noop) -> RefreshResult:
     """Stage the feeds, rebuild calendar, dimensions and fact, enforce the
     load-time constraints, publish all four tables only if every constraint
@@ -86,6 +87,10 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
     evaluation, since both only read them).  When a feed fails to load, nothing
     is built, checked or published.
 
+    With ``quarantine``, fact rows that can't be published go to the table
+    ``fact_order_delivery_rejected`` instead (see ``plans.quarantine``), which is
+    published along with the rest, so a bad order doesn't hold up all others.
+
     ``on_step`` is called after each completed step with its name, for
     progress reporting.
     """
@@ -110,12 +115,15 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
 
     # A resumed run reuses every table version it had completely written and
     # builds only when something is missing.
-    done = {t: store.completed_versions(spark, dwh_root, t, run_id) for t in TABLES}
+    outputs = (*TABLES, REJECTED) if quarantine else TABLES
+    done = {t: store.completed_versions(spark, dwh_root, t, run_id) for t in outputs}
     versions: dict[str, str] = {t: v[0] for t, v in done.items() if v}
-    if len(versions) < len(TABLES):
-        built = build_warehouse(staged, load_ts, start, end, materialized=False)
-        todo = [t for t in TABLES if t not in versions]
-        written = run_all([lambda t=t: store.write_version(built.table(t), dwh_root, t,
+    if len(versions) < len(outputs):
+        built = dict(build_warehouse(staged, load_ts, start, end, materialized=quarantine).items())
+        if quarantine:
+            built["fact_order_delivery"], built[REJECTED] = split_fact(built["fact_order_delivery"])
+        todo = [t for t in outputs if t not in versions]
+        written = run_all([lambda t=t: store.write_version(built[t], dwh_root, t,
                                                            store.new_version_id(run_id)) for t in todo])
         versions.update(zip(todo, written))
     for table in TABLES:
@@ -143,7 +151,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, target_root: str,
 
     publish = staging_bad == 0 and all(v == 0 for v in violations.values())
     if publish:
-        for t in TABLES:
+        for t in outputs:
             if store.published_version(spark, dwh_root, t) != versions[t]:
                 store.publish(spark, dwh_root, t, versions[t])
             on_step(f"published:{t}")
@@ -161,6 +169,17 @@ def name_warehouse(spark: SparkSession, target_root: str) -> None:
         name_tables(spark, layer, {t: store.version_path(root, t, v) for t, v in versions.items() if v})
 
 
+def name_run(spark: SparkSession, target_root: str, run_id: str) -> dict[str, str]:
+    """Make the tables that a run wrote, published or not, readable by name in
+    databases of their own.  Returns these databases' names by layer."""
+    own = {layer: f"{layer}_{uuid.uuid4().hex[:12]}" for layer in (WAREHOUSE, STAGING)}
+    for layer, folder, tables in ((WAREHOUSE, "dwh", TABLES), (STAGING, "staging", FEEDS.values())):
+        root = paths.join(target_root, folder)
+        versions = {t: store.completed_versions(spark, root, t, run_id) for t in tables}
+        name_tables(spark, own[layer], {t: store.version_path(root, t, v[0]) for t, v in versions.items() if v})
+    return own
+
+
 def load_from_extracts(spark: SparkSession, source_dir: str, target_root: str, load_ts: dt.datetime,
                        allow_unknown: bool = False, start: dt.date = CALENDAR_START,
                        end: dt.date = CALENDAR_END) -> RefreshResult:

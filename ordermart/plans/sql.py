@@ -11,8 +11,10 @@ the jobs' defaults: load time 2024-01-01 00:00:00, calendar 2016-01-01 to
 from __future__ import annotations
 
 from ordermart.functions.text import NULL_TOKENS, WHITESPACE
+from ordermart.plans.profile import NUMBERS, TIMES
 from ordermart.schemas import (
     FACT_DECIMALS,
+    FEEDS,
     FOREIGN_KEYS,
     STAGING_COLUMNS,
     UNIQUE_KEYS,
@@ -495,7 +497,9 @@ CATEGORY_DELIVERY_REPORT = WAREHOUSE + f""", {PRODUCT_CTES}, line AS (
          CASE WHEN COALESCE(p.name, '') = '' THEN 'unknown' ELSE COALESCE(e.english, p.name) END AS category,
          f.is_late_delivery_flag AS late, f.delivery_time_days AS days,
          row_number() OVER (PARTITION BY i.order_id, category) = 1 AS first_line
-  FROM stg_items i JOIN fact_order_delivery f ON f.order_id = i.order_id
+  FROM stg_items i JOIN (
+    SELECT * FROM fact_order_delivery QUALIFY row_number() OVER (
+      PARTITION BY order_id ORDER BY is_late_delivery_flag DESC, delivery_time_days DESC NULLS LAST) = 1) f ON f.order_id = i.order_id
   LEFT JOIN product p ON p.product_id = i.product_id LEFT JOIN english e ON e.name = p.name)
 SELECT category, count(*) AS lines, count(DISTINCT order_id) AS orders,
   count(DISTINCT order_id) FILTER (WHERE late) AS late_orders,
@@ -624,6 +628,36 @@ SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY revenue
     THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER c AS DOUBLE) END AS revenue_share
 FROM sold WINDOW c AS (PARTITION BY category) QUALIFY sales_rank <= 10"""
 
+REFRESH_WITH_QUARANTINE = WAREHOUSE + ", fault AS (\n" + "\n  UNION ALL ".join(
+    f"SELECT order_id, '{c}' AS column_name FROM fact_order_delivery WHERE {c} IS NULL{more}"
+    for c in required_columns("fact_order_delivery")
+    for more in [" OR " + f"{c} = -1" if c in ("customer_key", "seller_key") else
+                 f" OR length(rtrim({c}, ' ')) > {WAREHOUSE_TEXT_LIMITS['fact_order_delivery'][c]}"
+                 if c in WAREHOUSE_TEXT_LIMITS["fact_order_delivery"] else ""]) + """)
+SELECT DISTINCT f.order_id, f.column_name, CASE f.column_name
+    WHEN 'purchase_date_key' THEN o.order_purchase_timestamp WHEN 'estimated_delivery_date_key' THEN o.order_estimated_delivery_date
+    WHEN 'customer_key' THEN o.customer_id WHEN 'seller_key' THEN r.seller_id END AS source_value
+FROM fault f LEFT JOIN (SELECT * FROM stg_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _ord) = 1) o
+  ON o.order_id = f.order_id LEFT JOIN rollup r ON r.order_id = f.order_id"""
+
+
+def _profile_sql() -> str:
+    products = ["product_id", "product_category_name", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]
+    tables = {f: list(STAGING_COLUMNS[t]) for f, t in FEEDS.items()} | {
+        "raw_products": products, "raw_category_names": ["product_category_name", "product_category_name_english"]}
+    parts = []
+    for table, columns in tables.items():
+        for c in columns:
+            read = _ts("v") if c in TIMES else _num("v") if c in NUMBERS else None
+            bad = f"count(*) FILTER (WHERE v IS NOT NULL AND ({read}) IS NULL)" if read else "CAST(NULL AS BIGINT)"
+            parts.append(f"""SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, count(*) - count(v) AS null_count,
+  count(DISTINCT v) AS distinct_count, min(v) AS min_value, max(v) AS max_value, CAST(max(length(v)) AS INTEGER) AS max_length,
+  {bad} AS unreadable_count FROM (SELECT CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS v FROM {table})""")
+    return "\nUNION ALL ".join(parts)
+
+
+PROFILE_RAW_FEEDS = _profile_sql()
+
 DELIVERY_BY_DISTANCE = WAREHOUSE + f""", first_point AS (
   SELECT geolocation_zip_code_prefix AS zip, {_num('geolocation_lat')} AS y, {_num('geolocation_lng')} AS x
   FROM stg_geo WHERE zip IS NOT NULL QUALIFY row_number() OVER (PARTITION BY zip ORDER BY _ord) = 1),
@@ -716,4 +750,6 @@ ORACLES: dict[str, str] = {
     "seller_late_trend": SELLER_LATE_TREND,
     "delivery_cube": DELIVERY_CUBE,
     "category_bestsellers": CATEGORY_BESTSELLERS,
+    "refresh_with_quarantine": REFRESH_WITH_QUARANTINE,
+    "profile_raw_feeds": PROFILE_RAW_FEEDS,
 }

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ordermart import jobs
 from ordermart.operators.rows import materialize
 from ordermart.plans import calendar, dimensions, fact, logistics, quality, reports, timelines
 from ordermart.plans import sql as reference_sql
@@ -54,6 +55,8 @@ def _jobs(spark, staged, w, folder):
     }
     products, categories = (reference_feed(spark, folder, f) for f in ("raw_products", "raw_category_names"))
     out |= {
+        "refresh_with_quarantine": lambda: jobs.refresh_with_quarantine(spark, folder),
+        "profile_raw_feeds": lambda: jobs.profile_raw_feeds(spark, folder),
         "previous_sale_prices": lambda: timelines.previous_sale_prices(staged.orders, staged.items),
         "seller_handover_peaks": lambda: timelines.seller_handover_peaks(staged.orders, staged.items),
         "seller_peak_parcels": lambda: timelines.seller_peak_parcels(staged.orders, staged.items),
@@ -82,14 +85,14 @@ def built(request, spark, data_dir):
 
 
 def test_every_oracle_has_a_job(built):
-    _, jobs = built
-    assert set(reference_sql.ORACLES) <= set(jobs)
+    _, own = built
+    assert set(reference_sql.ORACLES) <= set(own)
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.ORACLES))
 def test_matches_reference_sql(built, name):
-    folder, jobs = built
-    df = jobs[name]()
+    folder, own = built
+    df = own[name]()
     got = [tuple(r) for r in df.collect()]
     cols, expected = duckdb_rows(folder, reference_sql.ORACLES[name])
     assert df.columns == cols
@@ -103,7 +106,6 @@ REPORT_JOBS = ("monthly_delivery_performance", "late_rate_by_customer_state", "s
 
 @pytest.mark.parametrize("name", REPORT_JOBS)
 def test_report_jobs_build_only_what_they_read(spark, data_dir, name):
-    from ordermart import jobs
     folder = f"{data_dir}/sf0.01"
     df = getattr(jobs, name)(spark, folder)
     cols, expected = duckdb_rows(folder, reference_sql.ORACLES[name])
@@ -113,7 +115,6 @@ def test_report_jobs_build_only_what_they_read(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", [c.name for c in quality.CHECKS])
 def test_single_check_jobs(spark, data_dir, name):
-    from ordermart import jobs
     folder = f"{data_dir}/sf0.01"
     df = getattr(jobs, name)(spark, folder)
     cols, expected = duckdb_rows(folder, reference_sql.ORACLES[name])

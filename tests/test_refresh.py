@@ -168,3 +168,36 @@ def test_csv_extracts_give_the_same_tables_and_names(spark, tmp_path):
         for t, df in a.warehouse.items():
             assert _sorted_rows(spark.table(f"dwh.{t}")) == _sorted_rows(df)
     assert spark.table("staging.stg_orders").count() == 4
+
+
+def test_quarantine_sets_bad_orders_aside_and_publishes_the_rest(spark, tmp_path):
+    from ordermart.plans.quarantine import REJECTED
+    feeds = standard_feeds()
+    feeds["orders"][1] = order("o2", "nobody", purchased="not-a-date", ord_=1)
+    root = str(tmp_path / "w")
+    r = refresh_warehouse(spark, write_feeds(spark, str(tmp_path / "src"), **feeds), root, quarantine=True)
+    assert r.published and len(r.checks) == 28
+    fact, rejected = (store.read_table(spark, f"{root}/dwh", t) for t in ("fact_order_delivery", REJECTED))
+    assert sorted(x.order_id for x in fact.collect()) == ["o1", "o3"]
+    assert [(x.order_id, sorted(x.rejected_columns)) for x in rejected.collect()] == [("o2", ["customer_key", "purchase_date_key"])]
+
+
+def test_violations_outside_the_fact_still_refuse_publishing(spark, tmp_path):
+    feeds = standard_feeds()
+    feeds["customers"].append(("c9", None, "01001", "x", "xx", 9))  # a required column of the dimension
+    root = str(tmp_path / "w")
+    r = refresh_warehouse(spark, write_feeds(spark, str(tmp_path / "src"), **feeds), root, quarantine=True)
+    assert not r.published and store.read_table(spark, f"{root}/dwh", "fact_order_delivery") is None
+
+
+def test_own_checks_run_when_publishing_is_refused(spark, tmp_path):
+    from ordermart import jobs
+    feeds = standard_feeds()
+    feeds["orders"][1] = order("o2", "c2", purchased="not-a-date", ord_=1)
+    databases = {d.name for d in spark.catalog.listDatabases()}
+    got = jobs.run_quality_checks_with(spark, write_feeds(spark, str(tmp_path), **feeds), [
+        ("undated", "expect_zero", "SELECT count(*) FROM dwh.fact_order_delivery f WHERE f.purchase_date_key IS NULL"),
+        ("orders", "compare_count", "SELECT count(*) FROM dwh.fact_order_delivery", "SELECT count(*) FROM staging.stg_orders")])
+    rows = {r.name: r.status for r in got.collect()}
+    assert len(rows) == 30 and rows["undated"] == rows["key_null_purchase_date"] == "FAIL" and rows["orders"] == "FAIL"
+    assert {d.name for d in spark.catalog.listDatabases()} == databases
