@@ -12,6 +12,7 @@ the published tables instead (``plans.refresh.published_warehouse``).
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import re
 
@@ -23,8 +24,8 @@ from ordermart.operators import constraints as C
 from ordermart.operators.checks import results_frame, run_checks, sql_check, summarize
 from ordermart.operators.concurrent import run_all
 from ordermart.operators.rows import materialize, sample_rows
-from ordermart.plans import (calendar, dimensions, fact, logistics, profile, quality, quarantine, refresh, reports, staging,
-                             timelines)
+from ordermart.plans import (calendar, dimensions, fact, forecast, logistics, profile, quality, quarantine, refresh, reports,
+                             staging, timelines)
 from ordermart.plans.warehouse import Warehouse, build_warehouse
 from ordermart.schemas import FEEDS, LOAD_TS, MONEY, ORD
 from ordermart.sources import catalog, paths, store
@@ -343,6 +344,13 @@ def delivery_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     return logistics.delivery_by_distance(_partial_warehouse(s, True, True), s.geolocation)
 
 
+def predict_delivery_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicts the delivery time of the orders since July 2018, learnt from the deliveries before."""
+    s = _staged(spark, source_dir)
+    orders = forecast.purchases(_partial_warehouse(s, True, True), s.geolocation)
+    return forecast.forecast_from(orders, dt.date(2018, 7, 1), paths.fresh_dir(spark, "delivery-model"))
+
+
 def _product_feeds(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return reference_feed(spark, source_dir, "raw_products"), reference_feed(spark, source_dir, "raw_category_names")
 

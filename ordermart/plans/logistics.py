@@ -154,26 +154,32 @@ def great_circle_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> C
     return F.asin(F.sqrt(F.when(a > 1, 1.0).otherwise(a))) * (2 * EARTH_RADIUS_KM)
 
 
-def delivery_by_distance(w: Warehouse, geo: DataFrame) -> DataFrame:
-    """Orders, lateness, delivery time and freight per band of 250 km between
-    seller and customer; band NULL where a location is missing.
+def with_places(orders: DataFrame, w: Warehouse, geo: DataFrame) -> DataFrame:
+    """``orders`` (order_id, customer_key, seller_key, ...) with customer_state,
+    seller_state and km, the distance between both, NULL where a location is missing.
 
-    The coordinates are joined to the dimensions, not to the fact.
+    The coordinates are joined to the dimensions, not to the orders.
     """
     points = zip_points(geo)
 
     def located(dim: DataFrame, entity: str) -> DataFrame:
         p = points.select(F.col("zip_code_prefix").alias(f"{entity}_zip_code_prefix"),
                           F.col("lat").alias(f"{entity}_lat"), F.col("lng").alias(f"{entity}_lng"))
-        return dim.where("is_current").join(p, f"{entity}_zip_code_prefix") \
-            .select(f"{entity}_key", f"{entity}_lat", f"{entity}_lng")
+        return dim.where("is_current").join(p, f"{entity}_zip_code_prefix", "left") \
+            .select(f"{entity}_key", f"{entity}_state", f"{entity}_lat", f"{entity}_lng")
 
-    f = w.fact.select("order_id", "customer_key", "seller_key", "is_late_delivery_flag", "delivery_time_days",
-                      "total_freight_value")
-    f = lookup_known(f, located(w.dim_customer, "customer"), "customer_key")
+    f = lookup_known(orders, located(w.dim_customer, "customer"), "customer_key")
     f = lookup_known(f, located(w.dim_seller, "seller"), "seller_key")
     km = great_circle_km(F.col("seller_lat"), F.col("seller_lng"), F.col("customer_lat"), F.col("customer_lng"))
-    return (f.groupBy((F.floor(km / BAND_KM) * BAND_KM).cast("int").alias("band_km"))
+    return f.withColumn("km", km).drop("seller_lat", "seller_lng", "customer_lat", "customer_lng")
+
+
+def delivery_by_distance(w: Warehouse, geo: DataFrame) -> DataFrame:
+    """Orders, lateness, delivery time and freight per band of 250 km between
+    seller and customer; band NULL where a location is missing."""
+    f = with_places(w.fact.select("order_id", "customer_key", "seller_key", "is_late_delivery_flag", "delivery_time_days",
+                                  "total_freight_value"), w, geo)
+    return (f.groupBy((F.floor(F.col("km") / BAND_KM) * BAND_KM).cast("int").alias("band_km"))
             .agg(F.count(F.lit(1)).alias("orders"), F.count_if("is_late_delivery_flag").alias("late_orders"),
                  F.avg("delivery_time_days").alias("avg_delivery_time_days"),
                  F.avg(F.col("total_freight_value").cast("double")).alias("avg_freight"))
