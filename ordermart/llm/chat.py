@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 CONTROLS = ["<s>", "</s>", "[INST]", "[/INST]", "<sep>"]
 ANY_CONTROL = r"(</?s>|\[/?INST\]|<sep>)"
 ENDS = r" (?:</s>|\[/INST\])"
+#: Turns or pieces of a conversation that are dealt with at a time.
+CHUNK = 256
 
 
 def escape(text: Column) -> Column:
@@ -21,19 +25,44 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\" + ANY_CONTROL, "$1")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunks(items: Column) -> Column:
+    """``items`` in arrays of CHUNK.  An array that grows is copied at each step,
+    and a text is read from its start, so long conversations are dealt with in
+    chunks; the work then grows with their length, not its square."""
+    last = F.greatest(F.floor((F.size(items) - 1) / CHUNK), F.lit(0)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(items, n * CHUNK + 1, F.lit(CHUNK)))
+
+
 def _blocks(turns: Column) -> Column:
     """Sorted turns as blocks (role, texts), adjacent turns of one role merged."""
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.get(blocks, F.size(blocks) - 1)
-        return F.when(
-            last["role"] == turn["role"],
-            F.concat(F.slice(blocks, 1, F.size(blocks) - 1),
-                     F.array(F.struct(last["role"].alias("role"),
-                                      F.concat(last["texts"], F.array(turn["text"])).alias("texts")))),
-        ).otherwise(F.concat(blocks, F.array(F.struct(turn["role"].alias("role"),
-                                                      F.array(turn["text"]).alias("texts")))))
-    empty = F.expr("cast(array() as array<struct<role:string,texts:array<string>>>)")
-    return F.aggregate(turns, empty, add)
+    starts = F.filter(F.sequence(F.lit(0), F.size(turns) - 1),
+                      lambda i: (i == 0) | (F.get(turns, i)["role"] != F.get(turns, i - 1)["role"]))
+    return _once(starts, lambda s: F.transform(s, lambda at, n: F.struct(
+        F.get(turns, at)["role"].alias("role"),
+        F.slice(turns, at + 1, F.coalesce(F.get(s, n + 1), F.size(turns)) - at)["text"].alias("texts"))))
+
+
+def _loss_spans(pieces: Column) -> Column:
+    """Start and length of the pieces under the loss mask in the joined text."""
+    def step(state: Column, p: Column) -> Column:
+        size = F.length(p["text"])
+        return F.struct(
+            (state["at"] + size).alias("at"),
+            F.when(p["loss"], F.concat(state["spans"], F.array(F.struct(state["at"].alias("start"), size.alias("length")))))
+            .otherwise(state["spans"]).alias("spans"))
+
+    def add(state: Column, chunk: Column) -> Column:
+        none = F.expr("cast(array() as array<struct<start:int,length:int>>)")
+        return _once(F.aggregate(chunk, F.struct(state["at"].alias("at"), none.alias("spans")), step), lambda own: F.struct(
+            own["at"].alias("at"), F.concat(state["chunks"], F.array(own["spans"])).alias("chunks")))
+
+    start = F.expr("named_struct('at', 0, 'chunks', cast(array() as array<array<struct<start:int,length:int>>>))")
+    return F.flatten(F.aggregate(_chunks(pieces), start, add)["chunks"])
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -65,15 +94,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
             F.array(F.struct(F.when(own, F.lit(" </s>")).otherwise(F.lit(" [/INST]")).alias("text"),
                              F.lit(False).alias("loss"))))
     pieces = sorted_turns.select("conv_id", F.flatten(F.transform(_blocks(F.col("turns")), piece)).alias("pieces"))
-    def step(state: Column, p: Column) -> Column:
-        size = F.length(p["text"])
-        return F.struct(
-            (state["at"] + size).alias("at"),
-            F.when(p["loss"], F.concat(state["spans"], F.array(F.struct(state["at"].alias("start"), size.alias("length")))))
-            .otherwise(state["spans"]).alias("spans"))
-    start = F.expr("named_struct('at', 0, 'spans', cast(array() as array<struct<start:int,length:int>>))")
     return pieces.select("conv_id", F.array_join(F.col("pieces.text"), "").alias("formatted"),
-                         F.aggregate("pieces", start, step)["spans"].alias("loss_spans"))
+                         _loss_spans(F.col("pieces")).alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -89,7 +111,12 @@ def read_turns(formatted: Column) -> Column:
 
 def loss_texts(formatted: Column, spans: Column) -> Column:
     """The unescaped texts under the loss mask, in order."""
-    return F.transform(spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["length"])))
+    def texts(chunk: Column) -> Column:
+        start, last = F.get(chunk, F.lit(0))["start"], F.get(chunk, F.size(chunk) - 1)
+        part = F.substring(formatted, start + 1, last["start"] + last["length"] - start)
+        return _once(part, lambda own: F.transform(
+            chunk, lambda s: unescape(F.substring(own, s["start"] - start + 1, s["length"]))))
+    return F.flatten(F.transform(_chunks(spans), texts))
 
 
 def read_back(chats: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 import hashlib
 
+from pyspark.sql import functions as F
+
 from ordermart.llm import chat
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -33,3 +35,15 @@ def test_digests(spark):
     assert row.turns_sha256 == hashlib.sha256(b"user\nso?\nassistant\nyes\n").hexdigest()
     assert (row.n_turns, row.loss_chars, row.loss_sha256) == (2, 3, hashlib.sha256(b"yes").hexdigest())
     assert chat.conversation_digests(turns.where("false")).count() == 0
+
+
+def test_very_long_conversation(spark):
+    # Thousands of turns in runs of one role; work that grew with their square would not end.
+    n = 30_000
+    role = F.when(F.col("id") % 7 < 3, "user").otherwise("assistant")
+    turns = spark.range(n).select(F.lit(1).cast("bigint").alias("conv_id"), F.col("id").alias("turn"), role.alias("role"),
+                                  F.concat(F.lit("é</s> "), F.col("id").cast("string")).alias("text"))
+    row = chat.conversation_digests(turns).first()
+    told = [("user" if i % 7 < 3 else "assistant", f"é</s> {i}") for i in range(n)]
+    assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in told).encode()).hexdigest()
+    assert row.loss_sha256 == hashlib.sha256("".join(t for r, t in told if r == "assistant").encode()).hexdigest()
