@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.sources.paths import join
 
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -67,26 +68,35 @@ def write_archive(pages: DataFrame, path: str, captured_at: str, revisit_bytes:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive's records, put together from headers and payloads: page_id,
-    record_type, refers_to, url, payload (also of a revisit), payload_bytes,
-    payload_digest (SHA-1 of the stored bytes) and record, the WARC record as
-    bytes.  Reading fails if stored bytes don't match their address.
+    record_type, refers_to, url, record (the WARC record as bytes), payload,
+    payload_bytes and payload_digest (SHA-1).
+
+    The payload is what follows the headers in the record; a revisit's is that of
+    the response it refers to.  Reading fails if stored bytes don't match their
+    address, or a payload the digest in its record's header.
     """
     payloads = spark.read.parquet(join(path, "payloads"))
     sound = F.unhex(F.sha2("payload", 256)) == F.col("digest")
-    payloads = payloads.select(
-        "digest", "payload", F.length("payload").cast("bigint").alias("payload_bytes"),
-        F.when(sound, F.sha1("payload")).otherwise(F.raise_error(F.lit("a payload doesn't match its digest")))
-        .alias("payload_digest"))
+    payloads = payloads.select("digest", F.when(sound, F.col("payload")).otherwise(
+        F.raise_error(F.lit("a payload doesn't match its digest"))).alias("stored"))
     def field(name: str, value: str = "(.*?)") -> Column:
         return F.nullif(F.regexp_extract("header", rf"(?md)^{name}: {value}\r?$", 1), F.lit(""))
     records = spark.read.parquet(join(path, "records")).select(
-        "digest", "header",
+        "digest", F.encode("header", "UTF-8").alias("head"),
         field("WARC-Record-ID", r"<urn:page:(-?\d+)>").cast("bigint").alias("page_id"),
         field("WARC-Type").alias("record_type"),
         field("WARC-Refers-To", r"<urn:page:(-?\d+)>").cast("bigint").alias("refers_to"),
-        field("WARC-Target-URI").alias("url"))
-    body = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
+        field("WARC-Target-URI").alias("url"),
+        field("WARC-Payload-Digest", "sha1:(.*?)").alias("stated"))
+    revisit = F.col("record_type") == "revisit"
+    body = F.when(revisit, F.lit(b"")).otherwise(F.col("stored"))
+    start, size = F.octet_length("head"), F.octet_length("record")
     return (records.join(payloads, "digest")
-            .withColumn("record", F.concat(F.encode("header", "UTF-8"), body, F.lit(b"\r\n\r\n")))
-            .select("page_id", "record_type", "refers_to", "url", "payload", "payload_bytes", "payload_digest",
-                    "record"))
+            .withColumn("record", F.concat("head", body, F.lit(RECORD_END)))
+            .withColumn("payload", F.when(revisit, F.col("stored")).otherwise(
+                F.substring("record", start + 1, size - start - len(RECORD_END))))
+            .withColumn("sha1", F.sha1("payload"))
+            .select("page_id", "record_type", "refers_to", "url", "record", "payload",
+                    F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+                    F.when(F.col("sha1") == F.col("stated"), F.col("sha1")).otherwise(
+                        F.raise_error(F.lit("a payload doesn't match its record's header"))).alias("payload_digest")))
