@@ -67,6 +67,19 @@ def _buckets(vector: Column, tables: int) -> Column:
     return of(vector)
 
 
+def met_before(buckets: np.ndarray, bucket: int) -> np.ndarray:
+    """Which pairs of rows share a bucket smaller than ``bucket``.  Only buckets of
+    one hash table, three in a row, can be equal."""
+    met = np.zeros((len(buckets), len(buckets)), dtype=bool)
+    for i in range(buckets.shape[1]):
+        own = np.where(buckets[:, i] < bucket, buckets[:, i], -1)
+        if own.max() < 0:
+            continue
+        for j in range(i - i % 3, i - i % 3 + 3):
+            met |= own[:, None] == buckets[None, :, j]
+    return met
+
+
 def links_in_cell(nodes: np.ndarray, copies: np.ndarray, side: np.ndarray, buckets: np.ndarray,
                   vectors: np.ndarray, bucket: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """For vectors that meet in a bucket: how many vectors each is linked to
@@ -82,13 +95,8 @@ def links_in_cell(nodes: np.ndarray, copies: np.ndarray, side: np.ndarray, bucke
     if side.any() and not side.all():
         linked &= side[:, None] != side[None, :]
     np.fill_diagonal(linked, False)
-    smaller = buckets < bucket
-    if linked.any() and smaller.any():
-        _, ids = np.unique(buckets, return_inverse=True)
-        ids = ids.reshape(buckets.shape)
-        member = np.zeros((len(x), ids.max() + 1), dtype=np.float32)
-        np.put_along_axis(member, ids, smaller.astype(np.float32), axis=1)
-        linked &= (member @ member.T) == 0
+    if linked.any():
+        linked &= ~met_before(buckets, bucket)
     root = nodes.copy()
     while linked.any():
         least = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
@@ -99,23 +107,33 @@ def links_in_cell(nodes: np.ndarray, copies: np.ndarray, side: np.ndarray, bucke
 
 
 def _meet(threshold: float):
+    key = ["label", "size", "bucket", "lo", "hi"]
+
+    def links(rows: pd.DataFrame, borders: np.ndarray) -> pd.DataFrame:
+        """The links of all cells between ``borders``.  Most cells hold two or three
+        vectors, so columns are taken apart once for all of them."""
+        node, copies, bucket = (rows[c].to_numpy() for c in ("node", "copies", "bucket"))
+        side, vector = (rows.block != rows.lo).to_numpy(), rows.vector.to_numpy()
+        buckets = np.stack(rows.buckets.to_numpy())
+        count, root = np.zeros(len(rows), dtype=np.int64), node.copy()
+        for start, end in zip(borders, borders[1:]):
+            if end - start > 1:
+                own = slice(start, end)
+                count[own], root[own] = links_in_cell(node[own], copies[own], side[own], buckets[own],
+                                                      np.stack(vector[own]).astype(np.float64), int(bucket[start]), threshold)
+        return pd.DataFrame({"node": node, "links": count, "root": root})[count > 0]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def links(cell: pd.DataFrame) -> pd.DataFrame:
-            n, root = links_in_cell(cell.id.to_numpy(), cell.copies.to_numpy(), (cell.block != cell.lo).to_numpy(),
-                                    np.stack(cell.buckets), np.stack(cell.vector).astype(np.float64),
-                                    int(cell.bucket.iloc[0]), threshold)
-            return pd.DataFrame({"id": cell.id.to_numpy(), "links": n, "root": root})[n > 0]
-        key = ["label", "size", "bucket", "lo", "hi"]
-        held = None
+        held = None  # the last cell, which the next batch may continue
         for batch in batches:
             batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            starts = np.flatnonzero((batch[key] != batch[key].shift()).any(axis=1))
-            for start, end in zip(starts, starts[1:]):
-                if end - start > 1:
-                    yield links(batch.iloc[start:end])
-            held = batch.iloc[starts[-1]:] if len(batch) else None
-        if held is not None and len(held) > 1:
-            yield links(held)
+            if len(batch):
+                starts = np.flatnonzero((batch[key] != batch[key].shift()).any(axis=1))
+                if len(starts) > 1:
+                    yield links(batch.iloc[:starts[-1]], starts)
+                held = batch.iloc[starts[-1]:]
+        if held is not None:
+            yield links(held, np.array([0, len(held)]))
     return run
 
 
@@ -140,30 +158,34 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, tables: int = TABL
                                     & (F.abs(v) < float("inf"))), F.lit(False))
               & F.exists("embedding", lambda v: v != 0))
     usable = F.coalesce(usable, F.lit(False))
+    # Nodes have numbers of their own, since a vec_id may come with several vectors.
     nodes = saved(vectors.where(usable)
                   .groupBy("label", F.col("embedding").alias("vector"))
                   .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
                   .withColumn("size", F.size("vector"))
-                  .withColumn("buckets", _buckets(F.col("vector"), tables)), "vectors")
-    members = nodes.select("id", "label", "size", F.explode(F.array_distinct("buckets")).alias("bucket"))
+                  .withColumn("buckets", _buckets(F.col("vector"), tables))
+                  .withColumn("node", F.monotonically_increasing_id()), "vectors")
+    members = nodes.select("node", "label", "size", F.explode(F.array_distinct("buckets")).alias("bucket"))
     full = (members.groupBy("label", "size", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
             .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")))
     cells = saved(members.join(full, ["label", "size", "bucket"])
-                  .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+                  .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                  .select("id", "label", "size", "bucket", "block", F.least("block", "other").alias("lo"),
+                  .select("node", "label", "size", "bucket", "block", F.least("block", "other").alias("lo"),
                           F.greatest("block", "other").alias("hi")), "cells")
     key = ["label", "size", "bucket", "lo", "hi"]
-    found = saved(cells.join(nodes.select("id", "label", "copies", "vector", "buckets"), ["id", "label"])
+    found = saved(cells.join(nodes.select("node", "copies", "vector", "buckets"), "node")
                   .repartition(*key).sortWithinPartitions(*key)
-                  .mapInPandas(_meet(threshold), "id bigint, links bigint, root bigint"), "links")
-    components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    linked = (nodes.select("id", "label", "vector", "copies")
-              .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-              .join(components.withColumnRenamed("node", "id"), "id", "left")
+                  .mapInPandas(_meet(threshold), "node bigint, links bigint, root bigint"), "links")
+    components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    placed = saved(nodes.select("node", "id", "label", "vector", "copies")
+                   .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+                   .join(components, "node", "left"), "components")
+    smallest = (placed.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("component_id")))
+    linked = (placed.join(smallest, "component", "left")
               .select("label", F.col("vector").alias("embedding"),
                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                      F.coalesce("component", "id").alias("component_id")))
+                      F.coalesce("component_id", "id").alias("component_id")))
     joined = (vectors.where(usable).select("vec_id", "label", "embedding").join(linked, ["label", "embedding"])
               .select("vec_id", "n_links", "component_id"))
     alone = vectors.where(~usable).select("vec_id", F.lit(0).cast("bigint").alias("n_links"),

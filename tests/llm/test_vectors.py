@@ -36,3 +36,10 @@ def test_odd_vectors_link_with_nothing(spark):
     got = sorted(((r.vec_id or 0, r.n_links, r.component_id) for r in vectors.near_vectors(table).collect()))
     assert got == [(0, 0, None), (1, 2, 1), (2, 2, 1), (2, 2, 1)] + [(i, 0, i) for i in range(3, 12)]
     assert vectors.near_vectors(table.where("false")).count() == 0
+
+
+def test_one_id_with_several_vectors(spark):
+    near = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.01], [1.0, 2.01, 3.0]]
+    rows = [(4, near[0], 1), (4, near[1], 1), (9, near[2], 1), (4, [3.0, -1.0, 0.0], 1), (2, [3.0, -1.0, 0.01], 1)]
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in vectors.near_vectors(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [(2, 1, 2), (4, 1, 2), (4, 2, 4), (4, 2, 4), (9, 2, 4)]
