@@ -9,19 +9,30 @@ from ordermart.llm.tables import saved
 
 MALE = "Mr|Sir|Herr|Monsieur|Señor|господин|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|госпожа|Госпожа"
+#: Titles that tell no gender, and phrases after which a person gives a name.
+NEUTRAL = "Dr|Doctor|Prof|Professor"
+INTRODUCED = r"(?:[Mm]y name is|[Mm]ein Name ist|[Mm]e llamo|[Jj]e m['’]appelle|[Мм]еня зовут)"
+TITLE = rf"(?:{MALE}|{FEMALE}|{NEUTRAL})"
+#: What keys of well-known services start with.
+KEY_PREFIX = r"(?:AKIA|[spr]k_(?:live|test)_|gh[opsu]_)"
 #: A name without the 's of a possessive; initials may stand before it.
-NAME = rf"(?!(?:{MALE}|{FEMALE})\b)\p{{Lu}}(?:\p{{L}}|['’-](?!s\b)(?=\p{{L}}))++"
+NAME = rf"(?!{TITLE}\b)\p{{Lu}}(?:\p{{L}}|['’-](?!s\b)(?=\p{{L}}))++"
 NAMES = rf"(?:\p{{Lu}}\. )*{NAME}(?: (?:\p{{Lu}}\. )*{NAME})*"
 #: Every kind starts where no word or number is under way.
 ENTITY = r"(?<![\p{L}\d.+_-])(?:" + "|".join([
-    r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",                       # e-mail address
+    r"[\p{L}\d._%+-]++@(?:[\p{L}\d-]+\.)+\p{L}{2,}",                              # e-mail address
     r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)",                   # phone number
     r"\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    r"\d{3}([.-])\d{3}\1\d{4}(?![\d-])",
     r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",                                           # IPv4 address
+    r"(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}(?![\p{L}\d:])",                         # IPv6 address
+    r"(?=[a-fA-F:]*\d)(?:[\da-fA-F]{1,4}:){1,6}(?::[\da-fA-F]{1,4}){1,6}(?![\p{L}\d:])",
     r"\d{3}-\d{2}-\d{4}(?![\d-])",                                                 # social security number
-    r"\d(?:[ -]?\d){12,18}(?![\p{L}\d])",                                          # card number
+    r"(?!\d{4}-\d\d-\d\d(?!\d))\d(?:[ -]?\d){12,18}(?![\p{L}\d])",                  # card number, not a date and more
     r"(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\d])",                               # secret token
-    rf"(?:{MALE}|{FEMALE})\.? {NAMES}",                                             # person with a title
+    rf"{KEY_PREFIX}[\dA-Za-z]{{16,}}(?![\p{{L}}\d])",
+    rf"{TITLE}\.? {NAMES}",                                                        # person with a title
+    rf"(?=\p{{Lu}})(?<={INTRODUCED} ){NAMES}",                                      # or who gives a name
 ]) + ")"
 
 
@@ -29,11 +40,13 @@ def _parts(found: Column) -> Column:
     """What is replaced on its own in a match, as kind:text.  A person's given
     names and surname are apart, so that a later mention by one of them agrees."""
     words = F.split(found, " ")
-    given = F.when(F.get(words, F.lit(0)).rlike(rf"^(?:{MALE})\b"), F.lit("him:")).otherwise(F.lit("her:"))
+    titled = found.rlike(rf"^{TITLE}\.? ")
+    woman = found.rlike(rf"^(?:{FEMALE})\b") | found.rlike(rf"^(?:(?:{NEUTRAL})\.? )?(?:\p{{Lu}}\. )*\p{{Lu}}\p{{L}}*[aя](?!\p{{L}})")
+    given = F.when(woman & ~found.rlike(rf"^(?:{MALE})\b"), F.lit("her:")).otherwise(F.lit("him:"))
     person = F.transform(words, lambda word, n: F.concat(
-        F.when((n == 0) | word.endswith("."), F.lit("title:")).when(n == F.size(words) - 1, F.lit("surname:"))
+        F.when((n == 0) & titled | word.endswith("."), F.lit("title:")).when(n == F.size(words) - 1, F.lit("surname:"))
         .otherwise(given), word))
-    return (F.when(found.rlike(rf"^(?:{MALE}|{FEMALE})\.? "), person)
+    return (F.when(titled | found.rlike(r"^\p{Lu}[^\d@]*\p{Ll}[^\d@]*$"), person)
             .when(found.contains("@"), F.array(F.concat(F.lit("email:"), found)))
             .when(found.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), F.array(F.concat(F.lit("ip:"), found)))
             .otherwise(F.array(F.concat(F.lit("code:"), found))))
@@ -47,8 +60,8 @@ def _shaped(text: Column, noise: Column, letters: str) -> Column:
     def char(c: Column, i: Column) -> Column:
         at = i % 128 + 1
         return (F.when(c.rlike("[0-9]"), F.substring(digits, at, F.lit(1)))
-                .when(c.rlike("[a-z]"), F.substring(low, at, F.lit(1)))
-                .when(c.rlike("[A-Z]"), F.upper(F.substring(low, at, F.lit(1)))).otherwise(c))
+                .when(c.rlike(r"\p{Lu}"), F.upper(F.substring(low, at, F.lit(1))))
+                .when(c.rlike(r"\p{L}"), F.substring(low, at, F.lit(1))).otherwise(c))
     return F.array_join(F.transform(F.split(text, ""), char), "")
 
 
@@ -76,8 +89,8 @@ def _surrogate(entity: Column, attempt: Column, key: str) -> Column:
     name = F.initcap(F.concat(syllables, F.substring(consonants, 80, 1), F.when(~woman, F.lit(""))
                               .when(cyrillic, F.lit("а")).otherwise(F.lit("a"))))
     name = F.when((F.length(text) > 1) & (F.upper(text) == text), F.upper(name)).otherwise(name)
-    country = F.regexp_extract(text, r"^\+\d{1,3}(?=\D)", 0)
-    code = F.concat(country, _shaped(F.substring(text, F.length(country) + 1, F.length(text)), own, hex_letters))
+    kept = F.regexp_extract(text, rf"^(?:\+\d{{1,3}}(?=\D)|{KEY_PREFIX})", 0)  # a country code or the key's service
+    code = F.concat(kept, _shaped(F.substring(text, F.length(kept) + 1, F.length(text)), own, hex_letters))
     return (F.when(kind == "title", text).when(kind == "email", email).when(kind == "ip", ip)
             .when(kind == "code", code).otherwise(name))
 
@@ -121,9 +134,9 @@ def _without_names(text: Column, surrogates: Column) -> Column:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data and secrets in ``text`` replaced.
 
-    E-mail and IPv4 addresses, phone, card and social security numbers, secret
-    tokens and names that follow a title, also where the same text repeats one
-    of them without it, get surrogates of the same kind,
+    E-mail, IPv4 and IPv6 addresses, phone, card and social security numbers,
+    secret tokens, service keys and names that follow a title or "my name is", also
+    where the same text repeats one of them without it, get surrogates of the same kind,
     format, script and gender, drawn with the secret ``key``.  An entity has
     one surrogate wherever it occurs, and no two share one.  Texts without
     such data, empty and NULL ones stay as they are; so do all other columns.

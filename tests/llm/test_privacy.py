@@ -66,3 +66,21 @@ def test_collisions_are_drawn_again(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert privacy.replace_personal_data(docs, "k").count() == 0
+
+
+def test_each_kind_is_found(spark):
+    # All made up for this test; the pattern is that of the surrogate.
+    kinds = [("Call 212-555-0147 now", r"Call \d{3}-\d{3}-\d{4} now"), ("or 212.555.0147.", r"or \d{3}\.\d{3}\.\d{4}\."),
+             ("mail jürgen@müller.test!", r"mail [a-z]{6}@[a-z]+\.example!"),
+             ("host 2001:db8::8a2e:370:7334 up", r"host \d{4}:[a-f]{2}\d::\d[a-f]\d[a-f]:\d{3}:\d{4} up"),
+             ("host fe80:0:0:0:1:2:3:4 up", r"host [a-f]{2}\d\d(:\d){7} up"),
+             ("id=AKIA" + "Q7W3" * 4, r"id=AKIA([A-F]\d){8}"), ("sk_live_" + "aB3d" * 6, r"sk_live_([a-f][A-F]\d[a-f]){6}"),
+             ("Dr. John Smith left. Smith!", r"Dr\. [A-Z][a-z]+ ([A-Z][a-z]+) left\. \1!"),
+             ("Hi, my name is Anna Berg.", r"Hi, my name is [A-Z][a-z]+a [A-Z][a-z]+\."),
+             ("Меня зовут Иван Петров", r"Меня зовут [А-Я][а-я]+ [А-Я][а-я]+")]
+    clean = ["my name is not known", "std::add, dead::beef, 12:30:45 and 1.2.3", "The Doctor left.", "2024-01-01 555-0147", "sk_live_ is a prefix"]
+    docs = spark.createDataFrame(list(enumerate([k for k, _ in kinds] + clean)), "doc_id int, text string")
+    got = {r.doc_id: r.text for r in privacy.replace_personal_data(docs, "k").collect()}
+    for i, (text, pattern) in enumerate(kinds):
+        assert got[i] != text and re.fullmatch(pattern, got[i]), (text, got[i])
+    assert [got[len(kinds) + i] for i in range(len(clean))] == clean
