@@ -22,10 +22,15 @@ from ordermart.sources import store
 from ordermart.sources.feeds import stage_rows
 
 
-def order_feed_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """The raw order feed as a stream of Parquet files arriving in ``source_dir``."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def order_feed_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None = None,
+                      batch_bytes: int = 256 << 20) -> DataFrame:
+    """The raw order feed as a stream of Parquet files arriving in ``source_dir``.
+
+    Each batch takes the waiting files up to ``batch_bytes`` together, since a batch
+    has a fixed cost, however small its files are; with ``files_per_batch``, so many files instead.
+    """
+    limit = ("maxBytesPerTrigger", batch_bytes) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(source_dir)
 
 
 def staged_order_stream(stream: DataFrame) -> DataFrame:

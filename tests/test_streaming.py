@@ -46,6 +46,23 @@ def test_stage_and_count_exactly_once_across_restart(spark, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in exp.collect())
 
 
+def _batches(checkpoint):
+    return len([f for f in (checkpoint / "commits").iterdir() if f.name.isdigit()])
+
+
+def test_small_files_that_wait_are_counted_in_one_batch(spark, tmp_path):
+    feed = _feed(spark)
+    src, root, ckpt = str(tmp_path / "src"), str(tmp_path / "counts"), tmp_path / "ckpt"
+    feed.repartition(6).write.parquet(src)
+    count_orders_continuously(order_feed_stream(spark, src, feed.schema), root, "daily", str(ckpt)).awaitTermination()
+    assert _batches(ckpt) == 1
+    assert store.read_table(spark, root, "daily").agg(F.sum("orders")).first()[0] == 30
+    one_each = order_feed_stream(spark, src, feed.schema, files_per_batch=1)
+    count_orders_continuously(one_each, root, "by_file", str(tmp_path / "by_file")).awaitTermination()
+    assert _batches(tmp_path / "by_file") == 6
+    assert sorted(store.read_table(spark, root, "by_file").collect()) == sorted(store.read_table(spark, root, "daily").collect())
+
+
 def _in_batches(spark, folder, feed, sizes):
     """Writes ``feed`` as one file per size and yields after each."""
     rows = feed.orderBy("_ord").collect()
