@@ -119,6 +119,20 @@ def test_orders_and_lines_meet_whichever_comes_first(spark, tmp_path):
     assert _sold(given_out.unionByName(still_waiting(orders, lines, given_out)).collect()) == sorted(want)
 
 
+def test_waiting_rows_are_kept_on_disk(spark, tmp_path):
+    orders = feed_frame(spark, "raw_orders", [order(f"o{i}", "c", ord_=i) for i in range(4)])
+    lines = feed_frame(spark, "raw_order_items", [item("o1", "1", "s", ord_=1)])
+    a, b, sink, ckpt = (str(tmp_path / x) for x in ("orders", "lines", "sink", "ckpt"))
+    orders.write.parquet(a)
+    lines.write.parquet(b)
+    kind = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(kind)
+    join_lines_continuously(*(with_arrival(order_feed_stream(spark, x, t.schema)) for x, t in ((a, orders), (b, lines))),
+                            sink, ckpt).awaitTermination()
+    assert spark.conf.get(kind) == before
+    assert list((tmp_path / "ckpt" / "state").rglob("*.zip"))  # tables on disk, packed; rows in memory leave none
+
+
 def test_unmatched_rows_come_out_when_their_time_is_up(spark, tmp_path):
     day = lambda n: F.lit(f"2024-01-{n:02d} 00:00:00").cast("timestamp")
     orders = feed_frame(spark, "raw_orders", [order("o1", "c", ord_=1), order("o2", "c", ord_=2), order("o9", "c", ord_=9)])
