@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.parse import to_number, to_timestamp
@@ -21,19 +21,25 @@ def profile_columns(table: str, rows: DataFrame, columns: list[str]) -> DataFram
     read as the time or number that the column should hold (NULL for other columns).
 
     Equal values are counted together first, so each is looked at once, and a very
-    frequent one is a single row after the shuffle.
+    frequent one is a single row after the shuffle.  All columns are then summed up side by
+    side: grouped by column, Spark would sort the values to find the smallest and largest.
     """
     name, value = F.col("column_name"), F.col("value")
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
     values = rows.select(pairs.alias("p")).select("p.*").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    unreadable = F.when(name.isin(TIMES), to_timestamp(value).isNull()).otherwise(to_number(value).isNull())
-    found = values.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"), F.sum(F.when(value.isNull(), F.col("n"))).alias("null_count"),
-        F.count("value").alias("distinct_count"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
-        F.max(F.length("value")).alias("max_length"), F.sum(F.when(value.isNotNull() & unreadable, F.col("n"))).alias("unreadable"))
-    every = rows.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")  # also those of an empty table
+
+    def summary(c: str) -> Column:
+        own = lambda x: F.when(name == c, x)
+        readable = to_timestamp(value) if c in TIMES else to_number(value) if c in NUMBERS else value
+        return F.struct(
+            F.lit(c).alias("column_name"), F.sum(own(F.col("n"))).alias("row_count"),
+            F.sum(F.when((name == c) & value.isNull(), F.col("n"))).alias("null_count"),
+            F.count(own(value)).alias("distinct_count"), F.min(own(value)).alias("min_value"), F.max(own(value)).alias("max_value"),
+            F.max(own(F.length(value))).alias("max_length"),
+            F.sum(own(F.when(value.isNotNull() & readable.isNull(), F.col("n")))).alias("unreadable"))
+    found = values.agg(F.array(*[summary(c) for c in columns]).alias("found")).select(F.inline("found"))
     count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-    return every.join(found, "column_name", "left").select(
+    return found.select(
         F.lit(table).alias("table_name"), "column_name", count("row_count"), count("null_count"), count("distinct_count"),
         "min_value", "max_value", "max_length",
         F.when(name.isin(TIMES + NUMBERS), F.coalesce("unreadable", F.lit(0))).cast("bigint").alias("unreadable_count"))
