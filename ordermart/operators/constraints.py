@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import lookup_known
+from ordermart.operators.concurrent import run_all
+from ordermart.operators.rows import store_small
 from ordermart.schemas import (
     CALENDAR_RANGES,
     FACT_DECIMALS,
@@ -140,30 +141,32 @@ def check_fits(staging: dict[str, DataFrame], warehouse: dict[str, DataFrame]) -
 
 
 def violating_rows(name: str, tables: dict[str, DataFrame], allow_unknown: bool = False) -> DataFrame:
-    """The rows of warehouse table ``name`` that break at least one rule."""
+    """The rows of warehouse table ``name`` that break at least one rule.
+
+    What a row shows by itself becomes one flag.  Repeated and dangling keys are
+    found among the keys alone and stored; there are few or none as a rule, so
+    the table's rows are read where they are instead of being shuffled for each rule.
+    """
     df = tables[name]
     flags: list[Column] = [F.col(c).isNull() for c in required_columns(name)]
     flags += [too_long(F.col(c), n) for c, n in WAREHOUSE_TEXT_LIMITS[name].items()]
-    if name == "fact_order_delivery":
-        flags += [F.coalesce(decimal_overflow(c), F.lit(False)) for c in FACT_DECIMALS]
+    bad_keys = [(keys, duplicate_keys(df, keys).select(*keys)) for t, keys in UNIQUE_KEYS if t == name]
     if name == "dim_date":
         flags += [range_violation(c, lo, hi) for c, lo, hi in CALENDAR_RANGES]
     out = df
-    for i, (t, keys) in enumerate(UNIQUE_KEYS):
-        if t != name:
-            continue
-        marker = f"_dup{i}"
-        dups = duplicate_keys(df, keys).select(*keys, F.lit(True).alias(marker))
-        out = out.join(dups, list(keys), "left")
-        flags.append(F.col(marker).isNotNull())
     if name == "fact_order_delivery":
-        for i, (column, ref, key) in enumerate(FOREIGN_KEYS):
-            marker = f"_fk{i}"
-            keys = _ref_keys(tables, ref, key, column).withColumn(marker, F.lit(True))
-            out = out.join(F.broadcast(keys), column, "left") if ref == "dim_date" \
-                else lookup_known(out, keys, column)
-            bad = F.col(column).isNotNull() & F.col(marker).isNull()
-            if allow_unknown:
-                bad = bad & (F.col(column) != -1)
-            flags.append(bad)
-    return out.where(_any([F.coalesce(f, F.lit(False)) for f in flags])).select(*df.columns)
+        flags += [decimal_overflow(c) for c in FACT_DECIMALS]
+        for column, ref, key in FOREIGN_KEYS:
+            if ref == "dim_date":
+                known = _ref_keys(tables, ref, key, column).withColumn(f"_{column}", F.lit(True))
+                out = out.join(F.broadcast(known), column, "left")  # one row per calendar day
+                flags.append(F.col(column).isNotNull() & F.col(f"_{column}").isNull()
+                             & (F.lit(not allow_unknown) | (F.col(column) != -1)))
+            else:
+                used = df.select(column).distinct()
+                bad_keys.append(((column,), fk_violations(used, tables, column, ref, key, allow_unknown)))
+    out = out.select(*df.columns, _any([F.coalesce(f, F.lit(False)) for f in flags]).alias("_bad"))
+    stored = run_all([lambda values=values: store_small(values) for _, values in bad_keys])
+    for i, ((keys, _), values) in enumerate(zip(bad_keys, stored)):
+        out = out.join(values.withColumn(f"_bad{i}", F.lit(True)), list(keys), "left")
+    return out.where(_any([F.col("_bad"), *[F.col(f"_bad{i}").isNotNull() for i in range(len(stored))]])).select(*df.columns)

@@ -61,7 +61,7 @@ def _append_seen(spark: SparkSession, path: str, batch: DataFrame, buckets: set)
     new = batch
     if paths.exists(spark, paths.join(path, "_SUCCESS")):
         new = batch.join(seen().select(ORD), ORD, "left_anti").select(batch.columns)
-    new.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
+    new.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).option("compression", store.CODEC).parquet(path)
     return seen().drop(BUCKET)
 
 

@@ -19,6 +19,7 @@ from ordermart.sources import paths
 
 VERSIONS = "_versions"
 PUBLISHED = "_published"
+CODEC = "zstd"  # ids are random text, which snappy leaves at full length
 
 
 def version_path(root: str, table: str, version: str) -> str:
@@ -32,7 +33,7 @@ def new_version_id(prefix: str = "v") -> str:
 def write_version(df: DataFrame, root: str, table: str, version: str | None = None) -> str:
     """Write ``df`` as a new, unpublished version; returns the version id."""
     version = version or new_version_id()
-    df.write.mode("errorifexists").parquet(version_path(root, table, version))
+    df.write.mode("errorifexists").option("compression", CODEC).parquet(version_path(root, table, version))
     return version
 
 
@@ -126,7 +127,7 @@ def replace_parts(df: DataFrame, root: str, table: str, column: str, replaced: s
     batch = new_version_id("b")
     batch_dir = paths.join(root, table, "_parts", batch)
     # Few files per part; a large part is still written by several tasks.
-    df.hint("rebalance", column).write.partitionBy(column).parquet(batch_dir)
+    df.hint("rebalance", column).write.partitionBy(column).option("compression", CODEC).parquet(batch_dir)
     written = set()
     for name in paths.list_names(spark, batch_dir):
         if name.startswith(f"{column}="):

@@ -58,6 +58,17 @@ def test_broken_rows_are_counted(spark, tmp_path):
     assert violating_rows("dim_date", t).count() == 1
 
 
+def test_rows_stay_in_place_while_violations_are_counted(spark, tmp_path):
+    t = _tables(spark, str(tmp_path))
+    t["fact_order_delivery"] = t["fact_order_delivery"].withColumn(
+        "seller_key", F.when(F.col("order_id") == "o1", F.lit(-1)).otherwise(F.col("seller_key")))
+    rows = violating_rows("fact_order_delivery", t)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not any(f"hashpartitioning({k}#" in plan for k in ("order_id", "order_delivery_key", "seller_key"))
+    assert [r.order_id for r in rows.collect()] == ["o1"]
+    assert violating_rows("fact_order_delivery", t, allow_unknown=True).count() == 0
+
+
 def test_fits_allows_trailing_spaces_only(spark):
     stg = feed_frame(spark, "raw_sellers", [seller("s" * 32 + "   ", "01001"), seller("s" * 33, "1"),
                                             seller("x", "010011"), seller("y", None)])
