@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.text import lengthen, shorten
 from ordermart.operators.concurrent import run_all
 from ordermart.operators.rows import store_small
 from ordermart.schemas import (
@@ -52,8 +53,10 @@ def _key_filter(keys: tuple[str, ...]) -> Column:
 
 def duplicate_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Key values held by more than one row (rows with a NULL key part excluded)."""
-    return (df.where(_key_filter(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > 1))
+    texts = [c for c, t in df.select(*keys).dtypes if t == "string"]
+    found = (shorten(df.where(_key_filter(keys)), *texts).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+             .where(F.col("_rows") > 1))
+    return lengthen(found, *texts)
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.parse import strict_number, to_number
+from ordermart.functions.text import lengthen, short_id, shorten
 from ordermart.operators.checks import (
     COMPARE_AGGREGATES,
     COMPARE_COUNT,
@@ -51,16 +52,16 @@ class CheckContext:
 
 
 def _fact_orders_vs_staging(ctx: CheckContext) -> DataFrame:
-    dwh = ctx.fact.agg(F.count_distinct("order_id"))
-    lines = ctx.staged.items.select("order_id")
-    staged = ctx.staged.orders.select("order_id").join(lines, "order_id", "left_semi")
+    dwh = ctx.fact.agg(F.count_distinct(short_id(F.col("order_id"))))
+    lines = shorten(ctx.staged.items.select("order_id"), "order_id")
+    staged = shorten(ctx.staged.orders.select("order_id"), "order_id").join(lines, "order_id", "left_semi")
     return compare_count_frame("count_fact_vs_staging_orders", dwh, staged.agg(F.count_distinct("order_id")))
 
 
 def _current_vs_staging(entity: str, dim: str, staged_attr: str, name: str):
     def compare(ctx: CheckContext) -> DataFrame:
         dwh = ctx.table(dim).agg(F.count_if(F.col("is_current")))
-        stg = getattr(ctx.staged, staged_attr).agg(F.count_distinct(f"{entity}_id"))
+        stg = getattr(ctx.staged, staged_attr).agg(F.count_distinct(short_id(F.col(f"{entity}_id"))))
         return compare_count_frame(name, dwh, stg)
     return compare
 
@@ -73,7 +74,7 @@ def _fact_vs_staging_items(ctx: CheckContext) -> DataFrame:
         F.coalesce(F.sum("item_count"), F.lit(0)).alias("item_count"),
     )
     parse = strict_number if ctx.strict else to_number
-    loaded = ctx.staged.items.join(fact.select("order_id"), "order_id", "left_semi")
+    loaded = shorten(ctx.staged.items, "order_id").join(shorten(fact.select("order_id"), "order_id"), "order_id", "left_semi")
     stg = loaded.agg(
         F.coalesce(F.sum(F.coalesce(parse(F.col("price")), F.lit(0))), F.lit(0)).alias("total_price"),
         F.coalesce(F.sum(F.coalesce(parse(F.col("freight_value")), F.lit(0))), F.lit(0))
@@ -98,8 +99,8 @@ def _duplicates(table: str, key: str, current_only: bool):
         t = ctx.table(table)
         if current_only:
             t = t.where(F.col("is_current"))
-        return (t.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
-                .where(F.col("row_count") > 1))
+        return lengthen(shorten(t, key).groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+                        .where(F.col("row_count") > 1), key)
     return rows
 
 

@@ -14,7 +14,7 @@ from ordermart.functions import (
     to_number,
     to_timestamp,
 )
-from ordermart.functions.text import NULL_TOKENS
+from ordermart.functions.text import NULL_TOKENS, lengthen, shorten
 from ordermart.plans.fact import delivery_measures
 
 
@@ -31,6 +31,15 @@ def test_normalising_twice_changes_nothing(spark):
     assert once.collect() == twice.collect() == [("ça  va",), ("x y",)]
 
 
+def test_short_ids_stand_for_their_texts(spark):
+    ids = ["00ff", "00FF", "0ff", "ff", "", "x", "é", "00", "0123456789abcdef0123456789abcdef", None]
+    texts = spark.createDataFrame([(i,) for i in ids], "id string")
+    short = shorten(texts, "id")
+    assert [r[0] for r in lengthen(shorten(short, "id"), "id").collect()] == ids
+    assert short.distinct().count() == len(ids)
+    assert len(short.collect()[8][0]) == 17
+
+
 def test_null_tokens_exact_match_only(spark):
     rows = [(t,) for t in NULL_TOKENS] + [(" NA",), ("na",), ("Null",), ("x",)]
     df = spark.createDataFrame(rows, "v string")
