@@ -25,17 +25,16 @@ def table_changes(old: DataFrame, new: DataFrame, record_id: str) -> DataFrame:
 
     NULL is an id too.  An id may have several rows; these are compared as a whole,
     whatever their order, so a row that comes once more changes every column.
-    First only ids and row hashes are compared.  Whole rows are read again for the ids
-    that differ.  Both versions have the same columns.
+    Rows are shuffled once, by id, and only sums are kept of them.  Both versions have
+    the same columns.
     """
     columns = sorted(c for c in new.columns if c != record_id)
     both = (old.select(F.lit(-1).alias("_sign"), F.col(record_id).alias("_id"), *columns)
             .unionByName(new.select(F.lit(1).alias("_sign"), F.col(record_id).alias("_id"), *columns)))
-    change = (F.when(F.min("_sign") == 1, "added").when(F.max("_sign") == -1, "removed").otherwise("changed"))
-    changed = (both.groupBy("_id").agg(change.alias("change"), (_differs(*columns) | (F.sum("_sign") != 0)).alias("_differs"))
-               .where("_differs").select(F.col("_id").alias("record_id"), "change"))
-    rows = both.join(changed.where("change = 'changed'"), F.col("_id").eqNullSafe(F.col("record_id")))
-    named = rows.groupBy("record_id", "change").agg(
-        F.array_join(F.array(*[F.when(_differs(c), c) for c in columns]), ",").alias("changed_columns"))
-    return (changed.where("change <> 'changed'").withColumn("changed_columns", F.lit(None).cast("string"))
-            .unionByName(named))
+    change = F.when(F.min("_sign") == 1, "added").when(F.max("_sign") == -1, "removed").otherwise("changed")
+    named = F.array_join(F.array(*[F.when(_differs(c), c) for c in columns]), ",")
+    # Without the repartition, a sum per column and row would be shuffled instead of the row.
+    return (both.repartition("_id").groupBy(F.col("_id").alias("record_id"))
+            .agg(change.alias("change"), named.alias("_named"), (_differs(*columns) | (F.sum("_sign") != 0)).alias("_differs"))
+            .where("_differs").select("record_id", "change", F.when(F.col("change") == "changed", F.col("_named"))
+                                      .alias("changed_columns")))

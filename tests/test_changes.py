@@ -41,6 +41,12 @@ def test_reordered_and_empty_tables_do_not_differ(spark):
     assert table_changes(t.where("false"), t.where("false"), "id").count() == 0
 
 
+def test_rows_are_shuffled_once(spark):
+    t = spark.createDataFrame([("a", 1, "x", 0.0)], SCHEMA)
+    plan = table_changes(t, t.where("b > 1"), "id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_warehouse_versions(spark, tmp_path):
     feeds = standard_feeds()
     old = build_warehouse(Staged(spark, write_feeds(spark, str(tmp_path / "old"), **feeds)))
