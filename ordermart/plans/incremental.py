@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.functions.parse import to_timestamp
+from ordermart.functions.text import lengthen, shorten
 from ordermart.operators.concurrent import run_all
-from ordermart.operators.rows import assign_keys, conform, keep_last, materialize
+from ordermart.operators.rows import assign_keys, conform, keep_last, materialize, store_small
 from ordermart.plans.dimensions import located_customers
 from ordermart.plans.fact import fact_rows
 from ordermart.schemas import DIM_CUSTOMER, FACT, ORD
@@ -52,7 +53,9 @@ def _append_seen(spark: SparkSession, path: str, batch: DataFrame, buckets: set)
     ``buckets``, the hash buckets of the batch's order ids.
 
     Rows whose ``_ord`` is already logged are skipped, so a replayed batch adds
-    nothing.  The log is kept in those buckets, and no other one is read.
+    nothing.  As a rule there are none, so they are looked up by ``_ord`` alone and
+    the batch's whole rows stay where they are until they are written.  The log is
+    kept in those buckets, and no other one is read.
     """
     batch = _bucket(batch, "order_id")
 
@@ -60,8 +63,11 @@ def _append_seen(spark: SparkSession, path: str, batch: DataFrame, buckets: set)
         return spark.read.schema(batch.schema).parquet(path).where(F.col(BUCKET).isin(buckets))
     new = batch
     if paths.exists(spark, paths.join(path, "_SUCCESS")):
-        new = batch.join(seen().select(ORD), ORD, "left_anti").select(batch.columns)
-    new.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).option("compression", store.CODEC).parquet(path)
+        known = store_small(batch.select(ORD).join(seen().select(ORD), ORD, "left_semi"))
+        new = batch.join(known, ORD, "left_anti").select(batch.columns)
+    ids = [c for c in batch.columns if c.endswith("_id")]
+    (lengthen(shorten(new, *ids).hint("rebalance", BUCKET), *ids)
+     .write.mode("append").partitionBy(BUCKET).option("compression", store.CODEC).parquet(path))
     return seen().drop(BUCKET)
 
 
@@ -91,11 +97,13 @@ def merge_fact_batch(spark: SparkSession, root: str, orders_batch: DataFrame, it
     table = "fact_order_delivery"
     touched = materialize(_bucket(orders_batch.select("order_id").unionByName(items_batch.select("order_id"))
                                   .where(F.col("order_id").isNotNull()).distinct(), "order_id"))
-    buckets, ids = _values(touched, BUCKET), touched.select("order_id")
-    orders, items = (seen.join(ids, "order_id", "left_semi") for seen in run_all(
+    buckets, ids = _values(touched, BUCKET), shorten(touched.select("order_id"), "order_id")
+    seen_orders, seen_items = run_all(
         [lambda log=log, batch=batch: _append_seen(spark, paths.join(root, log),
                                                    batch.where(F.col("order_id").isNotNull()), buckets)
-         for log, batch in (("seen_orders", orders_batch), ("seen_items", items_batch))]))
+         for log, batch in (("seen_orders", orders_batch), ("seen_items", items_batch))])
+    orders = shorten(seen_orders, "order_id", "customer_id").join(ids, "order_id", "left_semi")
+    items = shorten(seen_items, "order_id", "seller_id").join(ids, "order_id", "left_semi")
     rebuilt = fact_rows(keep_last(orders, ["order_id"], ORD), items, dim_date, load_ts, dim_customer, dim_seller)
 
     # Purchases outside the calendar have no month in the fact.
@@ -104,7 +112,10 @@ def merge_fact_batch(spark: SparkSession, root: str, orders_batch: DataFrame, it
     prev = store.read_parts(spark, root, table, MONTH, FACT, months)
     if prev is None:
         prev = spark.createDataFrame([], FACT)
-    old = materialize(_month(prev.join(ids, "order_id", "left_semi")).select("order_id", "order_delivery_key", MONTH))
+    # Few orders change once they are in the fact, so its other rows needn't be shuffled.
+    old = shorten(prev.select("order_id", "order_delivery_key", "purchase_date_key"), "order_id")
+    old = store_small(lengthen(_month(old).join(ids, "order_id", "left_semi"), "order_id")
+                      .select("order_id", "order_delivery_key", MONTH))
     rebuilt = materialize(_month(rebuilt.join(old.drop(MONTH), "order_id", "left")))
     fresh, last = _number(rebuilt.where(F.col("order_delivery_key").isNull()).drop("order_delivery_key"),
                           "order_delivery_key", ["order_id"], store.last_key(spark, root, table), "bigint")
@@ -112,7 +123,7 @@ def merge_fact_batch(spark: SparkSession, root: str, orders_batch: DataFrame, it
     kept = _month(prev).where(F.col(MONTH).isin(replaced - {None}) | (F.col(MONTH).isNull() & F.lit(None in replaced)))
     out = (conform(fresh, FACT)
            .unionByName(conform(rebuilt.where(F.col("order_delivery_key").isNotNull()), FACT))
-           .unionByName(kept.join(ids, "order_id", "left_anti").select(FACT.fieldNames())))
+           .unionByName(kept.join(old, "order_id", "left_anti").select(FACT.fieldNames())))
     store.replace_parts(_month(out), root, table, MONTH, replaced, last)
     return read_merged_fact(spark, root)
 
