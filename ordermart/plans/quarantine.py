@@ -39,7 +39,10 @@ def split_fact(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def rejected_orders(rejected: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per rejected order and column at fault: order_id, column_name and
-    source_value, the staged text that the value comes from (NULL where it comes from several)."""
+    source_value, the staged text that the value comes from (NULL where it comes from several).
+    Few orders are rejected as a rule, so only their rows are sought out before any is shuffled."""
+    ids = rejected.select("order_id")
+    orders, items = orders.join(ids, "order_id", "left_semi"), items.join(ids, "order_id", "left_semi")
     texts = keep_first(orders.select("order_id", ORD, *[c for c in SOURCES.values() if c != "seller_id"]), ["order_id"], ORD)
     source = F.coalesce(*[F.when(F.col("column_name") == c, F.col(text)) for c, text in SOURCES.items()])
     return (rejected.select("order_id", F.explode("rejected_columns").alias("column_name")).distinct()

@@ -2,6 +2,7 @@
 
 import os
 
+from ordermart.plans.quarantine import rejected_orders
 from ordermart.plans.refresh import published_warehouse, refresh_warehouse
 from ordermart.schemas import FEEDS
 from ordermart.sources import store
@@ -201,3 +202,15 @@ def test_own_checks_run_when_publishing_is_refused(spark, tmp_path):
     rows = {r.name: r.status for r in got.collect()}
     assert len(rows) == 30 and rows["undated"] == rows["key_null_purchase_date"] == "FAIL" and rows["orders"] == "FAIL"
     assert {d.name for d in spark.catalog.listDatabases()} == databases
+
+
+def test_only_rejected_orders_are_shuffled(spark, tmp_path):
+    texts = "order_id string, customer_id string, order_purchase_timestamp string, order_estimated_delivery_date string, _ord long"
+    orders = spark.createDataFrame([("o1", "c1", "x", "y", 1), ("o2", "c2", None, None, 2)], texts)
+    items = spark.createDataFrame([("o1", "1", "s1", "1", "1", 1)],
+                                  "order_id string, order_item_id string, seller_id string, price string, freight_value string, _ord long")
+    spark.createDataFrame([("o1", ["seller_key", "total_price"])], "order_id string, rejected_columns array<string>").write.parquet(
+        str(tmp_path / "rejected"))
+    found = rejected_orders(spark.read.parquet(str(tmp_path / "rejected")), orders, items)
+    assert sorted(map(tuple, found.collect()), key=str) == [("o1", "seller_key", "s1"), ("o1", "total_price", None)]
+    assert found._jdf.queryExecution().executedPlan().toString().count("LeftSemi, BuildRight") >= 2
